@@ -23,18 +23,23 @@ def to_date_totals(df: DataFrame, series: Sequence[str], rep_month: int, rep_qua
 
 
 def quarter_rollups(df: DataFrame, series: Sequence[str], rep_quarter: int,
-                    value: str = "value") -> DataFrame:
+                    value: str = "value", always_ytq: bool = False) -> DataFrame:
     """From ITQ rows (months 1-4): ITQ per present quarter, YTQ (period 0) over quarters
-    1..rep_quarter and FY (period 12) over all quarters, per series."""
+    1..rep_quarter and FY (period 12) over all quarters, per series. A YTQ row exists
+    only when a quarter up to ``rep_quarter`` is present, unless ``always_ytq`` (then
+    it is NULL when none is)."""
     q = (df.filter((F.col("type") == "ITQ") & F.col("months").between(1, 4))
          .groupBy(*series, "months").agg(F.sum(value).alias(value)))
+    v = F.col(value)
+    early = F.col("months") <= rep_quarter
+    ytq = F.struct(F.lit("YTQ").alias("type"), F.lit(0).alias("m"), F.when(early, v).alias("v"))
     labels = F.array(
-        F.struct(F.lit("ITQ").alias("type"), F.col("months").alias("m")),
-        F.when(F.col("months") <= rep_quarter, F.struct(F.lit("YTQ").alias("type"), F.lit(0).alias("m"))),
-        F.struct(F.lit("FY").alias("type"), F.lit(12).alias("m")))
-    ex = q.select(*series, F.explode(labels).alias("_l"), value).filter(F.col("_l").isNotNull())
+        F.struct(F.lit("ITQ").alias("type"), F.col("months").alias("m"), v.alias("v")),
+        ytq if always_ytq else F.when(early, ytq),
+        F.struct(F.lit("FY").alias("type"), F.lit(12).alias("m"), v.alias("v")))
+    ex = q.select(*series, F.explode(labels).alias("_l")).filter(F.col("_l").isNotNull())
     return (ex.groupBy(*series, F.col("_l.type").alias("type"), F.col("_l.m").alias("months"))
-            .agg(F.sum(value).alias(value)))
+            .agg(F.sum("_l.v").alias(value)))
 
 
 def signed_remap(df: DataFrame, mapping: DataFrame, unit: str, keys: Sequence[str],

@@ -103,3 +103,31 @@ def snapshot(df: DataFrame, path: str) -> DataFrame:
     An existing copy at ``path`` is replaced. Returns the copy as read back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def overwrite_partition(rows: DataFrame, path: str, partition: dict) -> None:
+    """Replace exactly one partition of a Hive-style partitioned Parquet table, even
+    when ``rows`` is empty (dynamic partition overwrite would keep the old files)."""
+    sub = "/".join(f"{k}={v}" for k, v in partition.items())
+    rows.drop(*partition).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{sub}")
+
+
+def swap_in(df: DataFrame, path: str) -> str:
+    """Write ``df`` to a fresh sibling folder, then rename it into place. The previous
+    contents are kept under a ``.previous-<stamp>`` sibling, so a plan that reads
+    ``path`` never has its input deleted under it. Returns the backup location."""
+    import time
+
+    spark = df.sparkSession
+    stamp = time.strftime("%Y%m%d%H%M%S")
+    staging = f"{path.rstrip('/')}.next-{stamp}"
+    backup = f"{path.rstrip('/')}.previous-{stamp}"
+    df.write.mode("errorifexists").parquet(staging)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(conf)
+    if fs.exists(target):
+        fs.rename(target, jvm.org.apache.hadoop.fs.Path(backup))
+    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
+    return backup
