@@ -56,3 +56,42 @@ SELECT run_id, process_name, category,
   CASE WHEN c THEN 'timeout' ELSE log_text END AS log_text, started_at,
   CASE WHEN c THEN started_at + INTERVAL 24 HOUR ELSE ended_at END AS ended_at, rows_loaded
 FROM (SELECT *, COALESCE(ended_at IS NULL AND started_at < TIMESTAMP '2025-12-31 00:00:00', FALSE) AS c FROM job_runs)"""
+
+
+# Refresh gates: downstream process -> (upstream process, log category).
+GATES = {"REFRESH_DECK": ("LOAD_ACTUALS", "ACT"), "SCORE_LIGHTS": ("REFRESH_DECK", "DECK"),
+         "SYNC_ELIGIBILITY": ("INGEST_FILES", "FILES")}
+# Processes whose enable flag is off; every other process is enabled.
+DISABLED = {"INGEST_FILES"}
+
+
+def month_starts(first: dt.date, last: dt.date) -> list[dt.datetime]:
+    out, y, m = [], first.year, first.month
+    while (y, m) <= (last.year, last.month):
+        out.append(dt.datetime(y, m, 1))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def refresh_gate_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each downstream refresh may start at each month start of the year."""
+    from ledgerkit.plans.gates import gate_decisions
+
+    times = month_starts(dt.date(2025, 2, 1), dt.date(2026, 1, 1))
+    flags = {up: 0 if up in DISABLED else 1 for up, _ in GATES.values()}
+    return gate_decisions(read_table(spark, base_dir, "job_runs"), GATES, flags, times)
+
+
+REFRESH_GATE_CHECK_SQL = """
+WITH g(gate, upstream, category, enabled) AS (VALUES ('REFRESH_DECK', 'LOAD_ACTUALS', 'ACT', 1),
+  ('SCORE_LIGHTS', 'REFRESH_DECK', 'DECK', 1), ('SYNC_ELIGIBILITY', 'INGEST_FILES', 'FILES', 0)),
+t AS (SELECT CAST(ts AS TIMESTAMP) AS check_time
+      FROM generate_series(TIMESTAMP '2025-02-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) s(ts)),
+f AS (SELECT check_time, (SELECT process_name FROM job_runs r WHERE r.ended_at <= t.check_time
+                          ORDER BY ended_at DESC, run_id DESC LIMIT 1) AS last_process FROM t),
+l AS (SELECT g.gate, t.check_time, (SELECT log_text FROM job_runs r WHERE r.category = g.category
+        AND r.started_at <= t.check_time ORDER BY started_at DESC, run_id DESC LIMIT 1) AS log_text
+      FROM g CROSS JOIN t)
+SELECT g.gate, l.check_time, g.upstream,
+  COALESCE(f.last_process = g.upstream AND g.enabled = 1 AND lower(l.log_text) LIKE '%end%', FALSE) AS fire
+FROM g JOIN l ON l.gate = g.gate JOIN f ON f.check_time = l.check_time"""

@@ -38,3 +38,22 @@ def plain_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> C
         c = left[k] == right[k]
         cond = c if cond is None else cond & c
     return cond
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+                 null_safe: bool = True) -> DataFrame:
+    """Join on same-named ``keys`` (NULL equal to NULL when ``null_safe``), keeping one
+    copy of each key column (the left one, or the right one for right-only rows)."""
+    r = right.select(*[F.col(k).alias(f"_rk_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_rk_{k}"]) if null_safe else left[k] == r[f"_rk_{k}"]
+        cond = c if cond is None else cond & c
+    j = left.join(r, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return j
+    key_cols = [F.coalesce(left[k], r[f"_rk_{k}"]).alias(k) if how in ("right", "full_outer", "outer")
+                else left[k] for k in keys]
+    rest = [left[c] for c in left.columns if c not in keys] + [r[c] for c in right.columns if c not in keys]
+    return j.select(*key_cols, *rest)
