@@ -1,0 +1,64 @@
+"""Versioned Parquet tables for micro-batch sinks that must replace, not append.
+
+Each committed micro-batch writes a new version folder and then a commit marker named
+after its batch id; readers take the version of the highest marker. A replayed batch
+whose marker exists is skipped, so a restart after a failure never applies a batch
+twice, and nothing a reader may be using is deleted."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _marker(root: str, epoch: int) -> str:
+    return f"{root.rstrip('/')}/_commits/{epoch:020d}"
+
+
+def is_committed(spark: SparkSession, root: str, epoch: int) -> bool:
+    _, p, fs = _fs(spark, _marker(root, epoch))
+    return fs.exists(p)
+
+
+def commit_version(df: DataFrame, root: str, epoch: int) -> str | None:
+    """Write ``df`` as the version of batch ``epoch`` unless that batch is committed."""
+    spark = df.sparkSession
+    if is_committed(spark, root, epoch):
+        return None
+    path = f"{root.rstrip('/')}/v{epoch:020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    jvm, p, fs = _fs(spark, _marker(root, epoch))
+    out = fs.create(p, False)
+    out.write(bytearray(path.encode()))
+    out.close()
+    return path
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Location of the latest committed version, or None before the first commit."""
+    jvm, p, fs = _fs(spark, f"{root.rstrip('/')}/_commits")
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
+    if not names:
+        return None
+    _, mp, _ = _fs(spark, f"{root.rstrip('/')}/_commits/{names[-1]}")
+    stream = fs.open(mp)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+    path = reader.readLine()
+    reader.close()
+    return path
+
+
+def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
+    path = current_version(spark, root)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
