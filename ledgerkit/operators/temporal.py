@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.operators.keys import with_ids
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (later columns break
@@ -38,41 +40,33 @@ def point_in_time(left: DataFrame, history: DataFrame, keys: Sequence[str], at:
 
 
 def interval_overlaps(df: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:
-    """Pairs ``(id_a < id_b)`` of rows with the same ``key`` whose closed intervals overlap.
+    """Pairs ``(id_a < id_b)`` of rows with the same ``key`` whose closed intervals overlap,
+    with ``overlap_days`` (both bounds inclusive).
 
-    Output-sensitive: with rows of a key ordered by start, the rows that start inside a
-    row's interval form one contiguous run of positions, found by an as-of lookup (the
-    last position whose start is on or before the row's end). Only overlapping pairs are
-    generated, then joined back on ``(key, position)``, which spreads a hot key across
-    partitions; no all-pairs join per key is formed.
-    """
+    Output-sensitive and skew-safe. Rows sorted by (key, start, id) get global positions;
+    the rows starting inside a row's interval are the consecutive positions after it up
+    to the last row (same key) starting on or before its end. That "reach" is found by
+    counting, in one global sort of starts and ends together, the starts that precede
+    each end: (position of the end among all events) - (position of the end among
+    ends). Every step is a range-partitioned sort or an equi-join on a unique position,
+    so no key is gathered in one task and no all-pairs join is formed."""
     rows = df.filter(F.col(start).isNotNull() & F.col(end).isNotNull()).select(
         F.col(key).alias("_k"), F.col(id_col).alias("_id"), F.col(start).alias("_s"),
         F.col(end).alias("_e"))
-    w = Window.partitionBy("_k").orderBy("_s", "_id")
-    pos = rows.withColumn("_pos", F.row_number().over(w))
-    # As-of lookup: union each row's end as a probe sorted after data rows on the same
-    # day, and carry the last data position forward.
-    probes = pos.select("_k", F.col("_e").alias("_d"), F.lit(1).alias("_kind"),
-                        F.lit(None).cast("int").alias("_p"), F.col("_pos").alias("_probe"))
-    data = pos.select("_k", F.col("_s").alias("_d"), F.lit(0).alias("_kind"),
-                      F.col("_pos").alias("_p"), F.lit(None).cast("int").alias("_probe"))
-    wu = (Window.partitionBy("_k").orderBy("_d", "_kind", "_p", "_probe")
-          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    reach = (data.unionByName(probes)
-             .withColumn("_last", F.last("_p", ignorenulls=True).over(wu))
-             .filter(F.col("_kind") == 1)
-             .select("_k", F.col("_probe").alias("_pos"), F.col("_last").alias("_reach")))
-    a = pos.join(reach, ["_k", "_pos"])
-    pairs = (a.filter(F.col("_reach") > F.col("_pos"))
-             .select("_k", F.col("_id").alias("_ida"), F.col("_s").alias("_sa"),
-                     F.col("_e").alias("_ea"),
-                     F.explode(F.sequence(F.col("_pos") + 1, F.col("_reach"))).alias("_pos")))
-    b = pos.select("_k", "_pos", F.col("_id").alias("_idb"), F.col("_s").alias("_sb"),
-                   F.col("_e").alias("_eb"))
-    m = pairs.join(b, ["_k", "_pos"])
-    first = F.least("_ida", "_idb")
-    second = F.greatest("_ida", "_idb")
+    data = with_ids(rows, ["_k", "_s", "_id"], start=0, id_col="_g")
+    ends = with_ids(rows.select("_k", "_id", "_e"), ["_k", "_e", "_id"], start=0, id_col="_p")
+    events = (rows.select("_k", F.col("_s").alias("_d"), F.lit(0).alias("_kind"), "_id")
+              .unionByName(rows.select("_k", F.col("_e").alias("_d"), F.lit(1).alias("_kind"), "_id")))
+    upos = with_ids(events, ["_k", "_d", "_kind", "_id"], start=0, id_col="_u").filter(F.col("_kind") == 1)
+    reach = (upos.join(ends, ["_k", "_id"]).select("_k", "_id", (F.col("_u") - F.col("_p") - 1).alias("_reach")))
+    a = data.join(reach, ["_k", "_id"]).filter(F.col("_reach") > F.col("_g"))
+    pairs = a.select("_k", F.col("_id").alias("_ida"), F.col("_s").alias("_sa"), F.col("_e").alias("_ea"),
+                     F.explode(F.sequence(F.col("_g") + 1, F.col("_reach"))).alias("_gb"))
+    b = data.select(F.col("_g").alias("_gb"), F.col("_id").alias("_idb"), F.col("_s").alias("_sb"),
+                    F.col("_e").alias("_eb"))
+    # Candidates start inside the earlier row's interval; the overlap test proper also
+    # drops pairs with an inverted interval.
+    m = pairs.join(b, "_gb").filter((F.col("_sa") <= F.col("_eb")) & (F.col("_sb") <= F.col("_ea")))
     days = F.datediff(F.least("_ea", "_eb"), F.greatest("_sa", "_sb")) + 1
-    return m.select(F.col("_k").alias(key), first.alias(f"{id_col}_a"), second.alias(f"{id_col}_b"),
-                    days.cast("int").alias("overlap_days"))
+    return m.select(F.col("_k").alias(key), F.least("_ida", "_idb").alias(f"{id_col}_a"),
+                    F.greatest("_ida", "_idb").alias(f"{id_col}_b"), days.cast("int").alias("overlap_days"))
