@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.joins import plain_condition
@@ -72,7 +72,11 @@ def merge_changes(target: DataFrame, source: DataFrame, keys: Sequence[str],
     t = target.withColumn("_t", F.lit(True)).alias("tgt")
     s = source.withColumn("_s", F.lit(True))
     if check_duplicates:
-        s = s.withColumn("_dups", F.count("*").over(Window.partitionBy(*[F.col(k) for k in keys])))
+        # Source keys held by more than one row, found with a partially aggregated count
+        # (no per-key window), then flagged on the source rows.
+        dup = (source.groupBy(*keys).agg(F.count("*").alias("_n")).filter(F.col("_n") > 1)
+               .select(*[F.col(k).alias(f"_dk_{k}") for k in keys], F.lit(2).alias("_dups")))
+        s = s.join(dup, [s[k] == dup[f"_dk_{k}"] for k in keys], "left").drop(*[f"_dk_{k}" for k in keys])
     s = s.alias("src")
     cond = plain_condition(t, s, keys)
     j = t.join(s, cond, "full_outer")
