@@ -107,3 +107,14 @@ def reporting_context(year, month) -> Column:
 def plan_rate_slot(year) -> Column:
     slot = F.pmod(_col(year), F.lit(3))
     return F.when(slot == 0, F.lit(3)).otherwise(slot).cast("int")
+
+
+def scenario_label(scenario, year, fc_quarter=None) -> Column:
+    """The inverse of :func:`parse_scenario`: ``ACT`` -> ``Actual2024``, ``TGT`` ->
+    ``A2025``, ``FC`` with forecast quarter q -> ``FC2025`` + month ``3q - 2`` as three
+    digits (``FC2025004`` for quarter 2). Other scenarios give NULL."""
+    s, y = _col(scenario), _col(year).cast("string")
+    q = _col(fc_quarter) if fc_quarter is not None else F.lit(None)
+    return (F.when(s == "ACT", F.concat(F.lit("Actual"), y))
+            .when(s == "TGT", F.concat(F.lit("A"), y))
+            .when((s == "FC") & q.between(1, 4), F.concat(F.lit("FC"), y, F.lpad((q * 3 - 2).cast("string"), 3, "0"))))

@@ -70,3 +70,10 @@ def interval_overlaps(df: DataFrame, key: str, id_col: str, start: str, end: str
     days = F.datediff(F.least("_ea", "_eb"), F.greatest("_sa", "_sb")) + 1
     return m.select(F.col("_k").alias(key), F.least("_ida", "_idb").alias(f"{id_col}_a"),
                     F.greatest("_ida", "_idb").alias(f"{id_col}_b"), days.cast("int").alias("overlap_days"))
+
+
+def latest(df: DataFrame, order_by: Sequence[str | Column], n: int = 1) -> DataFrame:
+    """``TOP(n) ... ORDER BY ... DESC``: the ``n`` latest rows by ``order_by`` (give a
+    tie-breaker). Planned as a top-k (each partition keeps n rows), not a full sort."""
+    cols = [F.col(c).desc() if isinstance(c, str) else c for c in order_by]
+    return df.orderBy(*cols).limit(n)

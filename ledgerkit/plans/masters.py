@@ -91,3 +91,34 @@ def load_invoices(cells: DataFrame, path: str) -> DataFrame:
         raise InvoiceChecksFailed("invoice checks failed; nothing was loaded")
     typed_invoices(invoice_records(cells)).write.mode("overwrite").parquet(path)
     return cells.sparkSession.read.parquet(path)
+
+
+def sheet_violations(cells: DataFrame, sheet: str, headers: dict[str, str], schema) -> DataFrame:
+    """Checks of one named sheet against the typed table it loads into: a required
+    (non-nullable) column with no value, or a value that does not convert to the column's
+    type. One row per failing record and column, all in one pass."""
+    rec = wb.records(cells, sheet, headers)
+    checks = []
+    for field in schema.fields:
+        if field.name not in rec.columns:
+            continue
+        c = F.col(field.name)
+        if not field.nullable:
+            checks.append(F.when(c.isNull(), F.struct(F.lit(field.name).alias("column_name"),
+                                                      F.lit("required").alias("check"), c.alias("value"))))
+        if field.dataType.simpleString() != "string":
+            bad = c.isNotNull() & c.try_cast(field.dataType).isNull()
+            checks.append(F.when(bad, F.struct(F.lit(field.name).alias("column_name"),
+                                               F.lit("type").alias("check"), c.alias("value"))))
+    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return rec.select("path", "row_no", F.explode(found).alias("_v")).select("path", "row_no", "_v.*")
+
+
+def sheet_table(cells: DataFrame, sheet: str, headers: dict[str, str], schema) -> DataFrame:
+    """Records of one named sheet cast to ``schema``; raises (loading nothing) when any
+    record fails :func:`sheet_violations`."""
+    if sheet_violations(cells, sheet, headers, schema).limit(1).count():
+        raise InvoiceChecksFailed(f"sheet {sheet} has values that do not fit its table")
+    rec = wb.records(cells, sheet, headers)
+    return rec.select("path", "row_no", *[F.col(f.name).cast(f.dataType).alias(f.name)
+                                          for f in schema.fields if f.name in rec.columns])
