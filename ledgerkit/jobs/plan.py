@@ -30,9 +30,9 @@ def plan_normalise(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def surrogate_key_assign(spark: SparkSession, base_dir: str) -> DataFrame:
     """Normalised plan rows numbered after the highest id already in the fact."""
-    start = read_table(spark, base_dir, "kpi_entries").agg(F.max("entry_id").alias("m"))
-    top = start.first()["m"] or 0
-    rows = with_ids(_plan_rows(spark, base_dir), pr.PLAN_KEY, start=top + 1, id_col="entry_id")
+    top = read_table(spark, base_dir, "kpi_entries").agg(F.max("entry_id")).scalar()
+    rows = with_ids(_plan_rows(spark, base_dir), pr.PLAN_KEY, start=F.coalesce(top, F.lit(0)) + 1,
+                    id_col="entry_id")
     return rows.select("entry_id", "kpi_key", "oru_key", "mru_key", "data_type", "type", "years",
                        "months", "currency", "value")
 

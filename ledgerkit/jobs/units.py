@@ -45,12 +45,10 @@ def hot_unit_share(spark: SparkSession, base_dir: str) -> DataFrame:
     kpi = read_table(spark, base_dir, "kpi_entries")
     counts = kpi.groupBy("oru_key").agg(F.count("*").alias("rows"))
     top = counts.orderBy(F.col("rows").desc(), F.col("oru_key").asc_nulls_last()).limit(10)
-    total = F.broadcast(kpi.agg(F.count("*").alias("_total")))
-    ranked = top.crossJoin(total).withColumn(
-        "rank", F.row_number().over(
-            Window.orderBy(F.col("rows").desc(), F.col("oru_key").asc_nulls_last())))
-    return ranked.select(F.col("rank").cast("int"), "oru_key", "rows",
-                         (F.col("rows") / F.col("_total")).alias("share"))
+    total = kpi.agg(F.count("*")).scalar()
+    w = Window.orderBy(F.col("rows").desc(), F.col("oru_key").asc_nulls_last())
+    return top.select(F.row_number().over(w).cast("int").alias("rank"), "oru_key", "rows",
+                      (F.col("rows") / total).alias("share"))
 
 
 def _unit_edges(units: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.periods import parse_period, plan_rate_slot
+from ledgerkit.functions.periods import parse_period
 from ledgerkit.functions.text import recode
 from ledgerkit.operators import periods
 from ledgerkit.operators.joins import checked_broadcast

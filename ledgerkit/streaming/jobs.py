@@ -88,11 +88,11 @@ def load_counts(loads: DataFrame) -> DataFrame:
 
 
 def workbook_rows(arrivals: DataFrame) -> DataFrame:
-    """Rows of every readable workbook version in a stream of landed files, with the
-    version's modification time; unreadable files are kept apart by
-    :func:`workbook_errors`."""
-    cells = wb.parse_workbooks(arrivals.filter(wb.is_workbook()))
-    return cells
+    """Parsed cells of every workbook version in a stream of landed files, with the
+    version's modification time. Unreadable files keep one row with their error, so
+    :func:`ledgerkit.sources.workbooks.quarantine` lists them and
+    :func:`ledgerkit.sources.workbooks.sheet_rows` gives the all-text rows."""
+    return wb.parse_workbooks(arrivals.filter(wb.is_workbook()))
 
 
 def start_query(df: DataFrame, checkpoint: str, foreach=None, sink: str | None = None,
