@@ -344,3 +344,32 @@ SELECT s.oru_key, s.mru_key, s.kpi_key, s.comparison, v1, v2,
                            WHEN p.s * (v2 - v1) / abs(v2) <= 0.05 THEN 0 ELSE -1 END
     WHEN p.s * v1 > 0 THEN 1 WHEN p.s * v1 < 0 THEN -1 ELSE -p.s END AS INTEGER) AS score
 FROM s JOIN p ON s.kpi_key = p.kpi_key AND s.comparison = p.comparison"""
+
+
+def forecast_accuracy_kpi_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast accuracy and its rank as long KPI rows for the reporting deck."""
+    return reporting.accuracy_kpi_rows(forecast_accuracy_ranked(spark, base_dir))
+
+
+def traffic_light_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Traffic-light scores as a report view: one row per market, product and KPI and
+    one column per comparison (NULL when not scored)."""
+    scores = traffic_light_scoring(spark, base_dir)
+    comps = list(reporting.light_comparisons(YEAR, MONTH, QUARTER))
+    return reshape.pivot(scores, ["oru_key", "mru_key", "kpi_key"], "comparison", "score",
+                         {c: c for c in comps})
+
+
+FORECAST_ACCURACY_KPI_ROWS_SQL = f"""
+WITH r AS ({FORECAST_ACCURACY_RANKED_SQL})
+SELECT oru, years, quarter, 'FC_ACCURACY' AS kpi_key, accuracy AS value FROM r
+UNION ALL
+SELECT oru, years, quarter, 'FC_ACCURACY_RANK', CAST(accuracy_rank AS DOUBLE) FROM r"""
+
+TRAFFIC_LIGHT_PIVOT_SQL = f"""
+WITH s AS ({TRAFFIC_LIGHT_SCORING_SQL})
+SELECT oru_key, mru_key, kpi_key,
+""" + ",\n".join(f"  MAX(CASE WHEN comparison = '{c}' THEN score END) AS {c}"
+                 for c in ["m_act_fc", "q_act_pfc", "q_act_tgt", "ytd_act_tgt", "fy_fc_tgt", "lyq4_act_pfc",
+                           "lyq4_act_tgt"]) + """
+FROM s GROUP BY oru_key, mru_key, kpi_key"""

@@ -51,3 +51,8 @@ SELECT path, modification_time, length, name AS file_name, split_part(name, '.',
   COALESCE(regexp_extract(name, '\\.([^.]*)$', 1) IN ('xlsx', 'xlsm') AND strpos(name, '.') > 0, FALSE)
     AND NOT starts_with(name, '~$') AS is_workbook
 FROM (SELECT *, regexp_extract(path, '[^/]*$') AS name FROM landed_files)"""
+
+
+def workbook_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest landed workbook versions that cannot be read, with the reader's error."""
+    return wb.quarantine(_cells(spark, base_dir))

@@ -41,3 +41,11 @@ def test_light_score_golden(spark, v1, v2, s, score):
     df = spark.createDataFrame([(None if v1 is None else Decimal(v1), Decimal(v2), s)],
                                "v1 decimal(38,6), v2 decimal(38,6), s int")
     assert df.select(light_score(F.col("v1"), F.col("v2"), F.col("s")).alias("x")).first().x == score
+
+
+@pytest.mark.parametrize("job, sql", [
+    (jobs.forecast_accuracy_kpi_rows, jobs.FORECAST_ACCURACY_KPI_ROWS_SQL),
+    (jobs.traffic_light_pivot, jobs.TRAFFIC_LIGHT_PIVOT_SQL),
+], ids=["forecast_accuracy_kpi_rows", "traffic_light_pivot"])
+def test_added_views_match_sql(spark, sf001, job, sql):
+    assert_matches(job(spark, sf001), sql, sf001)

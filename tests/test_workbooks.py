@@ -92,3 +92,17 @@ def test_unreadable_files_quarantined(spark, sf001):
 def test_file_manifest(spark, request, where):
     base = request.getfixturevalue(where)
     assert_matches(jobs.file_manifest(spark, base), jobs.FILE_MANIFEST_SQL, base)
+
+
+def test_quarantine_lists_truncated_workbooks(spark, tmp_path, sf001):
+    import pyarrow as pa
+
+    # A made-up truncated workbook next to a readable one.
+    good = pq.read_table(f"{sf001}/landed_files.parquet").to_pylist()
+    good = [r for r in good if r["path"].endswith(".xlsx")][0]
+    bad = dict(good, path="landing/x/broken.xlsx", content=good["content"][:100])
+    folder = tmp_path / "wh"
+    folder.mkdir()
+    pq.write_table(pa.Table.from_pylist([good, bad]), str(folder / "landed_files.parquet"))
+    got = [(r.path, r.error.split(":")[0]) for r in jobs.workbook_quarantine(spark, str(folder)).collect()]
+    assert got == [("landing/x/broken.xlsx", "BadZipFile")]
