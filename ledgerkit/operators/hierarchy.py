@@ -26,10 +26,12 @@ def edges_of(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
 
 
 def _cut(df: DataFrame, level: int) -> DataFrame:
+    """Keep each level's frontier cached so the next level does not recompute the whole
+    chain, and checkpoint every few levels so the lineage stays short."""
     if level and level % CHECKPOINT_EVERY == 0:
         checkpoint_root(df.sparkSession)
         return df.checkpoint(eager=True)
-    return df
+    return df.persist()
 
 
 def _expand(start: DataFrame, step, max_depth: int) -> DataFrame:
