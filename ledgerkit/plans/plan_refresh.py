@@ -148,3 +148,28 @@ def refresh_rows(plan_rows: DataFrame, kpi: DataFrame, ctx: PlanContext,
     step3 = step2.unionByName(as_fact_rows(remap, ctx, entry_id=None))
     blended = blend_actuals(kpi, ctx, blend_kpis)
     return step3.unionByName(as_fact_rows(blended, ctx, entry_id=None))
+
+
+def upload_violations(raw: DataFrame, ctx: PlanContext) -> DataFrame:
+    """Plan lines of the reporting plan version that cannot be loaded as they are: an
+    unparsable period label, a currency outside EUR/LC/PR1-PR3 (after trimming and upper
+    case) or a missing amount. One row per line and failed check."""
+    lines = raw.filter(F.col("version") == f"A{ctx.year}")
+    cur = F.upper(F.trim("currency"))
+    checks = F.array(
+        F.when(parse_period("time_label").type_period.isNull(), F.lit("period_label")),
+        F.when(cur.isNull() | ~cur.isin("EUR", "LC", "PR1", "PR2", "PR3"), F.lit("currency")),
+        F.when(F.col("amount").isNull(), F.lit("amount")))
+    return lines.select("line_id", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("check"))
+
+
+def publish_budget_slice(rows: DataFrame, fact_root: str, ctx: PlanContext) -> str:
+    """Write the refreshed budget slice into a fact table stored partitioned by
+    ``source`` and ``years``: only the ``source=<budget>/years=<year>`` partition is
+    replaced, even when the new slice is empty."""
+    from ledgerkit.sources.tables import overwrite_partition
+
+    part = {"source": ctx.budget_source, "years": ctx.year}
+    slice_rows = rows.filter((F.col("source") == ctx.budget_source) & (F.col("years") == ctx.year))
+    overwrite_partition(slice_rows, fact_root, part)
+    return f"{fact_root.rstrip('/')}/source={ctx.budget_source}/years={ctx.year}"

@@ -152,3 +152,18 @@ def traffic_lights(kpi: DataFrame, polarity: DataFrame, comparisons: Mapping, to
 def polarity_long(catalog: DataFrame, comparisons: Sequence[str]) -> DataFrame:
     """KPI polarity columns ``pol_<comparison>`` as rows ``(kpi_key, comparison, s)``."""
     return unpivot(catalog, ["kpi_key"], {f"pol_{c}": c for c in comparisons}, "comparison", "s")
+
+
+def publish_growth_rows(rows: DataFrame, deck_path: str, year: int) -> str:
+    """Replace the deck's growth rows of ``year`` (partition ``years=<year>``), keeping
+    other years; an empty load still clears the year."""
+    from ledgerkit.sources.tables import overwrite_partition
+
+    overwrite_partition(rows.filter(F.col("years") == year), deck_path, {"years": year})
+    return f"{deck_path.rstrip('/')}/years={year}"
+
+
+def append_scores(scores: DataFrame, report_path: str, run_id: str) -> str:
+    """Append scored comparisons to the report table, tagged with the run."""
+    scores.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(report_path)
+    return report_path

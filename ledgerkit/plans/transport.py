@@ -77,3 +77,24 @@ def release_plan(diff: DataFrame, envs: Environments = Environments()) -> DataFr
     rows = rows.withColumn("_swapped", swapped).withColumn("_pos", pos)
     backup = ((F.col("obj_type") == "TABLE") & (F.col("obj_status") == "DIFFERENT")).cast("int")
     return rows.select("id", *KEY, qualified.alias("transport_ddl"), backup.alias("needs_backup"))
+
+
+def write_for_review(diff: DataFrame, path: str) -> str:
+    """Write the diff table for review before any release step."""
+    diff.orderBy("id").write.mode("errorifexists").parquet(path)
+    return path
+
+
+def backup_targets(plan: DataFrame, read_target, root: str, prefix: str = "BKP_") -> list[str]:
+    """Copy each table flagged for backup into a prefixed snapshot under ``root`` before
+    release. ``read_target(name)`` returns the target table as a DataFrame. Only the
+    (short) list of flagged names comes to the driver; the copies run on the cluster."""
+    from ledgerkit.sources.tables import snapshot
+
+    names = [r.obj_name for r in plan.filter(F.col("needs_backup") == 1).select("obj_name").collect()]
+    out = []
+    for name in names:
+        path = f"{root.rstrip('/')}/{prefix}{name}"
+        snapshot(read_target(name), path)
+        out.append(path)
+    return out

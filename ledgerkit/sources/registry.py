@@ -59,3 +59,24 @@ def load_audit(loaded: DataFrame, sources: Sequence[str], source_col: str = "sou
     total = per.agg(F.sum("rows").cast("long").alias("rows")).select(
         F.lit(None).cast("string").alias(source_col), F.lit(True).alias("is_total"), "rows")
     return per.unionByName(total)
+
+
+def audited_load(spark: SparkSession, registry: Mapping[str, SourceFn], schema: T.StructType,
+                 order: Sequence[str], target: str, audited: Sequence[str] | None = None,
+                 source_col: str = "source") -> DataFrame:
+    """Rebuild the staging table at ``target`` from every registered source, then audit
+    it: rows per audited source and in total (counted from the written table), each with
+    the load's start and end time. A failing source stops the load before anything is
+    written and raises with its name."""
+    import datetime as dt
+
+    start = dt.datetime.now()
+    loaded = load_sources(spark, registry, schema, order)
+    loaded.write.mode("overwrite").parquet(target)
+    end = dt.datetime.now()
+    written = spark.read.parquet(target)
+    names = list(audited) if audited is not None else [
+        r[0] for r in written.select(source_col).distinct().collect() if r[0] is not None]
+    audit = load_audit(written, names, source_col)
+    return audit.withColumns({"started_at": F.lit(start).cast("timestamp_ntz"),
+                              "ended_at": F.lit(end).cast("timestamp_ntz"), "operation": F.lit("INSERT")})

@@ -97,3 +97,22 @@ def records(cells: DataFrame, sheet: str, headers: dict[str, str]) -> DataFrame:
     rows = cells.filter(F.col("error").isNull() & (F.col("sheet") == sheet) & (F.col("row_no") > 0))
     return rows.groupBy("path", "modification_time", "row_no").agg(*[
         F.max(F.when(F.col("header") == h, F.col("cell"))).alias(c) for h, c in headers.items()])
+
+
+def write_sheet_tables(rows: DataFrame, root: str) -> None:
+    """Store the all-text rows with one partition per sheet table (``table_name``),
+    replacing only the sheets present in ``rows``: each sheet's table is overwritten
+    as a whole, others are kept."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("table_name").parquet(root))
+
+
+def read_sheet_table(spark, root: str, table_name: str) -> DataFrame:
+    """One stored sheet as a wide all-text table: a row per record, a column per header
+    (plus ``ID_COL``, the record number, and ``FILENAME``, the file stem). The header
+    list is read from the sheet's own rows, so the pivot never scans other sheets."""
+    long = spark.read.parquet(root).filter(F.col("table_name") == table_name)
+    headers = [r.column_name for r in long.select("column_name").distinct().orderBy("column_name").collect()]
+    wide = long.groupBy("file_stem", "row_no").agg(*[
+        F.max(F.when(F.col("column_name") == h, F.col("cell"))).alias(h) for h in headers])
+    return wide.select(*headers, F.col("row_no").alias("ID_COL"), F.col("file_stem").alias("FILENAME"))
