@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     # so a task holds a few files in memory, not thousands.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
     "spark.ui.enabled": "false",
+    # Checkpoints written to cut lineage (sorted ids, deep hierarchies) are removed by
+    # Spark once the DataFrames using them are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
