@@ -118,3 +118,10 @@ def scenario_label(scenario, year, fc_quarter=None) -> Column:
     return (F.when(s == "ACT", F.concat(F.lit("Actual"), y))
             .when(s == "TGT", F.concat(F.lit("A"), y))
             .when((s == "FC") & q.between(1, 4), F.concat(F.lit("FC"), y, F.lpad((q * 3 - 2).cast("string"), 3, "0"))))
+
+
+def ntz(value) -> Column:
+    """A zone-less timestamp literal from a Python datetime (or ISO text), independent of
+    the session time zone."""
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.periods import ntz
 from ledgerkit.functions.text import elapsed_hms, elapsed_seconds
 from ledgerkit.operators.merge import update_where
 from ledgerkit.operators.temporal import latest_per_key
@@ -32,7 +33,7 @@ def latest_run_per_process(spark: SparkSession, base_dir: str) -> DataFrame:
 def update_where_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Close runs left open before the cutoff: end = start + 24 h, text 'timeout'."""
     runs = read_table(spark, base_dir, "job_runs")
-    cond = F.col("ended_at").isNull() & (F.col("started_at") < F.lit(OPEN_RUN_CUTOFF).cast("timestamp_ntz"))
+    cond = F.col("ended_at").isNull() & (F.col("started_at") < ntz(OPEN_RUN_CUTOFF))
     return update_where(runs, cond, {
         "ended_at": F.col("started_at") + F.expr("INTERVAL 24 HOURS"),
         "log_text": F.lit("timeout"),

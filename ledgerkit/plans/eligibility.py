@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.functions.periods import ntz
 from ledgerkit.functions.text import optional_eq
 from ledgerkit.operators.joins import checked_broadcast
 from ledgerkit.operators.merge import action_counts, merge_changes, update_from
@@ -99,7 +100,7 @@ def sync_changes(grid: DataFrame, processes: DataFrame, history: DataFrame, rati
         "process_id", F.lit(True).alias("_open")))
     g = grid.join(procs, "process_id", "left").withColumn("_open", F.coalesce("_open", F.lit(False)))
     src = eligible_rows(processes, history, ratings, opts).drop("annual_salary")
-    stamp = F.lit(opts.stamp).cast("timestamp_ntz")
+    stamp = ntz(opts.stamp)
     upd = {c: F.col(f"src.{c}") for c in ["scope_id", "status", "company_code", "country_code", "job_code",
                                           "rating_id", "nb_months"]}
     upd["updated_at"] = stamp
@@ -153,7 +154,7 @@ def refresh_status(grid: DataFrame, processes: DataFrame, history: DataFrame,
     return j.withColumns({
         "status": F.when(hit, F.col("_status")).otherwise(F.col("status")),
         "hidden_flag": F.when(hit, flag).otherwise(F.col("hidden_flag")),
-        "updated_at": F.when(hit, F.lit(stamp).cast("timestamp_ntz")).otherwise(F.col("updated_at")),
+        "updated_at": F.when(hit, ntz(stamp)).otherwise(F.col("updated_at")),
     }).select(*grid.columns)
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.periods import parse_period
+from ledgerkit.functions.periods import ntz, parse_period
 from ledgerkit.functions.text import recode
 from ledgerkit.operators import periods
 from ledgerkit.operators.joins import checked_broadcast
@@ -79,7 +79,7 @@ def normalise_plan(raw: DataFrame, catalog: DataFrame, ctx: PlanContext) -> Data
 def as_fact_rows(rows: DataFrame, ctx: PlanContext, **constants) -> DataFrame:
     """Rows in the fact's columns and types, stamped as the budget source's load."""
     stamped = rows.withColumns({"source": F.lit(ctx.budget_source),
-                                "loaded_at": F.lit(ctx.loaded_at).cast("timestamp_ntz"),
+                                "loaded_at": ntz(ctx.loaded_at),
                                 **{k: F.lit(v) for k, v in constants.items()}})
     return conform(stamped, FACT_SCHEMA)
 
@@ -116,7 +116,7 @@ def merge_plan_into_fact(fact: DataFrame, plan_rows: DataFrame, ctx: PlanContext
     scope = ((F.col("source") == ctx.budget_source) & (F.col("data_type") == "TGT")
              & (F.col("years") == ctx.year))
     src = plan_rows.filter(F.col("years") == ctx.year)
-    stamp = F.lit(ctx.loaded_at).cast("timestamp_ntz")
+    stamp = ntz(ctx.loaded_at)
     insert = {c: F.col(f"src.{c}") for c in ["kpi_key", "oru_key", "mru_key", "type", "years",
                                              "months", "currency", "value"]}
     insert.update({"source": F.lit(ctx.budget_source), "data_type": F.lit("TGT"), "loaded_at": stamp})

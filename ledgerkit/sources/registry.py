@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerkit.functions.periods import ntz
 from ledgerkit.operators.keys import with_ids
 from ledgerkit.sources.tables import conform
 
@@ -78,5 +79,5 @@ def audited_load(spark: SparkSession, registry: Mapping[str, SourceFn], schema:
     names = list(audited) if audited is not None else [
         r[0] for r in written.select(source_col).distinct().collect() if r[0] is not None]
     audit = load_audit(written, names, source_col)
-    return audit.withColumns({"started_at": F.lit(start).cast("timestamp_ntz"),
-                              "ended_at": F.lit(end).cast("timestamp_ntz"), "operation": F.lit("INSERT")})
+    return audit.withColumns({"started_at": ntz(start),
+                              "ended_at": ntz(end), "operation": F.lit("INSERT")})

@@ -65,3 +65,14 @@ def test_unpivot_then_pivot_round_trip(spark, rows):
     wide = pivot(long, ["k"], "name", "value", {"A": "a", "B": "b"})
     expected = {(k, a, b) for k, a, b in rows if a is not None or b is not None}
     assert {tuple(r) for r in wide.collect()} == expected
+
+
+def test_timestamp_literals_ignore_session_zone(spark):
+    from ledgerkit.functions.periods import ntz
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark.range(1).select(ntz(dt.datetime(2026, 1, 1)).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == dt.datetime(2026, 1, 1)
