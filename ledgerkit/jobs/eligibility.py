@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import optional_eq
+from ledgerkit.operators.joins import checked_broadcast
 from ledgerkit.plans import eligibility as el
 from ledgerkit.session import work_path
 from ledgerkit.sources.tables import read_table, snapshot
@@ -35,11 +36,11 @@ def eligible_headcount_by_company(spark: SparkSession, base_dir: str) -> DataFra
     """Eligible employees, hidden ones and salary total per open process and company."""
     grid, procs, hist, ratings = _inputs(spark, base_dir)
     opts = el.SyncOptions(stamp=STAMP)
-    synced = el.sync_grid(grid, procs, hist, ratings, opts)
+    eligible = el.eligible_rows(procs, hist, ratings, opts)
+    synced = el.sync_grid(grid, procs, hist, ratings, opts, eligible)
     open_ids = el.open_processes(procs, opts).select("process_id")
-    rows = synced.join(F.broadcast(open_ids), "process_id", "left_semi")
-    salary = el.eligible_rows(procs, hist, ratings, opts).select(*el.GRID_KEY, "annual_salary")
-    rows = rows.join(salary, el.GRID_KEY, "left")
+    rows = synced.join(checked_broadcast(open_ids), "process_id", "left_semi")
+    rows = rows.join(eligible.select(*el.GRID_KEY, "annual_salary"), el.GRID_KEY, "left")
     return rows.groupBy("process_id", "company_code").agg(
         F.count("*").alias("employees"), F.count_if(F.col("hidden_flag") == 1).alias("hidden"),
         F.sum("annual_salary").cast("decimal(38,6)").alias("salary_total"))

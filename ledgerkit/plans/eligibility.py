@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerkit.functions.periods import ntz
 from ledgerkit.functions.text import optional_eq
 from ledgerkit.operators.joins import checked_broadcast
-from ledgerkit.operators.merge import action_counts, merge_changes, update_from
+from ledgerkit.operators.merge import merge_changes, update_from
 from ledgerkit.operators.temporal import latest_per_key, point_in_time
 
 GRID_KEY = ["process_id", "employee_code"]
@@ -92,14 +92,16 @@ def hidden_flag(status: str = "status") -> F.Column:
 
 
 def sync_changes(grid: DataFrame, processes: DataFrame, history: DataFrame, ratings: DataFrame,
-                 opts: SyncOptions) -> DataFrame:
+                 opts: SyncOptions, eligible: DataFrame | None = None) -> DataFrame:
     """The first merge as rows of the new grid plus ``_action`` and ``_open`` (the row
     belongs to a process in the run's scope). Grid rows outside the scope keep
-    ``_action`` NONE."""
+    ``_action`` NONE. ``eligible`` may pass in already computed :func:`eligible_rows`."""
     procs = checked_broadcast(open_processes(processes, opts).select(
         "process_id", F.lit(True).alias("_open")))
     g = grid.join(procs, "process_id", "left").withColumn("_open", F.coalesce("_open", F.lit(False)))
-    src = eligible_rows(processes, history, ratings, opts).drop("annual_salary")
+    if eligible is None:
+        eligible = eligible_rows(processes, history, ratings, opts)
+    src = eligible.drop("annual_salary")
     stamp = ntz(opts.stamp)
     upd = {c: F.col(f"src.{c}") for c in ["scope_id", "status", "company_code", "country_code", "job_code",
                                           "rating_id", "nb_months"]}
@@ -121,10 +123,10 @@ def apply_hidden_flags(synced: DataFrame) -> DataFrame:
 
 
 def sync_grid(grid: DataFrame, processes: DataFrame, history: DataFrame, ratings: DataFrame,
-              opts: SyncOptions = SyncOptions()) -> DataFrame:
+              opts: SyncOptions = SyncOptions(), eligible: DataFrame | None = None) -> DataFrame:
     """The eligibility grid after both merges. Running it again on its own output leaves
     the grid unchanged."""
-    changes = sync_changes(grid, processes, history, ratings, opts)
+    changes = sync_changes(grid, processes, history, ratings, opts, eligible)
     kept = changes.filter(F.col("_action") != "DELETE")
     return apply_hidden_flags(kept).select(*grid.columns)
 
@@ -133,10 +135,16 @@ def sync_action_counts(grid: DataFrame, processes: DataFrame, history: DataFrame
                        opts: SyncOptions = SyncOptions()) -> DataFrame:
     """Rows inserted, updated and deleted per merge of one run (not cumulative)."""
     changes = sync_changes(grid, processes, history, ratings, opts)
-    first = action_counts(changes, "sync")
-    flagged = changes.filter((F.col("_action") != "DELETE") & F.col("_open")) \
-        .select(F.lit("UPDATE").alias("_action"))
-    return first.unionByName(action_counts(flagged, "hidden_flag"))
+    a = F.col("_action")
+    counts = changes.agg(
+        F.count_if(a == "INSERT").alias("s_ins"), F.count_if(a == "UPDATE").alias("s_upd"),
+        F.count_if(a == "DELETE").alias("s_del"), F.count_if((a != "DELETE") & F.col("_open")).alias("h_upd"))
+    rows = [("sync", "INSERT", "s_ins"), ("sync", "UPDATE", "s_upd"), ("sync", "DELETE", "s_del"),
+            ("hidden_flag", "INSERT", None), ("hidden_flag", "UPDATE", "h_upd"), ("hidden_flag", "DELETE", None)]
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(m).alias("merge_name"), F.lit(act).alias("action"),
+                 (F.col(c) if c else F.lit(0)).cast("long").alias("rows")) for m, act, c in rows])).alias("r")
+    ).select("r.*")
 
 
 def refresh_status(grid: DataFrame, processes: DataFrame, history: DataFrame,
