@@ -173,3 +173,22 @@ def refresh_ratings(grid: DataFrame, processes: DataFrame, ratings: DataFrame) -
     best = latest_ratings(ratings).select("employee_code", "year", F.col("rating_id").alias("_rating"))
     keyed = grid.select(*GRID_KEY).distinct().join(years, "process_id").join(best, ["employee_code", "year"])
     return update_from(grid, keyed.select(*GRID_KEY, "_rating"), GRID_KEY, {"rating_id": "_rating"})
+
+
+def run_sync(grid_path: str, processes: DataFrame, history: DataFrame, ratings: DataFrame,
+             log_path: str, opts: SyncOptions = SyncOptions()) -> DataFrame:
+    """One sync run against the stored grid: compute the new grid and the merge counts,
+    write the grid to a new location and swap it in (the previous grid is kept beside
+    it), and append the counts, stamped with the run time, to the log at ``log_path``."""
+    import datetime as _dt
+
+    from ledgerkit.sources.tables import swap_in
+
+    spark = processes.sparkSession
+    grid = spark.read.parquet(grid_path)
+    counts = sync_action_counts(grid, processes, history, ratings, opts) \
+        .withColumn("run_at", ntz(_dt.datetime.now())).persist()
+    counts.count()
+    swap_in(sync_grid(grid, processes, history, ratings, opts), grid_path)
+    counts.write.mode("append").parquet(log_path)
+    return counts

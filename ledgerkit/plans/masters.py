@@ -122,3 +122,16 @@ def sheet_table(cells: DataFrame, sheet: str, headers: dict[str, str], schema) -
     rec = wb.records(cells, sheet, headers)
     return rec.select("path", "row_no", *[F.col(f.name).cast(f.dataType).alias(f.name)
                                           for f in schema.fields if f.name in rec.columns])
+
+
+def ingest_workbooks(files: DataFrame, sheets_root: str, quarantine_path: str) -> DataFrame:
+    """Full workbook ingestion: list the files with stem and extension, parse the latest
+    version of each workbook on the executors, replace one all-text table per sheet,
+    and quarantine unreadable workbooks with their error. Returns the manifest."""
+    manifest = wb.file_manifest(files.drop("content"))
+    chosen = files.filter(wb.is_workbook())
+    cells = wb.parse_workbooks(wb.latest_versions(chosen)).persist()
+    wb.write_sheet_tables(wb.sheet_rows(cells).drop("modification_time"), sheets_root)
+    wb.quarantine(cells).write.mode("append").parquet(quarantine_path)
+    cells.unpersist()
+    return manifest

@@ -167,3 +167,34 @@ def append_scores(scores: DataFrame, report_path: str, run_id: str) -> str:
     """Append scored comparisons to the report table, tagged with the run."""
     scores.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(report_path)
     return report_path
+
+
+def run_traffic_lights(kpi: DataFrame, polarity: DataFrame, comparisons: Mapping, report_path: str,
+                       log_path: str, run_id: str) -> DataFrame:
+    """Score the comparisons, append them to the report table and log the run's start,
+    end, duration and rows added."""
+    from ledgerkit.plans.runlog import append_log, logged_write
+
+    spark = kpi.sparkSession
+    scores = traffic_lights(kpi, polarity, comparisons)
+    staged = f"{report_path.rstrip('/')}_runs/{run_id}"
+
+    def write():
+        scores.withColumn("run_id", F.lit(run_id)).write.mode("errorifexists").parquet(staged)
+        return staged
+    log = logged_write(spark, "traffic_lights", "score", write)
+    spark.read.parquet(staged).write.mode("append").parquet(report_path)
+    append_log(log, log_path)
+    return log
+
+
+def run_growth_load(wide: DataFrame, year: int, versions: Mapping[str, str], deck_path: str,
+                    log_path: str) -> DataFrame:
+    """Replace the deck's growth rows of ``year`` and log row count and duration."""
+    from ledgerkit.plans.runlog import append_log, logged_write
+
+    rows = growth_rows(wide, year, versions)
+    log = logged_write(wide.sparkSession, "growth_load", "replace_year",
+                       lambda: publish_growth_rows(rows, deck_path, year))
+    append_log(log, log_path)
+    return log

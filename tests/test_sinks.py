@@ -91,3 +91,36 @@ def test_swap_in_keeps_previous(spark, tmp_path):
     spark.range(3).write.parquet(path)
     backup = swap_in(spark.range(5), path)
     assert spark.read.parquet(path).count() == 5 and spark.read.parquet(backup).count() == 3
+
+
+def test_run_sync_twice_is_stable(spark, sf001, tmp_path):
+    from ledgerkit.plans import eligibility as el
+    grid_path, log = str(tmp_path / "grid"), str(tmp_path / "log")
+    read_table(spark, sf001, "eligibility_grid").write.parquet(grid_path)
+    procs, hist, ratings = (read_table(spark, sf001, t) for t in ["merit_processes", "employee_history", "ratings"])
+    el.run_sync(grid_path, procs, hist, ratings, log)
+    first = sorted(tuple(r) for r in spark.read.parquet(grid_path).collect())
+    counts = {(r.merge_name, r.action): r.rows for r in el.run_sync(grid_path, procs, hist, ratings, log).collect()}
+    assert sorted(tuple(r) for r in spark.read.parquet(grid_path).collect()) == first
+    assert counts[("sync", "INSERT")] == 0 and counts[("sync", "DELETE")] == 0
+    assert spark.read.parquet(log).count() == 12
+
+
+def test_run_traffic_lights_and_growth(spark, sf001, tmp_path):
+    kpi = read_table(spark, sf001, "kpi_entries").filter("currency = 'EUR'")
+    comps = rp.light_comparisons(2025, 9, 3)
+    pol = rp.polarity_long(read_table(spark, sf001, "kpi_catalog"), list(comps))
+    log = rp.run_traffic_lights(kpi, pol, comps, str(tmp_path / "report"), str(tmp_path / "log"), "r1").first()
+    assert log.rows == spark.read.parquet(str(tmp_path / "report")).count() > 0
+    glog = rp.run_growth_load(read_table(spark, sf001, "wide_kpis"), 2025, reporting.GROWTH_VERSIONS,
+                              str(tmp_path / "deck"), str(tmp_path / "log")).first()
+    assert glog.rows == reporting.growth_deck_load(spark, sf001).filter("years = 2025").count()
+
+
+def test_ingest_workbooks(spark, sf001, tmp_path):
+    from ledgerkit.plans.masters import ingest_workbooks
+    files = read_table(spark, sf001, "landed_files")
+    manifest = ingest_workbooks(files, str(tmp_path / "sheets"), str(tmp_path / "quarantine"))
+    assert manifest.count() == files.count()
+    tables = spark.read.parquet(str(tmp_path / "sheets")).select("table_name").distinct().count()
+    assert tables >= 1
