@@ -126,3 +126,9 @@ def optional_eq(col, value, all_value=-1) -> Column:
     if value is None or value == all_value:
         return F.lit(True)
     return _col(col) == F.lit(value)
+
+
+def concat_skip_nulls(*cols) -> Column:
+    """Concatenation that treats NULL parts as empty (T-SQL ``CONCAT``); Spark's
+    ``concat`` and ``||`` return NULL when any part is NULL."""
+    return F.concat_ws("", *[_col(c) for c in cols])

@@ -198,3 +198,11 @@ def run_growth_load(wide: DataFrame, year: int, versions: Mapping[str, str], dec
                        lambda: publish_growth_rows(rows, deck_path, year))
     append_log(log, log_path)
     return log
+
+
+def light_column_key(keys: Sequence[str], column_key: str = "column_key", suffix: str = "5") -> Column:
+    """Report column key of a traffic-light row: the first six characters of the smallest
+    compared column key of its group, followed by ``suffix`` (``1000450`` and
+    ``1000460`` give ``1000455``)."""
+    smallest = F.min(column_key).over(Window.partitionBy(*keys))
+    return F.concat(F.substring(smallest, 1, 6), F.lit(suffix))

@@ -49,3 +49,16 @@ def test_light_score_golden(spark, v1, v2, s, score):
 ], ids=["forecast_accuracy_kpi_rows", "traffic_light_pivot"])
 def test_added_views_match_sql(spark, sf001, job, sql):
     assert_matches(job(spark, sf001), sql, sf001)
+
+
+def test_light_column_key(spark):
+    from ledgerkit.plans.reporting import light_column_key
+    df = spark.createDataFrame([("O", "1000450"), ("O", "1000460"), ("P", "2000010")], "o string, column_key string")
+    got = {(r.o, r.k) for r in df.select("o", light_column_key(["o"]).alias("k")).collect()}
+    assert got == {("O", "1000455"), ("P", "2000015")}
+
+
+def test_concat_skip_nulls(spark):
+    from ledgerkit.functions.text import concat_skip_nulls
+    df = spark.createDataFrame([("a", None, "c")], "x string, y string, z string")
+    assert df.select(concat_skip_nulls("x", "y", "z").alias("v")).first().v == "ac"
