@@ -31,10 +31,11 @@ def file_arrival_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_latest_values(spark: SparkSession, loads: str, root: str) -> DataFrame:
     stream = table_stream(spark, loads)
-    q = sj.start_query(stream, f"{root}/checkpoint",
-                       foreach=sj.latest_values_batch(f"{root}/current", NATURAL_KEY, ["loaded_at", "entry_id"]))
+    latest = sj.latest_values(stream, NATURAL_KEY, ["loaded_at", "entry_id"])
+    q = sj.start_query(latest, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/changes"), mode="update")
     q.awaitTermination()
-    return store.read_current(spark, f"{root}/current", stream.schema).select(*KEYED_COLUMNS)
+    current = sj.current_from_increments(spark, f"{root}/changes", stream.schema, NATURAL_KEY)
+    return current.select(*KEYED_COLUMNS)
 
 
 def kpi_latest_values_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,14 +45,11 @@ def kpi_latest_values_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_dedup(spark: SparkSession, loads: str, root: str) -> DataFrame:
     stream = table_stream(spark, loads)
-    q = sj.start_query(stream, f"{root}/checkpoint", foreach=sj.dedup_batch(f"{root}/clean", DEDUP_CONTENT, "entry_id"))
+    firsts = sj.first_arrivals(stream, DEDUP_CONTENT, "entry_id")
+    q = sj.start_query(firsts, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/clean", new_only=True),
+                       mode="update")
     q.awaitTermination()
-    try:
-        clean = spark.read.schema(stream.schema).parquet(f"{root}/clean")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        clean = spark.createDataFrame([], stream.schema)
+    clean = store.read_increments(spark, f"{root}/clean", stream.schema).drop("_epoch")
     return clean.select(*KEYED_COLUMNS)
 
 

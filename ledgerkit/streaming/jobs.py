@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerkit.operators.joins import join_on_keys
 from ledgerkit.operators.temporal import latest_per_key
 from ledgerkit.sources import workbooks as wb
 from ledgerkit.streaming import store
@@ -37,37 +36,48 @@ def start_arrival_log(arrivals: DataFrame, sink: str, checkpoint: str, tz: str =
     return _trigger(w, every).start(sink)
 
 
-def latest_values_batch(root: str, keys: Sequence[str], order: Sequence[str]):
-    """foreachBatch function: upsert a micro-batch into the current-value table at
-    ``root`` (greatest ``order`` per key wins, whatever the arrival order)."""
+def latest_values(loads: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Streaming current value per key: the row with the greatest ``order`` wins,
+    whatever the arrival order. The state store holds one row per key (partitioned by
+    key, so a hot key is one state entry); in update mode each micro-batch emits only
+    the keys it changed."""
+    payload = F.struct(*[F.col(c) for c in loads.columns])
+    agg = loads.groupBy(*keys).agg(F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_row"))
+    return agg.select("_row.*")
+
+
+def first_arrivals(loads: DataFrame, content: Sequence[str], first: str) -> DataFrame:
+    """Streaming deduplication: per group of equal ``content`` (NULL equal to NULL), the
+    row with the smallest ``first`` among those of the earliest micro-batch that held
+    the group; later repeats, however late, never replace it. Emits, per micro-batch,
+    the touched groups with ``_first_seen`` and ``_last_seen`` batch times; a group is
+    new in the batch exactly when both are equal."""
+    rows = loads.withColumn("_bt", F.current_timestamp())
+    payload = F.struct(*[F.col(c) for c in loads.columns])
+    agg = rows.groupBy(*content).agg(
+        F.min_by(payload, F.struct("_bt", first)).alias("_row"),
+        F.min("_bt").alias("_first_seen"), F.max("_bt").alias("_last_seen"))
+    return agg.select("_row.*", "_first_seen", "_last_seen")
+
+
+def increments_batch(root: str, new_only: bool = False):
+    """foreachBatch function: commit the rows a micro-batch emitted as one increment
+    (a replayed batch is skipped). With ``new_only`` only groups first seen in this
+    batch are kept (see :func:`first_arrivals`)."""
     def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if store.is_committed(spark, root, epoch):
+        if store.is_committed(batch.sparkSession, root, epoch):
             return
-        current = store.read_current(spark, root, batch.schema)
-        merged = latest_per_key(current.unionByName(batch), list(keys), list(order))
-        store.commit_version(merged, root, epoch)
+        rows = batch
+        if new_only:
+            rows = rows.filter(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
+        store.commit_increment(rows, root, epoch)
     return apply
 
 
-def dedup_batch(path: str, content: Sequence[str], first: str):
-    """foreachBatch function: append to the clean table at ``path`` each group of
-    repeats (equal ``content``, NULL equal to NULL) once, as its row with the smallest
-    ``first`` — unless the clean table already holds that content. Replaying a batch
-    after a failure re-checks the table, so nothing is appended twice."""
-    def apply(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        best = latest_per_key(batch.withColumn("_neg", -F.col(first)), list(content), ["_neg"]).drop("_neg")
-        best = best.select(*batch.columns)
-        try:
-            seen = spark.read.schema(batch.schema).parquet(path).select(*content)
-            fresh = join_on_keys(best, seen, list(content), "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            fresh = best
-        fresh.write.mode("append").parquet(path)
-    return apply
+def current_from_increments(spark, root: str, schema, keys: Sequence[str]) -> DataFrame:
+    """The current-value table: per key, the row of the latest committed increment."""
+    inc = store.read_increments(spark, root, schema, "_epoch")
+    return latest_per_key(inc, list(keys), ["_epoch"]).drop("_epoch")
 
 
 def counts_batch(root: str):

@@ -62,3 +62,38 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     if path is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+def commit_increment(df: DataFrame, root: str, epoch: int) -> str | None:
+    """Append ``df`` as the increment of batch ``epoch`` (skipped when that batch is
+    already committed). Readers see only committed increments."""
+    return commit_version(df, root, epoch)
+
+
+def committed_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(epoch, location)`` of every committed increment, in batch order."""
+    jvm, p, fs = _fs(spark, f"{root.rstrip('/')}/_commits")
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
+        stream = fs.open(st.getPath())
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
+        out.append((int(st.getPath().getName()), reader.readLine()))
+        reader.close()
+    return out
+
+
+def read_increments(spark: SparkSession, root: str, schema, epoch_col: str = "_epoch") -> DataFrame:
+    """All committed increments as one DataFrame, with the batch id in ``epoch_col``."""
+    from pyspark.sql import functions as F
+
+    parts = committed_paths(spark, root)
+    if not parts:
+        return spark.createDataFrame([], schema).withColumn(epoch_col, F.lit(0).cast("long"))
+    frames = [spark.read.schema(schema).parquet(path).withColumn(epoch_col, F.lit(epoch).cast("long"))
+              for epoch, path in parts]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
