@@ -72,8 +72,8 @@ def quarter_actuals_forecasts(wide: DataFrame, year: int) -> DataFrame:
         "oru", "mru", "query", F.col("_c.q").alias("quarter"), F.col("_c.v").alias("v"))
     made_for = F.coalesce(*[F.when(F.col("query") == k, F.lit(q)) for k, q in fc_labels.items()])
     return ex.groupBy("oru", "mru", "quarter").agg(
-        F.sum(F.when(F.col("query") == f"Actual{year}", F.col("v"))).alias("actual"),
-        F.sum(F.when(made_for == F.col("quarter"), F.col("v"))).alias("forecast"))
+        F.sum(F.when(F.col("query") == f"Actual{year}", F.col("v"))).cast("decimal(38,6)").alias("actual"),
+        F.sum(F.when(made_for == F.col("quarter"), F.col("v"))).cast("decimal(38,6)").alias("forecast"))
 
 
 def forecast_accuracy(pairs: DataFrame, year: int) -> DataFrame:
