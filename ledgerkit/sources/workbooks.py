@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import clean_name
 from ledgerkit.operators.temporal import latest_per_key
+from ledgerkit.sources import xlsx
+from ledgerkit.sources.xlsx import read_sheets
 
 CELL_SCHEMA = ("path string, modification_time timestamp_ntz, sheet string, row_no int, "
                "col int, header string, cell string, error string")
@@ -45,8 +47,6 @@ def latest_versions(files: DataFrame) -> DataFrame:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    from ledgerkit.sources.xlsx import read_sheets
-
     cols = ["path", "modification_time", "sheet", "row_no", "col", "header", "cell", "error"]
     for batch in batches:
         out = []
@@ -69,11 +69,23 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=cols).astype({"row_no": "Int32", "col": "Int32"})
 
 
+def _ship_by_value() -> None:
+    """Send the decoder to the Python workers inside the task closure, so executors do
+    not need this package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(xlsx)
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def parse_workbooks(files: DataFrame) -> DataFrame:
     """Cells of every sheet of each ``(path, modification_time, content)`` row: header
     cells at ``row_no`` 0, then one row per record and header cell (the text ``NULL``
     and absent cells become NULL, empty text stays empty). A file that cannot be read
     yields one row with its ``error`` set and no cells."""
+    _ship_by_value()
     return files.select("path", "modification_time", "content").mapInPandas(_parse_batches, CELL_SCHEMA)
 
 
