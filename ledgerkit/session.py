@@ -20,6 +20,10 @@ DEFAULT_CONF = {
     # Rows handed to Python workers carry whole workbook files; keep Arrow batches small
     # so a task holds a few files in memory, not thousands.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    # Streaming state (current values, seen rows) lives in RocksDB on executor disk, so
+    # state larger than memory does not evict or fail the query.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     # Checkpoints written to cut lineage (sorted ids, deep hierarchies) are removed by
     # Spark once the DataFrames using them are gone.
