@@ -19,13 +19,12 @@ CLOSE_CHECK_TIME = dt.datetime(2025, 10, 1)
 CLOSE_GATE = "REFRESH_DECK"
 
 
-def gate_step(spark: SparkSession, base_dir: str) -> DataFrame:
+def gate_step(spark: SparkSession, base_dir: str, check_time: dt.datetime) -> DataFrame:
     up, cat = runs.GATES[CLOSE_GATE]
     flags = {up: 0 if up in runs.DISABLED else 1}
-    dec = gate_decisions(read_table(spark, base_dir, "job_runs"), {CLOSE_GATE: (up, cat)}, flags,
-                         [CLOSE_CHECK_TIME])
+    dec = gate_decisions(read_table(spark, base_dir, "job_runs"), {CLOSE_GATE: (up, cat)}, flags, [check_time])
     if not dec.filter(F.col("fire")).limit(1).count():
-        raise StepFailed(f"gate {CLOSE_GATE} closed at {CLOSE_CHECK_TIME:%Y-%m-%d %H:%M}")
+        raise StepFailed(f"gate {CLOSE_GATE} closed at {check_time:%Y-%m-%d %H:%M}")
     return dec
 
 
@@ -37,10 +36,11 @@ def checks_step(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary
 
 
-def month_end_close(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run log of the month-end chain (one row per step)."""
+def month_end_chain(spark: SparkSession, base_dir: str, check_time: dt.datetime, run_root: str) -> DataFrame:
+    """Run the month-end steps in order with the gate checked at ``check_time``; each
+    step's result is written under ``run_root``. Returns the run log."""
     steps = [
-        ("gate_check", lambda: gate_step(spark, base_dir)),
+        ("gate_check", lambda: gate_step(spark, base_dir, check_time)),
         ("staging_load", lambda: loads.source_staging_load(spark, base_dir)),
         ("data_checks", lambda: checks_step(spark, base_dir)),
         ("plan_refresh", lambda: plan.plan_refresh_load(spark, base_dir)),
@@ -48,4 +48,9 @@ def month_end_close(spark: SparkSession, base_dir: str) -> DataFrame:
         ("traffic_lights", lambda: reporting.traffic_light_scoring(spark, base_dir)),
         ("pivot_view", lambda: reporting.kpi_pivot_report(spark, base_dir)),
     ]
-    return run_chain(spark, steps, work_path(spark, "month_end_close"))
+    return run_chain(spark, steps, run_root)
+
+
+def month_end_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run log of the month-end chain (one row per step) for the reporting month."""
+    return month_end_chain(spark, base_dir, CLOSE_CHECK_TIME, work_path(spark, "month_end_close"))

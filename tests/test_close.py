@@ -20,3 +20,13 @@ def test_month_end_close_log(spark, sf001):
         first = statuses.index("FAILED")
         assert all(s == "OK" for s in statuses[:first]) and all(s == "SKIPPED" for s in statuses[first + 1:])
     assert log[0].status in ("OK", "FAILED")
+
+
+def test_open_gate_runs_until_checks_fail(spark, sf001, tmp_path):
+    import datetime as dt
+    # The deck gate is open at the start of September in these tables; the dirty rows then
+    # fail the data checks, which must stop the chain before the plan refresh.
+    log = close.month_end_chain(spark, sf001, dt.datetime(2025, 9, 1), str(tmp_path / "run"))
+    got = [(r.step, r.status) for r in log.orderBy("step_no").collect()]
+    assert got[:3] == [("gate_check", "OK"), ("staging_load", "OK"), ("data_checks", "FAILED")]
+    assert all(status == "SKIPPED" for _, status in got[3:])
