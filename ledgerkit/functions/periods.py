@@ -22,10 +22,10 @@ def parse_period(label, layout: str = "year_first") -> Column:
     c = _col(label)
     if layout == "period_first":
         ok = c.rlike(r"^[0-9]{3}[0-9]{4}$")
-        month = F.substring(c, 1, 3).cast("int")
+        month = F.substring(c, 1, 3).try_cast("int")
         valid = ok & month.between(1, 12)
         return F.struct(
-            F.when(valid, F.substring(c, 4, 4).cast("int")).alias("year"),
+            F.when(valid, F.substring(c, 4, 4).try_cast("int")).alias("year"),
             F.when(valid, month).alias("period"),
             F.when(valid, F.lit("ITM")).alias("type_period"),
         )
@@ -38,10 +38,10 @@ def parse_period(label, layout: str = "year_first") -> Column:
                    .otherwise("ITM"))
     period = (F.when(~full | c.isNull(), F.lit(None).cast("int"))
               .when(suffix == "TOTAL", F.lit(12))
-              .when(suffix.startswith("Q"), F.substring(suffix, 2, 1).cast("int"))
-              .otherwise(suffix.cast("int")))
+              .when(suffix.startswith("Q"), F.substring(suffix, 2, 1).try_cast("int"))
+              .otherwise(suffix.try_cast("int")))
     return F.struct(
-        F.when(full, year.cast("int")).alias("year"),
+        F.when(full, year.try_cast("int")).alias("year"),
         period.alias("period"),
         type_period.alias("type_period"),
     )
@@ -65,9 +65,9 @@ def parse_scenario(label) -> Column:
     is_fc = c.rlike(r"^FC[0-9]{4}(001|004|007|010)$")
     scenario = (F.when(is_act, "ACT").when(is_tgt, "TGT").when(is_fc, "FC"))
     year = (F.when(is_act, F.substring(c, 7, 4)).when(is_tgt, F.substring(c, 2, 4))
-            .when(is_fc, F.substring(c, 3, 4))).cast("int")
+            .when(is_fc, F.substring(c, 3, 4))).try_cast("int")
     fc_month = F.substring(c, 7, 3)
-    fc_quarter = F.when(is_fc, ((fc_month.cast("int") - 1) / 3 + 1).cast("int"))
+    fc_quarter = F.when(is_fc, ((fc_month.try_cast("int") - 1) / 3 + 1).cast("int"))
     return F.struct(scenario.alias("scenario"), year.alias("year"),
                     fc_quarter.alias("fc_quarter"))
 
