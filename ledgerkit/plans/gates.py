@@ -55,6 +55,7 @@ def gate_decisions(runs: DataFrame, gates: Mapping[str, tuple[str, str]], flags:
     spec = spark.createDataFrame(
         [(g, up, cat, int(flags.get(up, 1)), t) for g, (up, cat) in gates.items() for t in times],
         "gate string, upstream string, category string, enabled int, check_time timestamp_ntz")
+    # ``finished`` holds one row per check time of the given list.
     j = (spec.join(F.broadcast(finished), "check_time", "left")
          .join(logs, ["category", "check_time"], "left"))
     fire = ((F.col("process_name") == F.col("upstream")) & (F.col("enabled") == 1)

@@ -137,6 +137,7 @@ def traffic_lights(kpi: DataFrame, polarity: DataFrame, comparisons: Mapping, to
     spark = kpi.sparkSession
     tags = [(dt, t, y, p, name, side) for name, sides in comparisons.items()
             for side, (dt, t, y, p) in zip((1, 2), sides)]
+    # Two literal rows per comparison.
     tag_df = F.broadcast(spark.createDataFrame(
         tags, "data_type string, type string, years int, months int, comparison string, side int"))
     j = kpi.join(tag_df, ["data_type", "type", "years", "months"])

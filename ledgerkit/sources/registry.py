@@ -52,6 +52,7 @@ def load_audit(loaded: DataFrame, sources: Sequence[str], source_col: str = "sou
     """Rows loaded per registered source (0 when none) plus a total row (``source``
     NULL, ``is_total`` true) over the registered sources; other sources are ignored."""
     spark = loaded.sparkSession
+    # One row per given source name.
     names = F.broadcast(spark.createDataFrame([(s,) for s in sources], f"{source_col} string"))
     counts = (loaded.filter(F.col(source_col).isin(list(sources)))
               .groupBy(source_col).agg(F.count("*").alias("rows")))
