@@ -7,16 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (rows) shipped to every executor by a checked broadcast.
+# Largest side shipped to every executor by a checked broadcast: at most this many rows,
+# and at most this many bytes by Catalyst's size estimate of the side's plan.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and column widths; no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The check reads at most ``max_rows + 1`` rows of the (small) side. Above the bound
-    the frame is returned unhinted, and Catalyst/AQE plan a shuffled join instead.
-    """
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only after proving it small: at most ``max_rows`` rows (counted,
+    reading at most ``max_rows + 1`` rows) and an estimated size of at most
+    ``max_bytes``. Above either bound the frame is returned unhinted, and Catalyst/AQE
+    plan a shuffled join instead."""
+    if estimated_bytes(df) > max_bytes:
+        return df
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
