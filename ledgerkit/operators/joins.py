@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # and at most this many bytes by Catalyst's size estimate of the side's plan.
 BROADCAST_ROW_LIMIT = 1_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+# Below this estimate the side is small whatever its row count, and no counting job runs.
+BROADCAST_NO_COUNT_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -20,13 +22,17 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after proving it small: at most ``max_rows`` rows (counted,
-    reading at most ``max_rows + 1`` rows) and an estimated size of at most
-    ``max_bytes``. Above either bound the frame is returned unhinted, and Catalyst/AQE
-    plan a shuffled join instead."""
-    if estimated_bytes(df) > max_bytes:
+    """Broadcast ``df`` only after proving it small. Catalyst's size estimate (file sizes
+    through filters, projections and aggregates, which only shrink data) must be at most
+    ``max_bytes``; a side estimated above a few megabytes must also count at most
+    ``max_rows`` rows (reading at most ``max_rows + 1``). Above either bound the frame is
+    returned unhinted, and Catalyst/AQE plan a shuffled join instead."""
+    size = estimated_bytes(df)
+    if size > max_bytes:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    # A generator (explode) can multiply rows beyond the estimate, so such a side is counted.
+    grows = "Generate" in df._jdf.queryExecution().optimizedPlan().toString()
+    if (size <= BROADCAST_NO_COUNT_BYTES and not grows) or df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 
