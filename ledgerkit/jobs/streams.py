@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerkit.session import work_path
 from ledgerkit.sources import workbooks as wb
-from ledgerkit.sources.tables import NATURAL_KEY, table_path
+from ledgerkit.sources.tables import FACT_SCHEMA, NATURAL_KEY, table_path
 from ledgerkit.streaming import jobs as sj
 from ledgerkit.streaming import store
 from ledgerkit.streaming.sources import table_stream
 
+# Landed files as stored: one row per uploaded file version.
+LANDED_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 DEDUP_CONTENT = [*NATURAL_KEY, "value", "loaded_at"]
 KEYED_COLUMNS = ["entry_id", *NATURAL_KEY, "value", "loaded_at"]
 
 
 def run_arrival_log(spark: SparkSession, landed: str, root: str, every: str | None = None) -> DataFrame:
-    arrivals = table_stream(spark, landed).select("path", "modification_time")
+    arrivals = table_stream(spark, landed, schema=LANDED_SCHEMA).select("path", "modification_time")
     q = sj.start_arrival_log(arrivals, f"{root}/log", f"{root}/checkpoint", every=every)
     q.awaitTermination()
     return spark.read.parquet(f"{root}/log")
@@ -30,7 +32,7 @@ def file_arrival_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_latest_values(spark: SparkSession, loads: str, root: str) -> DataFrame:
-    stream = table_stream(spark, loads)
+    stream = table_stream(spark, loads, schema=FACT_SCHEMA)
     latest = sj.latest_values(stream, NATURAL_KEY, ["loaded_at", "entry_id"])
     q = sj.start_query(latest, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/changes"), mode="update")
     q.awaitTermination()
@@ -44,7 +46,7 @@ def kpi_latest_values_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_dedup(spark: SparkSession, loads: str, root: str) -> DataFrame:
-    stream = table_stream(spark, loads)
+    stream = table_stream(spark, loads, schema=FACT_SCHEMA)
     firsts = sj.first_arrivals(stream, DEDUP_CONTENT, "entry_id")
     q = sj.start_query(firsts, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/clean", new_only=True),
                        mode="update")
@@ -59,7 +61,7 @@ def kpi_entries_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_load_counts(spark: SparkSession, loads: str, root: str) -> DataFrame:
-    counts = sj.load_counts(table_stream(spark, loads))
+    counts = sj.load_counts(table_stream(spark, loads, schema=FACT_SCHEMA))
     q = sj.start_query(counts, f"{root}/checkpoint", foreach=sj.counts_batch(f"{root}/counts"), mode="complete")
     q.awaitTermination()
     return store.read_current(spark, f"{root}/counts", counts.schema)
@@ -71,7 +73,7 @@ def source_load_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_workbook_ingest(spark: SparkSession, landed: str, root: str) -> DataFrame:
-    cells = sj.workbook_rows(table_stream(spark, landed))
+    cells = sj.workbook_rows(table_stream(spark, landed, schema=LANDED_SCHEMA))
     q = sj.start_query(cells, f"{root}/checkpoint", sink=f"{root}/cells")
     q.awaitTermination()
     return spark.read.parquet(f"{root}/cells")

@@ -16,10 +16,13 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 schema=None) -> DataFrame:
     """A Parquet table (a folder of files, or one file) as a stream: every file that
-    lands is read once; the schema is fixed from the table, never inferred per batch."""
-    schema = spark.read.parquet(path).schema
+    lands is read once; the schema is the given one, or fixed once from the table,
+    never inferred per batch."""
+    if schema is None:
+        schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -29,13 +32,17 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
 def file_arrivals(spark: SparkSession, landing: str, with_content: bool = False) -> DataFrame:
     """Files landing under ``landing`` (recursively) as a stream of
     ``(path, modification_time, length[, content])``; each new file is emitted once
     and the offset advances when a batch commits. ``path`` is relative to ``landing``.
     Without ``with_content`` the file bytes are never read."""
-    stream = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
-              .load(landing))
+    stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true").load(landing))
     marker = landing.rstrip("/").split("://")[-1].lstrip("/") + "/"
     rel = F.regexp_extract("path", "^.*?" + re.escape(marker) + "(.*)$", 1)
     cols = [rel.alias("path"), F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),

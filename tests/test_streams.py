@@ -77,3 +77,19 @@ def test_workbook_stream_once(spark, sf001, tmp_path):
     rows = wb.sheet_rows(cells)
     batch = wb.sheet_rows(wb.parse_workbooks(spark.read.parquet(f"{sf001}/landed_files.parquet").filter(wb.is_workbook())))
     assert normalise(rows.collect()) == normalise(batch.collect())
+
+
+def test_directory_arrivals_once(spark, tmp_path):
+    from ledgerkit.streaming.jobs import start_arrival_log
+    from ledgerkit.streaming.sources import file_arrivals
+
+    landing = tmp_path / "landing"
+    (landing / "2025" / "01").mkdir(parents=True)
+    (landing / "2025" / "01" / "a.xlsx").write_bytes(b"made-up bytes for the test")
+    (landing / "b.csv").write_text("x\n1\n")
+    sink, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+    start_arrival_log(file_arrivals(spark, str(landing)), sink, ck).awaitTermination()
+    (landing / "2025" / "01" / "c.xlsm").write_bytes(b"more made-up bytes")
+    start_arrival_log(file_arrivals(spark, str(landing)), sink, ck).awaitTermination()
+    got = sorted(r.relative_path for r in spark.read.parquet(sink).collect())
+    assert got == ["2025/01/a.xlsx", "2025/01/c.xlsm", "b.csv"]
