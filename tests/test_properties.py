@@ -51,3 +51,15 @@ def test_snapshot_equal_to_itself(spark, sf001):
     df = spark.read.parquet(f"{sf001}/object_inventory.parquet").select("obj_type", "obj_name", "ddl")
     j = keyed_outer(df.distinct(), df.distinct(), ["obj_type", "obj_name", "ddl"])
     assert j.filter(F.col("_l").isNull() | F.col("_r").isNull()).count() == 0
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["a", "b", "c"])), st.integers(0, 10**6)),
+                unique_by=lambda r: r[1], max_size=40))
+def test_with_ids_follows_the_order(spark, rows):
+    from ledgerkit.operators.keys import with_ids
+    df = spark.createDataFrame(rows, "g string, k long").repartition(5)
+    got = sorted((r.id, r.g, r.k) for r in with_ids(df, ["g", "k"], start=7).collect())
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert [(g, k) for _, g, k in got] == expected
+    assert [i for i, _, _ in got] == list(range(7, 7 + len(rows)))
