@@ -24,6 +24,7 @@ from ledgerkit.session import checkpoint_root
 # Most words whose counts are sent to every task; all others are joined.
 HEAD_WORDS = 200_000
 _MOST_WORDS = 500_000
+_LONGEST_ARC = 15
 _BASE = 0x9E3779B97F4A7C15
 _LETTER = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -120,9 +121,10 @@ def count_words(rows: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def piece_probabilities(words: DataFrame, vocabulary: bytes) -> dict[bytes, float]:
+def piece_probabilities(words: DataFrame, vocabulary: bytes, frequent: dict[bytes, int]) -> dict[bytes, float]:
     """Log-probability of each piece: how often the vocabulary's own cuts of all training words
-    use it, plus what its score in the vocabulary says, which orders pieces by frequency."""
+    use it, plus what its score in the vocabulary says, which orders pieces by frequency. The
+    ``frequent`` words are pieces too, by their counts, so longer words can start with them."""
     shared = words.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,6 +151,9 @@ def piece_probabilities(words: DataFrame, vocabulary: bytes) -> dict[bytes, floa
         if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             piece = piece_bytes(model.id_to_piece(i), model.is_byte(i))
             weights[piece] = weights.get(piece, 0.0) + counts.get(i, 0.0) + 1 / (2 - min(model.get_score(i), 0.0))
+    for word, n in frequent.items():
+        if n and len(word) <= _LONGEST_ARC:
+            weights[b" " + word] = weights.get(b" " + word, 0.0) + n
     total = sum(weights.values())
     return {piece: float(np.log(w / total)) for piece, w in weights.items()}
 
@@ -174,7 +179,6 @@ def score_texts(docs: DataFrame, train: Column, vocabulary: bytes, whole_words:
     ends = rows.where("train").count()
     total, distinct = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    lattice = Lattice(piece_probabilities(words, vocabulary))
 
     # Words by half octaves of their count; the head starts where it has few enough words.
     octave = F.floor(F.log2(F.col("count") + 1) * 2)
@@ -183,6 +187,7 @@ def score_texts(docs: DataFrame, train: Column, vocabulary: bytes, whole_words:
     kept = int(np.searchsorted(sizes, HEAD_WORDS, side="right"))
     lowest = by_octave[kept - 1][0] if kept else 1_000
     head = words.where(octave >= lowest).collect()  # at most HEAD_WORDS rows
+    lattice = Lattice(piece_probabilities(words, vocabulary, {bytes(r["word"]): r["count"] for r in head}))
 
     def word_scores(found: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.running import hashed_unit, running_totals
@@ -38,9 +38,20 @@ def assign_shards(docs: DataFrame, shards: int = 8, seed: int = 29) -> DataFrame
             .select("doc_id", "source", "size", "text_crc32", "shard", "slot"))
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str) -> None:
-    """Write one folder of Parquet files per shard under ``path``, rows in slot order."""
+def sharded_documents(docs: DataFrame, shards: int = 8, seed: int = 29) -> DataFrame:
+    """The documents with their columns, ``shard`` and ``slot`` (existing columns of these names
+    are replaced). Rows with equal ``doc_id`` are numbered, and each gets a slot."""
     columns = [c for c in docs.columns if c not in ("shard", "slot")]
-    placed = docs.select(*columns).join(assigned.select("doc_id", "shard", "slot"), "doc_id")
-    (placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), "text"))
+    slots = assign_shards(docs, shards, seed)
+    same = Window.partitionBy("_id").orderBy("shard", "slot")
+    slots = slots.select(F.col("doc_id").alias("_id"), "shard", "slot").withColumn("_at", F.row_number().over(same))
+    return (docs.select(*columns, copy.alias("_copy"))
+            .join(slots, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_copy") == F.col("_at")))
+            .select(*columns, "shard", "slot"))
+
+
+def write_shards(sharded: DataFrame, path: str) -> None:
+    """Write one folder of Parquet files per shard to ``path``, rows in the order of their slots."""
+    (sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
