@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.tokens import WordEncoder
+from ledgerkit.llm.tokens import WordEncoder, spaced_words
 
 BLOCK_IDS = 1_000_000
 # Lengths of the four codes that each control byte describes.
@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, model: str, path: str, end_id: int) -> No
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value, lambda ids: np.array(ids, dtype="<u4").tobytes())
+        encoder = WordEncoder.of_worker(shared, lambda ids: np.array(ids, dtype="<u4").tobytes())
         end = np.array([end_id], dtype="<u4").tobytes()
         part, block, held = TaskContext.get().partitionId(), 0, []
 
@@ -77,7 +77,7 @@ def write_token_files(docs: DataFrame, model: str, path: str, end_id: int) -> No
         size = 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = b"".join(encoder.encode((text or "").replace("\n", " ").split(" "))) + end
+                ids = b"".join(encoder.encode(spaced_words(text or ""))) + end
                 held.append((doc_id, ids))
                 size += len(ids) // 4
                 if size >= BLOCK_IDS:

@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MOST_WORDS = 500_000
+_MOST_WORDS = 1_000_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,9 +21,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes words with a tokenizer whose tokens never span white space, each distinct word
-    once. ``make`` turns a word's ids into what is kept and returned for it. Up to half a
-    million words are remembered; then the memory is emptied and fills again."""
+    """Encodes words with a lower-casing tokenizer whose tokens never span white space. ``make`` turns a word's
+    ids into what is kept and returned for it. The first million distinct words are remembered,
+    which covers the frequent ones; others are encoded again when they come back."""
 
     def __init__(self, model: str, make: Callable[[list[int]], object]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -32,17 +33,32 @@ class WordEncoder:
         self.make = make
         self.known: dict[str, object] = {}
 
+    @classmethod
+    def of_worker(cls, shared: Broadcast, make: Callable[[list[int]], object]) -> WordEncoder:
+        """The encoder of this Python worker: it stays with the broadcast model, so the next task
+        on the same worker finds the words of the last one."""
+        if not hasattr(shared, "encoder"):
+            shared.encoder = cls(shared.value, make)
+        return shared.encoder
+
     def encode(self, words: list[str]) -> list:
-        known = self.known
-        new = set(words).difference(known)
-        if new:
-            if len(known) + len(new) > _MOST_WORDS:
-                known.clear()
-                new = set(words)
-            order = list(new)
-            for word, encoded in zip(order, self.tokenizer.encode_batch_fast(order, add_special_tokens=False)):
-                known[word] = self.make(encoded.ids)
-        return list(map(known.__getitem__, words))
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = list({w for w, f in zip(words, found) if f is None})
+            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            made = {w: self.make(e.ids) for w, e in zip(new, encoded)}
+            if len(self.known) < _MOST_WORDS:
+                self.known.update(made)
+            found = [made[w] if f is None else f for w, f in zip(words, found)]
+        return found
+
+
+def spaced_words(text: str) -> list[str]:
+    """Cut a text at blanks and line feeds. Plain ASCII is lower-cased first, as the tokenizer does
+    itself, so that fewer distinct words are left (not where it may hold a special token)."""
+    if text.isascii() and "<|" not in text:
+        text = text.lower()
+    return text.replace("\n", " ").split(" ")
 
 
 class PrefixCounts:
@@ -54,9 +70,9 @@ class PrefixCounts:
     """
 
     def __init__(self, text: str, encoder: WordEncoder):
-        self.words = text.replace("\n", " ").split(" ")
+        self.words = spaced_words(text)
         self.encoder = encoder
-        self.totals = np.cumsum(encoder.encode(self.words), dtype=np.int64)
+        self.totals = np.cumsum(np.fromiter(encoder.encode(self.words), np.int64, len(self.words)))
         self.ends = np.cumsum(np.fromiter(map(len, self.words), np.int64, len(self.words)) + 1) - 1
 
     def count(self, chars: int) -> int:
@@ -75,7 +91,7 @@ class PrefixCounts:
 def count_tokens(docs: DataFrame, model: str, limit: int) -> DataFrame:
     """Exact token counts of whole texts, and where to cut those over ``limit`` tokens.
 
-    ``model`` is the text of a ``tokenizers`` file whose pre-tokenizer drops white space.
+    ``model`` is the text of a ``tokenizers`` file that lower-cases and drops white space.
     Returns ``doc_id, n_bytes`` (UTF-8), ``n_tokens, over_limit`` and ``fitting_chars``, the
     length of the longest prefix of whole words within the limit. Null texts count as empty;
     repeated rows stay apart and other columns are ignored.
@@ -83,7 +99,7 @@ def count_tokens(docs: DataFrame, model: str, limit: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value, len)
+        encoder = WordEncoder.of_worker(shared, len)
         for batch in batches:
             prefixes = (PrefixCounts(text, encoder) for text in batch["text"].to_pylist())
             found = [(int(p.totals[-1]), p.fitting(limit)) for p in prefixes]
