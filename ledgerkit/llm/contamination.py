@@ -27,16 +27,17 @@ def template_windows(rows: DataFrame, width: int) -> DataFrame:
     """One row per window of ``width`` template words (texts with fewer words are one window):
     ``id, at`` (its first word), ``window`` (hash of the template) and ``slots`` (its words
     where the text has slots, else null)."""
-    words = rows.select("id", slot_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    has_slot = F.exists("words", lambda w: w.startswith(_MARK))
-    template = F.when(has_slot, F.transform("words", lambda w: F.when(
+    words = (rows.select("id", slot_words(F.col("text")).alias("words"))
+             .withColumn("has_slot", F.exists("words", lambda w: w.startswith(_MARK))))
+    template = F.when(F.col("has_slot"), F.transform("words", lambda w: F.when(
         w.startswith(_MARK), F.substring(w, 1, 2)).otherwise(w))).otherwise(F.col("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
-    cut = words.withColumn("template", template).withColumn("has_slot", has_slot)
+    starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
+    cut = words.withColumn("template", template)
+    # Words are picked one by one: slice() would copy the whole text for each window.
     windows = F.transform(starts, lambda i: F.struct(
         i.alias("at"),
-        F.xxhash64(F.slice("template", i, width)).alias("window"),
-        F.when(F.col("has_slot"), F.slice("words", i, width)).alias("slots")))
+        F.xxhash64(*[F.get("template", i + k) for k in range(-1, width - 1)]).alias("window"),
+        F.when(F.col("has_slot"), F.array(*[F.get("words", i + k) for k in range(-1, width - 1)])).alias("slots")))
     return cut.select("id", F.explode(windows).alias("w")).select("id", "w.*")
 
 
