@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerkit.llm.tokens import WordEncoder, spaced_words
+from ledgerkit.llm.tokens import WordEncoder
 
 BLOCK_IDS = 1_000_000
 # Lengths of the four codes that each control byte describes.
@@ -25,17 +25,17 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 def encode_block(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The ``ranked`` ids, ``control`` bytes and ``data`` bytes of a block's ids."""
-    distinct, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), dtype="<u4")
+    counts = np.bincount(ids)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.empty(len(counts), dtype="<u4")
     rank[order] = np.arange(len(order))
-    values = rank[places]
+    values = rank[ids]
     extra = (values >= 1 << 8).astype(np.uint8) + (values >= 1 << 16) + (values >= 1 << 24)
     padded = np.zeros(-(-len(values) // 4) * 4, dtype=np.uint8)
     padded[:len(values)] = extra
     control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
     data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return distinct[order].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    return order.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def decode_block(ranked: bytes, control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -76,8 +76,9 @@ def write_token_files(docs: DataFrame, model: str, path: str, end_id: int) -> No
                             ("ranked", pa.binary()), ("control", pa.binary()), ("data", pa.binary())])
         size = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = b"".join(encoder.encode(spaced_words(text or ""))) + end
+            encoded = encoder.encode_texts([text or "" for text in batch["text"].to_pylist()])
+            for doc_id, (_, words) in zip(batch["doc_id"].to_pylist(), encoded):
+                ids = b"".join(words) + end
                 held.append((doc_id, ids))
                 size += len(ids) // 4
                 if size >= BLOCK_IDS:

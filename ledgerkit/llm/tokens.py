@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.llm.words import text_chunks
+
 _MOST_WORDS = 1_000_000
 
 
@@ -21,17 +24,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes words with a lower-casing tokenizer whose tokens never span white space. ``make`` turns a word's
-    ids into what is kept and returned for it. The first million distinct words are remembered,
-    which covers the frequent ones; others are encoded again when they come back."""
+    """Encodes words with a lower-casing tokenizer that splits at white space and between letters
+    and punctuation. ``make`` turns ids into what is kept and returned for a word; it must add up,
+    like a count or bytes. The first million distinct words are remembered, which covers the
+    frequent ones; others are encoded again when they come back."""
 
     def __init__(self, model: str, make: Callable[[list[int]], object]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(model)
+        # For words of lower-case Latin letters there is nothing to normalise or to split.
+        self.letters = Tokenizer.from_str(model)
+        self.letters.normalizer = normalizers.Sequence([])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.make = make
         self.known: dict[str, object] = {}
+        self.marks = {"": make([])} | {m: make(self.tokenizer.encode(m, add_special_tokens=False).ids) for m in ".,"}
 
     @classmethod
     def of_worker(cls, shared: Broadcast, make: Callable[[list[int]], object]) -> WordEncoder:
@@ -41,22 +51,52 @@ class WordEncoder:
             shared.encoder = cls(shared.value, make)
         return shared.encoder
 
+    def encode_texts(self, texts: list[str]) -> Iterator[tuple[list[str], list]]:
+        """The words of each text and what is kept for them, encoding a few megabytes at a time."""
+        for chunk in text_chunks(texts):
+            words = [spaced_words(text) for text in chunk]
+            found = iter(self.encode(list(chain.from_iterable(words))))
+            for own in words:
+                yield own, list(islice(found, len(own)))
+
     def encode(self, words: list[str]) -> list:
         found = list(map(self.known.get, words))
         if None in found:
-            new = list({w for w, f in zip(words, found) if f is None})
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            made = {w: self.make(e.ids) for w, e in zip(new, encoded)}
+            made = self._encode_new({w for w, f in zip(words, found) if f is None})
             if len(self.known) < _MOST_WORDS:
                 self.known.update(made)
             found = [made[w] if f is None else f for w, f in zip(words, found)]
         return found
 
+    def _encode_new(self, words: set[str]) -> dict[str, object]:
+        stems = {w: w[:-1] if w[-1:] in self.marks and w[:-1].isalpha() else w for w in words}
+        made = {}
+        plain, other = [], []
+        for stem in set(stems.values()):
+            if stem in self.known:
+                made[stem] = self.known[stem]
+            else:
+                (plain if stem.isalpha() and _is_latin(stem) and stem == stem.lower() else other).append(stem)
+        for tokenizer, some in ((self.letters, plain), (self.tokenizer, other)):
+            if some:
+                encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+                made |= {w: self.make(e.ids) for w, e in zip(some, encoded)}
+        return {w: made[s] if w == s else made[s] + self.marks[w[-1]] for w, s in stems.items()}
+
+
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
 
 def spaced_words(text: str) -> list[str]:
-    """Cut a text at blanks and line feeds. Plain ASCII is lower-cased first, as the tokenizer does
-    itself, so that fewer distinct words are left (not where it may hold a special token)."""
-    if text.isascii() and "<|" not in text:
+    """Cut a text at blanks and line feeds. Texts of Latin letters are lower-cased first, as the
+    tokenizer does itself, so that fewer distinct words are left (not where one may hold a
+    special token)."""
+    if "<|" not in text and _is_latin(text):
         text = text.lower()
     return text.replace("\n", " ").split(" ")
 
@@ -69,10 +109,9 @@ class PrefixCounts:
     that piece of a word; the text is never encoded again.
     """
 
-    def __init__(self, text: str, encoder: WordEncoder):
-        self.words = spaced_words(text)
-        self.encoder = encoder
-        self.totals = np.cumsum(np.fromiter(encoder.encode(self.words), np.int64, len(self.words)))
+    def __init__(self, words: list[str], counts: list[int], encoder: WordEncoder):
+        self.words, self.encoder = words, encoder
+        self.totals = np.cumsum(np.fromiter(counts, np.int64, len(counts)))
         self.ends = np.cumsum(np.fromiter(map(len, self.words), np.int64, len(self.words)) + 1) - 1
 
     def count(self, chars: int) -> int:
@@ -101,7 +140,7 @@ def count_tokens(docs: DataFrame, model: str, limit: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.of_worker(shared, len)
         for batch in batches:
-            prefixes = (PrefixCounts(text, encoder) for text in batch["text"].to_pylist())
+            prefixes = (PrefixCounts(*found, encoder) for found in encoder.encode_texts(batch["text"].to_pylist()))
             found = [(int(p.totals[-1]), p.fitting(limit)) for p in prefixes]
             yield pa.record_batch([batch["doc_id"], batch["n_bytes"], pa.array([f[0] for f in found], pa.int64()),
                                    pa.array([f[1] for f in found], pa.int64())],

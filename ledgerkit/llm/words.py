@@ -38,7 +38,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def text_chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def text_chunks(texts: list) -> Iterator[list]:
     """Cut a batch into runs of whole texts of about two megabytes, to bound memory."""
     start = size = 0
     for i, text in enumerate(texts):
