@@ -4,13 +4,17 @@ Two sets whose Jaccard similarity reaches the threshold differ in a limited numb
 at most H for sets of a given size. So the shingles are hashed into segments: with H + 1 of them,
 at least one segment must be equal in both sets. A segment may also be indexed with each of its
 shingles left out; it then stands for two differences, and fewer, larger segments are enough.
-Which mix of the two is cheapest depends on the size band and on how many sets lie in it. Sets
-that share an indexed segment are compared exactly.
+Which mix of the two is cheapest depends on the size band and on how many sets lie in it.
+
+Sets that share an indexed segment are candidates. A parity sketch of each set bounds the
+difference of two sets from below, which rules out those that share no more than a passage. What
+remains hangs together in small clusters, within which the sets themselves are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,9 @@ from ledgerkit.llm.words import mix, shingle_sets
 from ledgerkit.session import checkpoint_root
 
 _BLOCK = 1024
+_SKETCH_BITS = 1024
+# Longest run of sets with one index entry that is thinned out by sketches.
+_LONGEST_RUN = 4096
 
 
 def size_bands(largest: int) -> list[int]:
@@ -66,22 +73,41 @@ def signatures(shingles: np.ndarray, band: int, segments: int, deleted: int) ->
     return np.concatenate(entries)
 
 
-def group_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """The group of each set, joined by chains of pairs that reach the threshold.
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """For each of 1,024 hash values whether an odd number of shingles has it. Two sets differ in
+    at least as many shingles as their sketches do in bits."""
+    counts = np.bincount((shingles & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS)
+    return np.packbits(counts & 1).tobytes()
 
-    Sets are taken by size. A 256-bit parity sketch bounds the difference of a pair from below
-    and rules most pairs out; pairs already in one group are skipped; the rest are compared.
-    """
+
+def possible(sketches: np.ndarray, sizes: np.ndarray, i: int, low: int, percent: int) -> np.ndarray:
+    """Whether the sets from ``low`` up to ``i`` can reach the threshold with set ``i``."""
+    apart = np.bitwise_count(sketches[low:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+    apart = np.maximum(apart, np.abs(sizes[low:i] - sizes[i]))
+    return apart * (100 + percent) <= (100 - percent) * (sizes[low:i] + sizes[i])
+
+
+def group_possible(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """The group of each set, joined by chains of pairs that can reach the threshold."""
+    group = np.arange(len(sizes))
+    for i in range(1, len(sizes)):
+        joined = np.unique(group[:i][possible(sketches, sizes, i, 0, percent)])
+        if len(joined):
+            group[np.isin(group, joined)] = joined[0]
+            group[i] = joined[0]
+    return group
+
+
+def group_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """The group of each set, joined by chains of pairs that reach the threshold. Sets are taken by
+    size; pairs that can't reach it or are already in one group are skipped."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
-    sketch = np.array([np.packbits(np.bincount((sets[i] & np.uint64(255)).astype(np.int64), minlength=256) & 1)
-                       for i in order], dtype=np.uint8).view(np.uint64)
+    sketches = np.frombuffer(b"".join(parity_sketch(sets[i]) for i in order), np.uint64).reshape(len(order), -1)
     group = np.arange(len(order))
     for i in range(1, len(order)):
         low = int(np.searchsorted(sizes[:i], -(-int(sizes[i]) * percent // 100)))
-        apart = np.bitwise_count(sketch[low:i] ^ sketch[i]).sum(axis=1, dtype=np.int64)
-        near = apart * (100 + percent) <= (100 - percent) * (sizes[low:i] + sizes[i])
-        for j in low + np.flatnonzero(near & (group[low:i] != group[i])):
+        for j in low + np.flatnonzero(possible(sketches, sizes, i, low, percent) & (group[low:i] != group[i])):
             if group[j] != group[i]:
                 a, b = sets[order[i]], sets[order[j]]
                 places = np.minimum(np.searchsorted(b, a), len(b) - 1)
@@ -113,13 +139,15 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(s), _set_key(s) if len(s) else None) for s in shingle_sets(batch["text"].to_pylist(), width)]
-            yield pa.record_batch([batch["doc_id"], pa.array([f[0] for f in found], pa.int64()),
-                                   pa.array([f[1] for f in found], pa.int64())], names=["doc_id", "n_shingles", "key"])
+            found = [(len(s), _set_key(s) if len(s) else None, parity_sketch(s))
+                     for s in shingle_sets(batch["text"].to_pylist(), width)]
+            yield pa.record_batch([batch["doc_id"], *[pa.array([f[i] for f in found], t) for i, t in enumerate(
+                (pa.int64(), pa.int64(), pa.binary()))]], names=["doc_id", "n_shingles", "key", "sketch"])
 
-    sets = texts.mapInArrow(measure, "doc_id long, n_shingles long, key long").checkpoint()
+    sets = texts.mapInArrow(measure, "doc_id long, n_shingles long, key long, sketch binary").checkpoint()
     firsts = (sets.where("doc_id is not null and key is not null").groupBy("key")
-              .agg(F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n")))
+              .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"),
+                   F.first("sketch").alias("sketch")))
     bounds = size_bands(sets.agg(F.max("n_shingles")).first()[0] or 0)
     # One row per band: the bands grow with the logarithm of the largest set.
     band = F.expr(f"size(filter(array({','.join(map(str, bounds))}), b -> b <= n)) - 1")
@@ -146,23 +174,57 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
                 yield pa.record_batch([pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(keys))],
                                       names=["entry", "key"])
 
-    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry = first = None
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of rows sorted by entry, those whose entry occurs more than once."""
+        last, alone = None, False
         for batch in batches:
-            entries, keys = batch["entry"].to_numpy(), batch["key"].to_numpy()
-            if not len(entries):
+            rows = np.column_stack([batch["entry"].to_numpy(), batch["key"].to_numpy()])
+            if not len(rows):
+                continue
+            same = np.append(last is not None and rows[0, 0] == last[0, 0], rows[1:, 0] == rows[:-1, 0])
+            out = rows[same | np.append(same[1:], False)]
+            if same[0] and alone:
+                out = np.concatenate([last, out])
+            last, alone = rows[-1:], not same[-1]
+            yield pa.record_batch([pa.array(out[:, 0]), pa.array(out[:, 1])], names=["entry", "key"])
+
+    def link_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Link the sets of each run of rows with one entry that can reach the threshold. A run too
+        long to hold is linked as a whole; the sets are compared later in any case."""
+
+        def links(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, whole: bool) -> np.ndarray:
+            heads = keys[0] if whole else keys[group_possible(sketches, sizes, percent)]
+            return np.column_stack([keys, np.broadcast_to(heads, keys.shape)])[keys != heads]
+
+        held, whole = None, False
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                rows = [batch["entry"].to_numpy(), batch["key"].to_numpy(), batch["n"].to_numpy(),
+                        np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(batch.num_rows, -1)]
+                held = rows if held is None else [np.concatenate(pair) for pair in zip(held, rows)]
+            if held is None or not len(held[0]):
                 continue
-            new = np.diff(entries, prepend=entries[0]) != 0
-            new[0] = entry is None or entries[0] != entry
-            starts = np.flatnonzero(new)
-            heads = np.concatenate([[0 if first is None else first], keys[starts]])[np.cumsum(new)]
-            entry, first = entries[-1], heads[-1]
-            links = np.unique(np.column_stack([keys, heads])[keys != heads], axis=0)
-            yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+            starts = np.flatnonzero(np.append(True, held[0][1:] != held[0][:-1]))
+            ends = np.append(starts[1:], len(held[0]))
+            found = []
+            for start, end in zip(starts[:-1] if batch is not None else starts, ends):
+                found.append(links(*[column[start:end] for column in held[1:]], whole))
+                whole = False
+            held = [column[starts[-1]:] for column in held]
+            if batch is not None and len(held[0]) > _LONGEST_RUN:
+                whole = True
+                found.append(links(*held[1:], whole))
+                held = [column[:1] for column in held]
+            if found:
+                pairs = np.unique(np.concatenate(found), axis=0)
+                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
     entries = texts.where("doc_id is not null").mapInArrow(index, "entry long, key long")
-    shared = entries.repartition("entry").sortWithinPartitions("entry", "key").mapInArrow(pair_up, "a long, b long")
-    clusters = connected_components(shared)
+    shared = (entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(repeated, "entry long, key long")
+              .join(firsts.select(F.col("key").alias("_key"), "n", "sketch"), F.col("key") == F.col("_key"))
+              .select("entry", "key", "n", "sketch"))
+    near = shared.repartition("entry").sortWithinPartitions("entry").mapInArrow(link_possible, "a long, b long")
+    clusters = connected_components(near)
 
     # Each cluster holds every link of its sets. Large ones are cut into blocks, compared two by two.
     sizes = clusters.groupBy(F.col("component").alias("_cluster")).agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
