@@ -26,7 +26,7 @@ from ledgerkit.llm.words import mix, shingle_sets
 from ledgerkit.session import checkpoint_root
 
 _BLOCK = 1024
-_SKETCH_BITS = 1024
+_MOST_RUNS = 1_000_000
 # Longest run of sets with one index entry that is thinned out by sketches.
 _LONGEST_RUN = 4096
 
@@ -74,24 +74,37 @@ def signatures(shingles: np.ndarray, band: int, segments: int, deleted: int) ->
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """For each of 1,024 hash values whether an odd number of shingles has it. Two sets differ in
-    at least as many shingles as their sketches do in bits."""
-    counts = np.bincount((shingles & np.uint64(_SKETCH_BITS - 1)).astype(np.int64), minlength=_SKETCH_BITS)
+    """For each of some hash values, at least twice as many as shingles, whether an odd number of
+    shingles has it. Two sets differ in at least as many shingles as their sketches do in bits."""
+    bits = max(256, 1 << int(2 * len(shingles)).bit_length())
+    counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
 
-def possible(sketches: np.ndarray, sizes: np.ndarray, i: int, low: int, percent: int) -> np.ndarray:
-    """Whether the sets from ``low`` up to ``i`` can reach the threshold with set ``i``."""
-    apart = np.bitwise_count(sketches[low:i] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-    apart = np.maximum(apart, np.abs(sizes[low:i] - sizes[i]))
-    return apart * (100 + percent) <= (100 - percent) * (sizes[low:i] + sizes[i])
+def fold_sketches(sketches: list[bytes]) -> np.ndarray:
+    """Sketches as rows of the length of the shortest: halves of longer ones are added up."""
+    width = min(map(len, sketches)) // 8
+    rows = []
+    for sketch in sketches:
+        row = np.frombuffer(sketch, np.uint64)
+        while len(row) > width:
+            row = row[:len(row) // 2] ^ row[len(row) // 2:]
+        rows.append(row)
+    return np.array(rows)
 
 
-def group_possible(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+def possible(sketches: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each set but the last can reach the threshold with the last one."""
+    apart = np.bitwise_count(sketches[:-1] ^ sketches[-1]).sum(axis=1, dtype=np.int64)
+    apart = np.maximum(apart, np.abs(sizes[:-1] - sizes[-1]))
+    return apart * (100 + percent) <= (100 - percent) * (sizes[:-1] + sizes[-1])
+
+
+def group_possible(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
     """The group of each set, joined by chains of pairs that can reach the threshold."""
-    group = np.arange(len(sizes))
+    group, rows = np.arange(len(sizes)), fold_sketches(sketches)
     for i in range(1, len(sizes)):
-        joined = np.unique(group[:i][possible(sketches, sizes, i, 0, percent)])
+        joined = np.unique(group[:i][possible(rows[:i + 1], sizes[:i + 1], percent)])
         if len(joined):
             group[np.isin(group, joined)] = joined[0]
             group[i] = joined[0]
@@ -103,11 +116,15 @@ def group_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     size; pairs that can't reach it or are already in one group are skipped."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
-    sketches = np.frombuffer(b"".join(parity_sketch(sets[i]) for i in order), np.uint64).reshape(len(order), -1)
+    sketches = [parity_sketch(sets[i]) for i in order]
     group = np.arange(len(order))
+    start, rows = 0, None
     for i in range(1, len(order)):
         low = int(np.searchsorted(sizes[:i], -(-int(sizes[i]) * percent // 100)))
-        for j in low + np.flatnonzero(possible(sketches, sizes, i, low, percent) & (group[low:i] != group[i])):
+        if rows is None or len(sketches[low]) != len(sketches[start]):
+            start, rows = low, fold_sketches(sketches[low:])
+        near = possible(rows[low - start:i - start + 1], sizes[low:i + 1], percent)
+        for j in low + np.flatnonzero(near & (group[low:i] != group[i])):
             if group[j] != group[i]:
                 a, b = sets[order[i]], sets[order[j]]
                 places = np.minimum(np.searchsorted(b, a), len(b) - 1)
@@ -192,15 +209,17 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
         """Link the sets of each run of rows with one entry that can reach the threshold. A run too
         long to hold is linked as a whole; the sets are compared later in any case."""
 
+        seen: set[bytes] = set()
+
         def links(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, whole: bool) -> np.ndarray:
-            heads = keys[0] if whole else keys[group_possible(sketches, sizes, percent)]
+            heads = keys[0] if whole else keys[group_possible(list(sketches), sizes, percent)]
             return np.column_stack([keys, np.broadcast_to(heads, keys.shape)])[keys != heads]
 
         held, whole = None, False
         for batch in chain(batches, [None]):
             if batch is not None:
                 rows = [batch["entry"].to_numpy(), batch["key"].to_numpy(), batch["n"].to_numpy(),
-                        np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(batch.num_rows, -1)]
+                        np.array(batch["sketch"].to_pylist(), dtype=object)]
                 held = rows if held is None else [np.concatenate(pair) for pair in zip(held, rows)]
             if held is None or not len(held[0]):
                 continue
@@ -208,8 +227,13 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
             ends = np.append(starts[1:], len(held[0]))
             found = []
             for start, end in zip(starts[:-1] if batch is not None else starts, ends):
-                found.append(links(*[column[start:end] for column in held[1:]], whole))
+                members = held[1][start:end].tobytes()
+                if whole or members not in seen:  # similar sets share many entries
+                    seen.add(members)
+                    found.append(links(*[column[start:end] for column in held[1:]], whole))
                 whole = False
+            if len(seen) > _MOST_RUNS:
+                seen.clear()
             held = [column[starts[-1]:] for column in held]
             if batch is not None and len(held[0]) > _LONGEST_RUN:
                 whole = True
@@ -223,7 +247,7 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     shared = (entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(repeated, "entry long, key long")
               .join(firsts.select(F.col("key").alias("_key"), "n", "sketch"), F.col("key") == F.col("_key"))
               .select("entry", "key", "n", "sketch"))
-    near = shared.repartition("entry").sortWithinPartitions("entry").mapInArrow(link_possible, "a long, b long")
+    near = shared.repartition("entry").sortWithinPartitions("entry", "key").mapInArrow(link_possible, "a long, b long")
     clusters = connected_components(near)
 
     # Each cluster holds every link of its sets. Large ones are cut into blocks, compared two by two.
