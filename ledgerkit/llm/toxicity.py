@@ -9,6 +9,7 @@ for each subsequence, and whole texts are scored in a few numpy passes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -159,11 +160,14 @@ def fit_model(texts: list[str], labels: list[int], landmarks: int = 200, rounds:
         counts.append((total + 0.5) / (len(groups) + 1))
     weights = np.maximum(np.log(counts[0] / counts[1]), -3.0)
     rng = np.random.default_rng(7)
-    background = [clean[i] for i in rng.permutation(len(clean))[:40_000]]
+    background = [clean[i] for i in rng.permutation(len(clean))[:15_000]]
     flat = [w for ws in toxic for w in ws]
     bounds = np.cumsum([0] + [len(ws) for ws in toxic])
+    repeats = Counter(flat)
     for step in range(rounds):
         scores = text_scores(flat, weights)
+        if step == 0:  # words that several toxic texts share are the surest start
+            scores = np.maximum(scores, 0) / max(scores.max(), 1e-9) + np.array([float(repeats[w] - 1) for w in flat])
         chosen = []
         for lo, hi in zip(bounds[:-1], bounds[1:]):
             best = scores[lo:hi].max()
