@@ -114,8 +114,8 @@ def _kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     place = np.full(_FEATURES, len(distinct))
     place[distinct] = np.arange(len(distinct))
     out = np.zeros((len(words), len(landmarks)))
-    for lo in range(0, len(words), 5000):
-        word, which, weight = _word_features(words[lo:lo + 5000])
+    for lo in range(0, len(words), 500):
+        word, which, weight = _word_features(words[lo:lo + 500])
         known = place[which] < len(distinct)
         word, which, weight = word[known], which[known], weight[known]
         order = np.argsort(word, kind="stable")
