@@ -21,7 +21,7 @@ def parse_period(label, layout: str = "year_first") -> Column:
     """
     c = _col(label)
     if layout == "period_first":
-        ok = c.rlike(r"^[0-9]{3}[0-9]{4}$")
+        ok = c.rlike(r"^[0-9]{3}[0-9]{4}\z")
         month = F.substring(c, 1, 3).try_cast("int")
         valid = ok & month.between(1, 12)
         return F.struct(
@@ -31,7 +31,7 @@ def parse_period(label, layout: str = "year_first") -> Column:
         )
     year = F.regexp_extract(c, r"^([0-9]{4})\.", 1)
     suffix = F.regexp_extract(c, r"^[0-9]{4}\.(.*)$", 1)
-    full = c.rlike(r"^[0-9]{4}\.(TOTAL|Q[1-4]|0[1-9]|1[0-2])$")
+    full = c.rlike(r"^[0-9]{4}\.(TOTAL|Q[1-4]|0[1-9]|1[0-2])\z")
     type_period = (F.when(~full | c.isNull(), F.lit(None).cast("string"))
                    .when(suffix == "TOTAL", "FY")
                    .when(suffix.startswith("Q"), "ITQ")
@@ -60,9 +60,9 @@ def parse_scenario(label) -> Column:
     else gives NULLs.
     """
     c = _col(label)
-    is_act = c.rlike(r"^Actual[0-9]{4}$")
-    is_tgt = c.rlike(r"^A[0-9]{4}$")
-    is_fc = c.rlike(r"^FC[0-9]{4}(001|004|007|010)$")
+    is_act = c.rlike(r"^Actual[0-9]{4}\z")
+    is_tgt = c.rlike(r"^A[0-9]{4}\z")
+    is_fc = c.rlike(r"^FC[0-9]{4}(001|004|007|010)\z")
     scenario = (F.when(is_act, "ACT").when(is_tgt, "TGT").when(is_fc, "FC"))
     year = (F.when(is_act, F.substring(c, 7, 4)).when(is_tgt, F.substring(c, 2, 4))
             .when(is_fc, F.substring(c, 3, 4))).try_cast("int")

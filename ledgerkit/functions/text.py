@@ -69,7 +69,7 @@ def like_to_regex(pattern: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    out.append("$")
+    out.append(r"(?![\s\S])")  # the very end, also where the text ends with a line feed
     return "".join(out)
 
 
@@ -84,7 +84,7 @@ def like_any(col, patterns: Sequence[str]) -> Column:
 
 def full_match(col, pattern: str) -> Column:
     """``RLIKE`` against the whole string (Spark's ``rlike`` matches a substring)."""
-    return _col(col).rlike(f"^(?:{pattern})$")
+    return _col(col).rlike(rf"^(?:{pattern})\z")
 
 
 def recode(col, mapping: Mapping | None = None, rules: Sequence[tuple[Column, object]] = (),

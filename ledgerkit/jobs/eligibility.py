@@ -68,7 +68,7 @@ def snapshot_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """A backup copy ``BKP_eligibility_grid`` of the grid, written before any change and
     returned as read back."""
     grid = read_table(spark, base_dir, "eligibility_grid")
-    return snapshot(grid, work_path(spark, "snapshots") + "/BKP_eligibility_grid")
+    return snapshot(grid, work_path(spark, "snapshots", "BKP_eligibility_grid", unique=False))
 
 
 _GRID_COLS = ("process_id, employee_code, scope_id, status, hidden_flag, hidden_flag_frozen, company_code, "

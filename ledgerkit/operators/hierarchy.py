@@ -1,8 +1,7 @@
 """Parent-child hierarchies: descendants of seeds, transitive closure, root paths.
 
 Expansion is level by level: each step is one join of the current frontier with the
-edge list, and stops when the frontier is empty or ``max_depth`` is reached (a guard
-against cycles). The edge list is broadcast only after a size check; deeper trees cut
+edge list, until the frontier is empty. A cycle, where it never is, raises an error. The edge list is broadcast only after a size check; deeper trees cut
 the growing lineage by checkpointing the frontier to the shared checkpoint folder.
 """
 
@@ -15,6 +14,7 @@ from ledgerkit.operators.joins import checked_broadcast
 from ledgerkit.session import checkpoint_root
 
 CHECKPOINT_EVERY = 8
+COUNT_EDGES_AT = 16
 
 
 def edges_of(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -34,18 +34,24 @@ def _cut(df: DataFrame, level: int) -> DataFrame:
     return df.persist()
 
 
-def _expand(start: DataFrame, step, max_depth: int) -> DataFrame:
-    result = start
-    frontier = start
-    for level in range(1, max_depth + 1):
+def _expand(start: DataFrame, step, edges: DataFrame) -> DataFrame:
+    """Apply ``step`` level by level. No path without a cycle is longer than the edge list, which is
+    counted once a path has become unusually long."""
+    result = frontier = start
+    level, longest = 0, None
+    while True:
+        level += 1
         frontier = _cut(step(frontier), level)
         if frontier.isEmpty():
-            break
+            return result
+        if level >= COUNT_EDGES_AT:
+            longest = edges.count() if longest is None else longest
+            if level > longest:
+                raise ValueError(f"the hierarchy has a cycle: a path of {level} edges among {longest}")
         result = result.unionByName(frontier)
-    return result
 
 
-def descendants(edges: DataFrame, seeds: DataFrame, max_depth: int = 100) -> DataFrame:
+def descendants(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Seeds ``(seed, node)`` at depth 0 and every node reachable by following children,
     one row per seed and path, with ``depth`` the number of edges from the seed."""
     e = checked_broadcast(edges)
@@ -54,10 +60,10 @@ def descendants(edges: DataFrame, seeds: DataFrame, max_depth: int = 100) -> Dat
     def step(f):
         return (f.join(e, f["node"] == e["parent"])
                 .select("seed", F.col("child").alias("node"), (F.col("depth") + 1).alias("depth")))
-    return _expand(start, step, max_depth)
+    return _expand(start, step, edges)
 
 
-def closure(nodes: DataFrame, edges: DataFrame, id_col: str, max_depth: int = 100) -> DataFrame:
+def closure(nodes: DataFrame, edges: DataFrame, id_col: str) -> DataFrame:
     """All ``(ancestor, descendant, depth)`` pairs, each node its own ancestor at 0."""
     e = checked_broadcast(edges)
     start = nodes.select(F.col(id_col).alias("ancestor"), F.col(id_col).alias("descendant"),
@@ -67,11 +73,11 @@ def closure(nodes: DataFrame, edges: DataFrame, id_col: str, max_depth: int = 10
         return (f.join(e, f["ancestor"] == e["child"])
                 .select(F.col("parent").alias("ancestor"), "descendant",
                         (F.col("depth") + 1).alias("depth")))
-    return _expand(start, step, max_depth)
+    return _expand(start, step, edges)
 
 
 def root_paths(nodes: DataFrame, edges: DataFrame, id_col: str, label_col: str,
-               sep: str = "/", max_depth: int = 100) -> DataFrame:
+               sep: str = "/") -> DataFrame:
     """Per node reachable from a root: ``depth`` below its root and the ``path`` of labels
     from the root down. A root is a node with no edge to a parent."""
     labelled = nodes.select(F.col(id_col).alias("node"), F.col(label_col).alias("label"))
@@ -84,4 +90,4 @@ def root_paths(nodes: DataFrame, edges: DataFrame, id_col: str, label_col: str,
         return (f.join(kids, f["node"] == kids["parent"])
                 .select(F.col("child").alias("node"), (F.col("depth") + 1).alias("depth"),
                         F.concat(F.col("path"), F.lit(sep), F.col("label")).alias("path")))
-    return _expand(start, step, max_depth)
+    return _expand(start, step, edges)

@@ -38,6 +38,6 @@ def run_chain(spark: SparkSession, steps: Sequence[Step], run_root: str) -> Data
                 result.write.mode("errorifexists").parquet(path)
                 rows = spark.read.parquet(path).count()
         except Exception as exc:
-            status, detail, stopped = "FAILED", f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}", True
+            status, detail, stopped = "FAILED", f"{type(exc).__name__}: {exc}", True
         log.append((i, name, status, rows, start, dt.datetime.now(), path, detail))
     return spark.createDataFrame(log, LOG_SCHEMA)

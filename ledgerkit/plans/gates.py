@@ -10,15 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _bucket(ts: Column) -> Column:
-    """The first month start at or after ``ts``: the earliest check time that sees it."""
-    start = F.date_trunc("month", ts)
-    return F.when(ts == start, start).otherwise(F.add_months(start, 1).cast("timestamp_ntz"))
+def _bucket(ts: Column, times: Sequence[dt.datetime]) -> Column:
+    """The earliest of the check ``times`` that sees ``ts``; null after the last one."""
+    checks = F.array(*[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in times])
+    return F.array_min(F.filter(checks, lambda t: t >= ts))
 
 
 def latest_as_of(rows: DataFrame, part: Sequence[str], time_col: str, tie: str, payload: Sequence[str],
-                 spine: DataFrame) -> DataFrame:
-    """As-of lookup at month-start check times: per row of ``spine`` (``part`` columns
+                 spine: DataFrame, times: Sequence[dt.datetime]) -> DataFrame:
+    """As-of lookup at check ``times``: per row of ``spine`` (``part`` columns
     and ``check_time``),
     the payload of the row with the greatest ``(time_col, tie)`` not after it.
 
@@ -27,7 +27,7 @@ def latest_as_of(rows: DataFrame, part: Sequence[str], time_col: str, tie: str,
     carries the latest row forward. No row is compared with every check time."""
     key = F.struct(F.col(time_col).alias("t"), F.col(tie).alias("k"), *[F.col(p) for p in payload])
     per_bucket = (rows.filter(F.col(time_col).isNotNull())
-                  .groupBy(*part, _bucket(F.col(time_col).cast("timestamp_ntz")).alias("_b"))
+                  .groupBy(*part, _bucket(F.col(time_col).cast("timestamp_ntz"), times).alias("_b"))
                   .agg(F.max(key).alias("_m")))
     probes = spine.select(*part, F.col("check_time").alias("_b"), F.lit(None).cast(per_bucket.schema["_m"].dataType).alias("_m"),
                         F.lit(True).alias("_probe"))
@@ -46,12 +46,12 @@ def gate_decisions(runs: DataFrame, gates: Mapping[str, tuple[str, str]], flags:
     rows mean false."""
     spark = runs.sparkSession
     tdf = spark.createDataFrame([(t,) for t in times], "check_time timestamp_ntz")
-    finished = latest_as_of(runs, [], "ended_at", "run_id", ["process_name"], tdf)
+    finished = latest_as_of(runs, [], "ended_at", "run_id", ["process_name"], tdf, times)
     cats = sorted({c for _, c in gates.values()})
     cat_times = spark.createDataFrame([(c, t) for c in cats for t in times],
                                       "category string, check_time timestamp_ntz")
     logs = latest_as_of(runs.filter(F.col("category").isin(cats)), ["category"], "started_at", "run_id",
-                        ["log_text"], cat_times)
+                        ["log_text"], cat_times, times)
     spec = spark.createDataFrame(
         [(g, up, cat, int(flags.get(up, 1)), t) for g, (up, cat) in gates.items() for t in times],
         "gate string, upstream string, category string, enabled int, check_time timestamp_ntz")

@@ -4,6 +4,7 @@ loads, and traffic-light scoring over the long KPI fact and the wide extract."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -191,12 +192,16 @@ def run_traffic_lights(kpi: DataFrame, polarity: DataFrame, comparisons: Mapping
 
 def run_growth_load(wide: DataFrame, year: int, versions: Mapping[str, str], deck_path: str,
                     log_path: str) -> DataFrame:
-    """Replace the deck's growth rows of ``year`` and log row count and duration."""
+    """Replace the deck's growth rows of every year in the load, the latest first, and log row
+    count and duration of each. ``year`` is replaced even when the load has no rows of it."""
     from ledgerkit.plans.runlog import append_log, logged_write
 
     rows = growth_rows(wide, year, versions)
-    log = logged_write(wide.sparkSession, "growth_load", "replace_year",
-                       lambda: publish_growth_rows(rows, deck_path, year))
+    loaded = {r["years"] for r in rows.select("years").distinct().collect()} | {year}
+    logs = [logged_write(wide.sparkSession, "growth_load", "replace_year",
+                         lambda y=y: publish_growth_rows(rows, deck_path, y))
+            for y in sorted(loaded - {None}, reverse=True)]
+    log = reduce(DataFrame.union, logs)
     append_log(log, log_path)
     return log
 

@@ -127,7 +127,12 @@ def swap_in(df: DataFrame, path: str) -> str:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
     fs = target.getFileSystem(conf)
-    if fs.exists(target):
-        fs.rename(target, jvm.org.apache.hadoop.fs.Path(backup))
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target)
+    kept = jvm.org.apache.hadoop.fs.Path(backup)
+    replaces = fs.exists(target)
+    if replaces and not fs.rename(target, kept):
+        raise OSError(f"could not move {path} to {backup}")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        if replaces:
+            fs.rename(kept, target)
+        raise OSError(f"could not move {staging} to {path}; the table is as it was")
     return backup

@@ -125,6 +125,6 @@ def read_sheet_table(spark, root: str, table_name: str) -> DataFrame:
     list is read from the sheet's own rows, so the pivot never scans other sheets."""
     long = spark.read.parquet(root).filter(F.col("table_name") == table_name)
     headers = [r.column_name for r in long.select("column_name").distinct().orderBy("column_name").collect()]
-    wide = long.groupBy("file_stem", "row_no").agg(*[
+    wide = long.groupBy("path", "modification_time", "file_stem", "row_no").agg(*[
         F.max(F.when(F.col("column_name") == h, F.col("cell"))).alias(h) for h in headers])
     return wide.select(*headers, F.col("row_no").alias("ID_COL"), F.col("file_stem").alias("FILENAME"))

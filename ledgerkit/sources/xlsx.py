@@ -30,8 +30,8 @@ def _column_index(ref: str) -> int | None:
 
 
 def _text(node) -> str:
-    """Concatenated ``<t>`` text of a string item (plain or rich-text runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """Text of a string item: its own or that of its runs, without phonetic hints."""
+    return "".join(t.text or "" for part in (node, *node.findall(f"{_MAIN}r")) for t in part.findall(f"{_MAIN}t"))
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:

@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+EPOCH = "_batch_id"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -35,9 +37,14 @@ def commit_version(df: DataFrame, root: str, epoch: int) -> str | None:
     path = f"{root.rstrip('/')}/v{epoch:020d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     jvm, p, fs = _fs(spark, _marker(root, epoch))
-    out = fs.create(p, False)
+    # The marker appears with its content or not at all: it is filled elsewhere, then renamed.
+    pending = jvm.org.apache.hadoop.fs.Path(f"{path}.commit")
+    out = fs.create(pending, False)
     out.write(bytearray(path.encode()))
     out.close()
+    fs.mkdirs(p.getParent())
+    if not fs.rename(pending, p) and not fs.exists(p):
+        raise OSError(f"could not commit batch {epoch} to {root}")
     return path
 
 
@@ -67,7 +74,9 @@ def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
 def commit_increment(df: DataFrame, root: str, epoch: int) -> str | None:
     """Append ``df`` as the increment of batch ``epoch`` (skipped when that batch is
     already committed). Readers see only committed increments."""
-    return commit_version(df, root, epoch)
+    from pyspark.sql import functions as F
+
+    return commit_version(df.withColumn(EPOCH, F.lit(epoch).cast("long")), root, epoch)
 
 
 def committed_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
@@ -85,15 +94,12 @@ def committed_paths(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 
 
 def read_increments(spark: SparkSession, root: str, schema, epoch_col: str = "_epoch") -> DataFrame:
-    """All committed increments as one DataFrame, with the batch id in ``epoch_col``."""
+    """All committed increments in one scan, with the batch id in ``epoch_col``."""
     from pyspark.sql import functions as F
+    from pyspark.sql.types import LongType, StructField, StructType
 
     parts = committed_paths(spark, root)
     if not parts:
         return spark.createDataFrame([], schema).withColumn(epoch_col, F.lit(0).cast("long"))
-    frames = [spark.read.schema(schema).parquet(path).withColumn(epoch_col, F.lit(epoch).cast("long"))
-              for epoch, path in parts]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    stored = StructType([*schema.fields, StructField(EPOCH, LongType())])
+    return spark.read.schema(stored).parquet(*[path for _, path in parts]).withColumnRenamed(EPOCH, epoch_col)
