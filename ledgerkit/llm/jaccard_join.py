@@ -27,6 +27,8 @@ from ledgerkit.session import checkpoint_root
 
 _BLOCK = 1024
 _MOST_RUNS = 1_000_000
+# Cost of comparing two sketches, where sorting an index row costs 1.
+_PAIR_COST = 0.02
 # Longest run of sets with one index entry that is thinned out by sketches.
 _LONGEST_RUN = 4096
 
@@ -53,8 +55,9 @@ def allocate(low: int, high: int, sets: int, percent: int) -> tuple[int, int]:
         nearly = blank * (1 + low / max(segments - 1, 1)) if segments > 1 else 0.0
         rows = segments + deleted * low / segments
         pairs = sets / 2 * ((segments - deleted) * blank ** 2 + deleted * nearly ** 2)
-        if best is None or rows + pairs < best[0]:
-            best = rows + pairs, segments, deleted
+        cost = rows + pairs * (_PAIR_COST if sets * blank <= _LONGEST_RUN else 1.0)
+        if best is None or cost < best[0]:
+            best = cost, segments, deleted
     return best[1], best[2]
 
 
