@@ -77,9 +77,9 @@ def signatures(shingles: np.ndarray, band: int, segments: int, deleted: int) ->
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """For each of some hash values, at least twice as many as shingles, whether an odd number of
+    """For each of some hash values, more than there are shingles, whether an odd number of
     shingles has it. Two sets differ in at least as many shingles as their sketches do in bits."""
-    bits = max(256, 1 << int(2 * len(shingles)).bit_length())
+    bits = max(256, 1 << len(shingles).bit_length())
     counts = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).tobytes()
 
