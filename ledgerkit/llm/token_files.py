@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, model: str, path: str, end_id: int) -> No
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder.of_worker(shared, lambda ids: np.array(ids, dtype="<u4").tobytes())
+        encoder = WordEncoder.of_worker(shared, np.ndarray.tobytes)
         end = np.array([end_id], dtype="<u4").tobytes()
         part, block, held = TaskContext.get().partitionId(), 0, []
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.words import text_chunks
 
 _MOST_WORDS = 1_000_000
+# Words that are encoded as one text.
+_RUN_WORDS = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -25,11 +28,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 class WordEncoder:
     """Encodes words with a lower-casing tokenizer that splits at white space and between letters
-    and punctuation. ``make`` turns ids into what is kept and returned for a word; it must add up,
-    like a count or bytes. The first million distinct words are remembered, which covers the
-    frequent ones; others are encoded again when they come back."""
+    and punctuation, and whose pieces show where a word ends. ``make`` turns an array of ids into
+    what is kept and returned for a word; it must add up, like a count or bytes. The first million
+    distinct words are remembered, which covers the frequent ones; others are encoded again when
+    they come back."""
 
-    def __init__(self, model: str, make: Callable[[list[int]], object]):
+    def __init__(self, model: str, make: Callable[[np.ndarray], object]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -39,9 +43,11 @@ class WordEncoder:
         self.letters.normalizer = normalizers.Sequence([])
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        pieces = self.letters.get_vocab()
+        self.last = np.zeros(max(pieces.values()) + 1, dtype=bool)
+        self.last[[i for piece, i in pieces.items() if piece.endswith(self.letters.model.end_of_word_suffix)]] = True
         self.make = make
-        self.known: dict[str, object] = {}
-        self.marks = {"": make([])} | {m: make(self.tokenizer.encode(m, add_special_tokens=False).ids) for m in ".,"}
+        self.known: dict[str, object] = {"": make(np.empty(0, dtype="<u4"))}
 
     @classmethod
     def of_worker(cls, shared: Broadcast, make: Callable[[list[int]], object]) -> WordEncoder:
@@ -69,19 +75,21 @@ class WordEncoder:
         return found
 
     def _encode_new(self, words: set[str]) -> dict[str, object]:
-        stems = {w: w[:-1] if w[-1:] in self.marks and w[:-1].isalpha() else w for w in words}
-        made = {}
+        stems = {w: stem if (stem := w.rstrip(punctuation)).isalpha() else w for w in words}
+        parts = set(stems.values()) | {w[len(stem):] for w, stem in stems.items()}
+        made = {part: self.known[part] for part in parts if part in self.known}
         plain, other = [], []
-        for stem in set(stems.values()):
-            if stem in self.known:
-                made[stem] = self.known[stem]
-            else:
-                (plain if stem.isalpha() and _is_latin(stem) and stem == stem.lower() else other).append(stem)
-        for tokenizer, some in ((self.letters, plain), (self.tokenizer, other)):
-            if some:
-                encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-                made |= {w: self.make(e.ids) for w, e in zip(some, encoded)}
-        return {w: made[s] if w == s else made[s] + self.marks[w[-1]] for w, s in stems.items()}
+        for part in parts - made.keys():
+            (plain if part.isalpha() and _is_latin(part) and part == part.lower() else other).append(part)
+        for part, encoded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            made[part] = self.make(np.array(encoded.ids, dtype="<u4"))
+        runs = [" ".join(plain[i:i + _RUN_WORDS]) for i in range(0, len(plain), _RUN_WORDS)]
+        ids = [np.array(e.ids, dtype="<u4") for e in self.letters.encode_batch_fast(runs, add_special_tokens=False)]
+        if ids:
+            joined = np.concatenate(ids)
+            bounds = [0, *(np.flatnonzero(self.last[joined]) + 1).tolist()]
+            made |= {part: self.make(joined[a:b]) for part, (a, b) in zip(plain, pairwise(bounds), strict=True)}
+        return {w: made[stem] if w == stem else made[stem] + made[w[len(stem):]] for w, stem in stems.items()}
 
 
 def _is_latin(text: str) -> bool:
