@@ -9,6 +9,8 @@ and from there on to all neighbours of vectors within the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ _OVERLAP = 4
 _SAMPLE_ROWS = 20_000
 _DEGREE = 32
 _AUDITED = 64
+# Queries that are sought together.
+_TOGETHER = 64
 
 
 def unit_rows(column: pa.ChunkedArray) -> np.ndarray:
@@ -68,42 +72,64 @@ def pruned_graph(rows: np.ndarray, degree: int = _DEGREE, slack: float = 1.2) ->
     return graph
 
 
-def search(rows: np.ndarray, graph: np.ndarray, starts: np.ndarray, query: np.ndarray, threshold: float,
-           beam: int) -> np.ndarray:
-    """Positions of the rows found with a cosine of at least ``threshold`` with ``query``."""
-    seen = np.zeros(len(rows), dtype=bool)
+def search(rows: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, threshold: float,
+           beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of rows found for some queries, and for each query (one line each) whether its cosine
+    with them is at least ``threshold``. The queries walk the graph together: neighbours are
+    visited of every row that is within the threshold, or among the nearest ``beam``, of any query."""
+    seen, expanded = np.zeros(len(rows), dtype=bool), np.zeros(len(rows), dtype=bool)
     seen[starts] = True
-    found, likeness = starts, rows[starts] @ query
-    expanded = np.zeros(len(found), dtype=bool)
+    found, likeness = starts, queries @ rows[starts].T
     while True:
-        wanted = likeness >= threshold
-        wanted[np.argsort(-likeness)[:beam]] = True
-        wanted &= ~expanded
-        if not wanted.any():
-            return found[likeness >= threshold]
-        expanded |= wanted
-        new = graph[found[wanted]].ravel()
-        new = np.unique(new[new >= 0])
-        new = new[~seen[new]]
+        wanted = (likeness >= threshold).any(axis=0)
+        nearest = min(beam, len(found))
+        wanted[np.argpartition(-likeness, nearest - 1, axis=1)[:, :nearest]] = True
+        new = found[wanted]
+        new = new[~expanded[new]]
+        if not len(new):
+            return found, likeness >= threshold
+        expanded[new] = True
+        reached = np.zeros(len(rows) + 1, dtype=bool)
+        reached[graph[new]] = True  # the padding, -1, marks the place after the last row
+        new = np.flatnonzero(reached[:-1] & ~seen)
         seen[new] = True
-        found, likeness = np.concatenate([found, new]), np.concatenate([likeness, rows[new] @ query])
-        expanded = np.concatenate([expanded, np.zeros(len(new), dtype=bool)])
+        found, likeness = np.concatenate([found, new]), np.hstack([likeness, queries @ rows[new].T])
 
 
-def search_all(rows: np.ndarray, graph: np.ndarray, queries: np.ndarray, threshold: float) -> list[np.ndarray]:
-    """Search every query. The links of some queries are also found by comparing with all rows;
+def search_all(rows: np.ndarray, graph: np.ndarray, queries: np.ndarray,
+               threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Search every query, those near one another together: yields their positions and what
+    ``search`` finds. The links of some queries are also found by comparing with all rows;
     while the search misses any of them, it is repeated with a wider beam from more starts."""
     medoid = int(np.argmax(rows @ rows.mean(axis=0)))
-    audited = np.linspace(0, len(queries) - 1, min(_AUDITED, len(queries))).astype(int)
-    true = [np.flatnonzero(rows @ queries[i] >= threshold) for i in audited]
+    audited = queries[np.linspace(0, len(queries) - 1, min(_AUDITED, len(queries))).astype(int)]
+    true = (audited @ rows.T >= threshold).sum(axis=1)
     mixed = np.random.default_rng(11).permutation(len(rows))
     beam = 16
     while True:
         starts = np.unique(np.append(mixed[:beam], medoid))
-        if beam >= len(rows) or all(len(search(rows, graph, starts, queries[i], threshold, beam)) == len(t)
-                                    for i, t in zip(audited, true)):
-            return [search(rows, graph, starts, q, threshold, beam) for q in queries]
+        if beam >= len(rows) or all(search(rows, graph, starts, q[None], threshold, beam)[1].sum() == n
+                                    for q, n in zip(audited, true)):
+            break
         beam *= 2
+    order = np.argsort(np.argmax(queries @ rows[starts].T, axis=1), kind="stable")
+    for lo in range(0, len(order), _TOGETHER):
+        some = order[lo:lo + _TOGETHER]
+        yield some, *search(rows, graph, starts, queries[some], threshold, beam)
+
+
+def adjacency(ids: np.ndarray, near: pa.ListArray) -> np.ndarray:
+    """Lists of ids as positions in ``ids``, padded with -1. Ids that aren't there are left out."""
+    order = np.argsort(ids, kind="stable")
+    wanted = near.flatten().to_numpy()
+    owner = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy())
+    place = order[np.minimum(np.searchsorted(ids[order], wanted), len(ids) - 1)]
+    known = ids[place] == wanted
+    owner, place = owner[known], place[known]
+    counts = np.bincount(owner, minlength=len(near))
+    out = np.full((len(near), max(1, counts.max(initial=0))), -1, dtype=np.int64)
+    out[owner, np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)] = place
+    return out
 
 
 def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -168,20 +194,16 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         ids, units = table["vec_id"].to_numpy(), unit_rows(table["embedding"])
         member = np.flatnonzero(table["own"].to_numpy() == table["block"].to_numpy())
         query = np.flatnonzero(table["home"].to_numpy(zero_copy_only=False))
-        place = {int(v): i for i, v in enumerate(ids[member])}
-        near = table["near"].to_pylist()
-        lists = [[place[v] for v in near[i] if v in place] for i in member]
-        adjacency = np.full((len(member), max([1, *map(len, lists)])), -1, dtype=np.int64)
-        for i, found in enumerate(lists):
-            adjacency[i, :len(found)] = found
         links, group = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        for i, found in zip(query, search_all(units[member], adjacency, units[query], threshold) if len(member) else []):
-            others = member[found]
-            others = others[ids[others] != ids[i]]
-            links[i] = len(others)
-            joined = np.unique(np.append(group[others], group[i]))
-            if len(joined) > 1:
-                group[np.isin(group, joined)] = joined[0]
+        graph_here = adjacency(ids[member], table["near"].combine_chunks().take(pa.array(member)))
+        for some, found, linked in search_all(units[member], graph_here, units[query], threshold) if len(member) else []:
+            for i, near in zip(query[some], linked):
+                others = member[found[near]]
+                others = others[ids[others] != ids[i]]
+                links[i] = len(others)
+                if (group[others] != group[i]).any():
+                    joined = np.unique(np.append(group[others], group[i]))
+                    group[np.isin(group, joined)] = joined[0]
         heads = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(heads, group, ids)
         return pa.table({"_vec": ids, "links": links, "head": heads[group]})
