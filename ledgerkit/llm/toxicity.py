@@ -23,6 +23,8 @@ from ledgerkit.llm.words import text_chunks
 _DECAY = 0.7
 _GAPS = [(near, far) for far in range(2, 6) for near in range(1, far)]
 _FEATURES = 1 << 18
+# Texts scored in one pass: numpy takes some hundred bytes for each character.
+_CHUNK_CHARS = 500_000
 
 
 def _letter_codes() -> np.ndarray:
@@ -67,6 +69,10 @@ def subsequences(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarr
 
 def text_scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
     """The highest score of any word of each text; 0 for texts without letters."""
+    return np.concatenate([np.zeros(0), *(_scores(chunk, weights) for chunk in text_chunks(texts, _CHUNK_CHARS))])
+
+
+def _scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
     codes, word, ends = letters(texts)
     scores = np.zeros(len(texts))
     if len(codes):
@@ -233,8 +239,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def probability(texts):
         import pandas as pd
 
-        whole = [t or "" for t in texts]
-        return pd.Series([p for chunk in text_chunks(whole) for p in shared.value.probabilities(chunk)], dtype="float64")
+        return pd.Series(shared.value.probabilities([t or "" for t in texts]), dtype="float64")
 
     return docs.withColumn("score", probability("text"))
 

@@ -38,11 +38,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps)
 
 
-def text_chunks(texts: list) -> Iterator[list]:
-    """Cut a batch into runs of whole texts of about two megabytes, to bound memory."""
+def text_chunks(texts: list, most: int = _CHUNK_BYTES) -> Iterator[list]:
+    """Cut a batch into runs of whole texts of about two megabytes (or ``most``), to bound memory."""
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > _CHUNK_BYTES:
+        if size and size + len(text) > most:
             yield texts[start:i]
             start, size = i, 0
         size += len(text)
