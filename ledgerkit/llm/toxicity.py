@@ -67,6 +67,13 @@ def subsequences(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarr
             yield at, codes[at] << 12 | codes[at + near] << 6 | codes[at + far], _DECAY ** (far + 1)
 
 
+def word_norms(lengths: np.ndarray) -> np.ndarray:
+    """Length of the subsequence vectors of words with so many letters, so that long words don't
+    score higher for having more subsequences."""
+    squares = sum(np.maximum(lengths - far, 0) * _DECAY ** (2 * far + 2) for _, far in _GAPS)
+    return np.sqrt(np.maximum(squares, _DECAY ** 6))
+
+
 def text_scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
     """The highest score of any word of each text; 0 for texts without letters."""
     return np.concatenate([np.zeros(0), *(_scores(chunk, weights) for chunk in text_chunks(texts, _CHUNK_CHARS))])
@@ -80,7 +87,7 @@ def _scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
         for at, which, weight in subsequences(codes, word):
             sums[at] += weight * weights[which]
         starts = np.flatnonzero(np.diff(word, prepend=-1))
-        by_word = np.add.reduceat(sums, starts)
+        by_word = np.add.reduceat(sums, starts) / word_norms(np.diff(starts, append=len(codes)))
         first = np.searchsorted(starts, np.concatenate([[0], ends[:-1]]))
         last = np.searchsorted(starts, ends)
         some = first < last
@@ -102,7 +109,8 @@ class ToxicityModel:
 
 def _word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All subsequences of single words: word number, which subsequence, weight."""
-    codes, word, _ = letters(["\n".join(words)])
+    codes, word, _ = letters(["\n\n".join(words)])  # two line feeds keep single letters apart
+    word //= 2
     found = list(subsequences(codes, word))
     if not found:
         return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
@@ -170,14 +178,18 @@ def fit_model(texts: list[str], labels: list[int], landmarks: int = 200, rounds:
     flat = [w for ws in toxic for w in ws]
     bounds = np.cumsum([0] + [len(ws) for ws in toxic])
     repeats = Counter(flat)
+    shared = np.array([float(repeats[w] - 1) for w in flat])
     for step in range(rounds):
         scores = text_scores(flat, weights)
         if step == 0:  # words that several toxic texts share are the surest start
-            scores = np.maximum(scores, 0) / max(scores.max(), 1e-9) + np.array([float(repeats[w] - 1) for w in flat])
+            scores = np.maximum(scores, 0) / max(scores.max(), 1e-9) + shared
+        # Texts labelled toxic by mistake have no word that comes near those of the others.
+        best = np.maximum(np.maximum.reduceat(scores, bounds[:-1]), 0)
+        sure = np.log1p(best) >= 0.6 * np.median(np.log1p(best))
+        least = np.where(sure, np.maximum(0.7 * best, 1e-9), np.inf)
         chosen = []
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            best = scores[lo:hi].max()
-            chosen += [flat[lo + i] for i in np.flatnonzero(scores[lo:hi] >= max(0.7 * best, 1e-9))][:20]
+        for lo, hi, limit in zip(bounds[:-1], bounds[1:], least):
+            chosen += [flat[lo + i] for i in np.flatnonzero(scores[lo:hi] >= limit)][:20]
         hard = text_scores(clean, weights)
         nearest = [clean[i] for i in np.argsort(-hard)[:4000]]
         positive, negative = sorted(set(chosen)), sorted(set(background) | set(nearest))
@@ -194,7 +206,9 @@ def fit_model(texts: list[str], labels: list[int], landmarks: int = 200, rounds:
         own = np.maximum(np.sqrt(own), 1e-9)
         values, vectors = np.linalg.eigh((inner / own[:, None] + (inner / own[:, None]).T) / 2)
         root = vectors / np.sqrt(np.maximum(values, 1e-3))
-        x = _kernel(positive + negative, marks) @ root
+        _, word, _ = letters(["\n\n".join(positive + negative)])
+        norms = word_norms(np.bincount(word // 2, minlength=len(positive) + len(negative)))
+        x = _kernel(positive + negative, marks) / norms[:, None] @ root
         y = np.array([1.0] * len(positive) + [-1.0] * len(negative))
         svm = _linear_svm(x, y, np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative)) * len(y))
         by_mark = root @ svm[:-1] / own

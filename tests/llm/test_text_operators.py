@@ -193,6 +193,24 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert toxicity.tolerable_documents(odd, model).columns == odd.columns
 
 
+def test_toxicity_learned_from_some_wrong_labels():
+    rng = random.Random(9)
+    parts = ["ka", "lo", "mi", "ne", "ru", "sa", "to", "vi"]
+    texts = [[("".join(rng.choices(parts, k=rng.randint(1, 5)))) for _ in range(60)] for _ in range(300)]
+    for i in range(0, 300, 6):
+        texts[i][7] = rng.choice(["zworg", "quaxel"])
+    wrong = range(1, 120, 6)  # clean texts labelled toxic
+    labels = [int(i % 6 == 0 or i in wrong) for i in range(300)]
+    texts = [" ".join(t) for t in texts]
+    found = toxicity.fit_model(texts[:240], labels[:240]).probabilities(texts[240:]) >= 0.5
+    assert found.tolist() == [i % 6 == 0 for i in range(240, 300)]
+
+
+def test_single_letters_keep_their_places():
+    word, _, _ = toxicity._word_features(["y", "z", "abcd"])
+    assert set(word) == {2}
+
+
 def test_lattice_sums_all_cuts():
     pieces = {b" a": 0.2, b" ": 0.1, b"a": 0.3, b"b": 0.1, b" ab": 0.05, b"ab": 0.02}
     found = lattice.Lattice({p: math.log(x) for p, x in pieces.items()}).log_probabilities([b"ab", b"a", b""])
