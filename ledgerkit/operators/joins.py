@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerkit.session import checkpoint_root
+
 # Largest side shipped to every executor by a checked broadcast: at most this many rows,
 # and at most this many bytes by Catalyst's size estimate of the side's plan.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -37,6 +39,16 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
     return df
 
 
+def counted_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a derived side with short rows, such as one statistic per group, if it has at
+    most ``max_rows`` rows. Its joins make Catalyst's estimate far too high, so the side is written
+    to the checkpoint folder once and counted. Above the limit it is returned unhinted."""
+    checkpoint_root(df.sparkSession)
+    # Aliases give the columns an identity of their own, apart from those of the joined side.
+    written = df.checkpoint().select(*[F.col(c).alias(c) for c in df.columns])
+    return F.broadcast(written) if written.limit(max_rows + 1).count() <= max_rows else written
+
+
 def null_safe_condition(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Equality on all ``keys`` where NULL equals NULL (still planned as a hash join)."""
     cond = None
