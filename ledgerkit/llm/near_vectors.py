@@ -1,6 +1,7 @@
 """Groups of nearly equal embedding vectors, found by search on a flat neighbour graph.
 
 Vectors are dealt to the nearest of a set of cluster centres and, as overlap, to the next nearest.
+No two centres lie within one dense group, and the overlap is as wide as the links of a sample need.
 Each shard builds a graph in which robust pruning keeps, of the nearest vectors, those that aren't
 already reached over a closer one. The lists that a vector gets in different shards are united.
 Each vector is then sought in its home shard: greedily from the shard's medoid towards the vector,
@@ -25,8 +26,12 @@ _OVERLAP = 4
 _SAMPLE_ROWS = 20_000
 _DEGREE = 32
 _AUDITED = 64
+# Vectors whose links are sought in all shards to find the overlap.
+_AUDITED_LINKS = 512
 # Queries that are sought together.
 _TOGETHER = 64
+# Nearest neighbours of a row from which it is reached too, though they may not list it.
+_BACKWARDS = 8
 
 
 def unit_rows(column: pa.ChunkedArray) -> np.ndarray:
@@ -49,6 +54,26 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def distinct_centres(centres: np.ndarray, threshold: float) -> np.ndarray:
+    """The centres without those that lie closer to an earlier one than twice the distance of vectors
+    whose cosine is ``threshold``, as the centres within a group of vectors linked to one in its middle do."""
+    kept: list[int] = []
+    for i, centre in enumerate(centres):
+        if not kept or (centres[kept] @ centre).max() < 1 - 4 * (1 - threshold):
+            kept.append(i)
+    return centres[kept]
+
+
+def needed_overlap(rows: np.ndarray, kinds: np.ndarray, audited: np.ndarray, audited_kinds: np.ndarray,
+                   centres: np.ndarray, threshold: float) -> int:
+    """To how many of its nearest centres each row must be dealt to meet all audited vectors of its
+    kind that it is linked with at their nearest centre."""
+    home = np.argmax(audited @ centres.T, axis=1)
+    ranks = np.argsort(np.argsort(-(rows @ centres.T), axis=1, kind="stable"), axis=1)
+    row, other = np.nonzero((rows @ audited.T >= threshold) & (kinds[:, None] == audited_kinds))
+    return int(ranks[row, home[other]].max(initial=0)) + 1
+
+
 def pruned_graph(rows: np.ndarray, degree: int = _DEGREE, slack: float = 1.2) -> np.ndarray:
     """Neighbours of each row, padded with -1: the nearest ones, without those that lie closer,
     by the factor ``slack``, to a neighbour already kept than to the row itself."""
@@ -76,7 +101,8 @@ def search(rows: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.
            beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of rows found for some queries, and for each query (one line each) whether its cosine
     with them is at least ``threshold``. The queries walk the graph together: neighbours are
-    visited of every row that is within the threshold, or among the nearest ``beam``, of any query."""
+    visited of every row that is within the threshold, or among the nearest ``beam``, of any query,
+    and the rows that have it among their own nearest neighbours."""
     seen, expanded = np.zeros(len(rows), dtype=bool), np.zeros(len(rows), dtype=bool)
     seen[starts] = True
     found, likeness = starts, queries @ rows[starts].T
@@ -91,6 +117,9 @@ def search(rows: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.
         expanded[new] = True
         reached = np.zeros(len(rows) + 1, dtype=bool)
         reached[graph[new]] = True  # the padding, -1, marks the place after the last row
+        left = np.zeros(len(rows) + 1, dtype=bool)
+        left[new] = True
+        reached[:-1] |= left[graph[:, :_BACKWARDS]].any(axis=1)
         new = np.flatnonzero(reached[:-1] & ~seen)
         seen[new] = True
         found, likeness = np.concatenate([found, new]), np.hstack([likeness, queries @ rows[new].T])
@@ -143,6 +172,8 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
 
     Centres are fitted on at most 20,000 vectors; all vectors are indexed and searched. A shard with
     more than 4,096 vectors is cut into blocks, and each of its vectors is sought in all blocks.
+    The links of 512 vectors are found by comparing with all vectors, and each vector is dealt to so
+    many shards that none of these links is lost between shards.
     """
     checkpoint_root(vectors.sparkSession)
     usable = F.exists("embedding", lambda x: x != 0) & F.forall(
@@ -153,11 +184,28 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     by_label = rows.groupBy("label", "width").agg(F.count("*").alias("n"))
     largest = by_label.agg(F.max("n")).first()[0] or 0
     widths = [r["width"] for r in rows.groupBy("width").agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(20).collect()]
-    centres = {}
+    centres, audited = {}, {}
     for width in widths:
         sample = rows.where(F.col("width") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(_SAMPLE_ROWS)
-        column = sample.select("embedding").toArrow()["embedding"]
-        centres[width] = fit_centres(unit_rows(column), min(-(-largest // SHARD_ROWS), _SAMPLE_ROWS // 5))
+        table = sample.select("embedding", F.xxhash64("label").alias("kind")).toArrow()
+        units = unit_rows(table["embedding"])
+        centres[width] = distinct_centres(fit_centres(units, min(-(-largest // SHARD_ROWS), _SAMPLE_ROWS // 5)), threshold)
+        if len(centres[width]) > _OVERLAP:
+            audited[width] = units[:_AUDITED_LINKS], table["kind"].to_numpy()[:_AUDITED_LINKS]
+
+    def audit(batches):
+        for batch in batches:
+            lengths, kinds = batch["width"].to_numpy(), batch["kind"].to_numpy()
+            for width in np.intersect1d(lengths, list(audited)):
+                here = lengths == width
+                units = unit_rows(batch.filter(pa.array(here))["embedding"])
+                overlap = needed_overlap(units, kinds[here], *audited[width], centres[width], threshold)
+                yield pa.record_batch([pa.array([width], pa.int32()), pa.array([overlap])], names=["width", "overlap"])
+
+    needed = {}
+    if audited:
+        compared = rows.select("width", "embedding", F.xxhash64("label").alias("kind")).mapInArrow(audit, "width int, overlap long")
+        needed = {r["width"]: r["n"] for r in compared.groupBy("width").agg(F.max("overlap").alias("n")).collect()}
 
     def deal(batches):
         for batch in batches:
@@ -166,7 +214,7 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
                 part = batch.filter(pa.array(lengths == width))
                 known = centres.get(int(width), np.zeros((1, int(width))))
                 likeness = unit_rows(part["embedding"]) @ known.T
-                order = np.argsort(-likeness, axis=1, kind="stable")[:, :_OVERLAP]
+                order = np.argsort(-likeness, axis=1, kind="stable")[:, :max(_OVERLAP, needed.get(int(width), 0))]
                 for rank in range(order.shape[1]):
                     yield pa.record_batch([*part.columns, pa.array(order[:, rank]), pa.array(np.full(len(order), rank == 0))],
                                           names=[*part.schema.names, "shard", "home"])

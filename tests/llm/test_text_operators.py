@@ -138,6 +138,18 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_groups(vectors.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [4, 32])
+def test_links_between_many_shards(spark, monkeypatch, size):
+    monkeypatch.setattr(near_vectors, "SHARD_ROWS", 20)
+    rng = np.random.default_rng(4)
+    units = rng.normal(size=(1200, size))
+    units[::3] = units[0] + 0.08 * rng.normal(size=(400, size))  # one large group of near copies
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, u.tolist(), 1) for i, u in enumerate(units)], "vec_id long, embedding array<double>, label int")
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors.near_groups(vectors).collect()}
+    assert [found[i] for i in range(1200)] == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+
+
 def test_mixture_meets_targets(spark, odd, empty):
     docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), "abc"[i % 3] if i % 10 else None) for i in range(300)]
                                  + [(1000, "w " * 20, "small")], "doc_id long, text string, source string")
