@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.joins import checked_broadcast
+from ledgerkit.session import checkpoint_root
 
 UNITS = "mm|cm|km|kg|mg|ml|km/h|mph|miles|feet|metres|meters|litres|liters|dollars|euros|hours|minutes|seconds"
 # A slot word is its kind, marked by a control character, followed by the original value.
@@ -23,22 +24,32 @@ def slot_words(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def template_windows(rows: DataFrame, width: int) -> DataFrame:
+def template_windows(rows: DataFrame, width: int, *kept: str) -> DataFrame:
     """One row per window of ``width`` template words (texts with fewer words are one window):
-    ``id, at`` (its first word), ``window`` (hash of the template) and ``slots`` (its words
-    where the text has slots, else null)."""
-    words = (rows.select("id", slot_words(F.col("text")).alias("words"))
-             .withColumn("has_slot", F.exists("words", lambda w: w.startswith(_MARK))))
-    template = F.when(F.col("has_slot"), F.transform("words", lambda w: F.when(
-        w.startswith(_MARK), F.substring(w, 1, 2)).otherwise(w))).otherwise(F.col("words"))
+    ``id``, the columns ``kept``, ``at`` (its first word) and ``window`` (hash of the template)."""
+    words = rows.select("id", *kept, slot_words(F.col("text")).alias("words"))
+    template = F.transform("words", lambda w: F.when(w.startswith(_MARK), F.substring(w, 1, 2)).otherwise(w))
     starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
-    cut = words.withColumn("template", template)
     # Words are picked one by one: slice() would copy the whole text for each window.
     windows = F.transform(starts, lambda i: F.struct(
-        i.alias("at"),
-        F.xxhash64(*[F.get("template", i + k) for k in range(-1, width - 1)]).alias("window"),
-        F.when(F.col("has_slot"), F.array(*[F.get("words", i + k) for k in range(-1, width - 1)])).alias("slots")))
-    return cut.select("id", F.explode(windows).alias("w")).select("id", "w.*")
+        i.alias("at"), F.xxhash64(*[F.get("template", i + k) for k in range(-1, width - 1)]).alias("window")))
+    cut = words.withColumn("template", template)
+    return cut.select("id", *kept, F.explode(windows).alias("w")).select("id", *kept, "w.*")
+
+
+def _forms(benchmark: DataFrame) -> DataFrame:
+    """The items as ``id, text``, as they are and as quoted within a sentence, where the first word
+    looks like a name."""
+    return benchmark.selectExpr("item_id as id", "text").union(benchmark.selectExpr("item_id as id", "', ' || text"))
+
+
+def _aligned(hits: DataFrame) -> DataFrame:
+    """For each window of an item, its place in the document. Of several, the one counts that lies in
+    line with most other windows, so that a phrase that also stands elsewhere isn't mixed in."""
+    line = Window.partitionBy("doc_id", "item_id", "copy", F.col("doc_at") - F.col("at"))
+    best = F.max(F.struct("in_line", "copy", "doc_at", "form")).alias("best")
+    return (hits.withColumn("in_line", F.count("*").over(line)).groupBy("doc_id", "item_id", "at").agg(best)
+            .select("doc_id", "item_id", "at", "best.*"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage: float = 0.8) -> DataFrame:
@@ -47,34 +58,45 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, cov
     Returns ``doc_id, item_id, n_windows`` (template windows of the item),
     ``n_matched``, ``coverage`` (their ratio, at least the parameter), ``n_slots`` (slot values
     of the item that were matched) and ``n_changed`` (those that differ in the document).
-    Windows that match with different values for one original value contradict each other: a
-    pair is kept only while the item's values map to one value each for the most part.
+    Windows that match in different places of the document, with different values for one place of
+    the item, contradict each other: a pair is kept only while the places have one value each for
+    the most part.
 
     Texts that are null or have no words match nothing, and a text shorter than a window only
     equals another as a whole. Rows with equal ``doc_id`` count as one document, rows with a
     null ``doc_id`` or ``item_id`` are left out, and other columns are ignored.
     """
+    checkpoint_root(docs.sparkSession)
     known = benchmark.where("item_id is not null")
-    # Quoted within a sentence, an item's first word looks like a name: it is sought both ways.
-    both = known.selectExpr("item_id as id", "text").union(known.selectExpr("item_id as id", "', ' || text"))
-    items = (template_windows(both, width).groupBy(F.col("id").alias("item_id"), "window")
-             .agg(F.min("at").alias("at"), F.min("slots").alias("item_slots")))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
-    found = (template_windows(docs.where("doc_id is not null").selectExpr("doc_id as id", "text"), width)
-             .drop("at").join(checked_broadcast(items), "window")
-             .groupBy(F.col("id").alias("doc_id"), "item_id", "at")
-             .agg(F.min("slots").alias("slots"), F.first("item_slots").alias("item_slots")))
-    covered = (found.groupBy("doc_id", "item_id").agg(
-        F.count("*").alias("n_matched"),
-        F.array_distinct(F.flatten(F.collect_set(F.filter(
-            F.arrays_zip("item_slots", "slots"), lambda z: z["item_slots"].startswith(_MARK))))).alias("_pairs"))
-        .join(checked_broadcast(sizes), "item_id")
-        .withColumn("coverage", F.col("n_matched") / F.col("n_windows")).where(F.col("coverage") >= coverage))
-    originals = F.size(F.array_distinct(F.transform("_pairs", lambda z: z["item_slots"])))
-    return (covered.withColumn("n_slots", originals.cast("long"))
-            .withColumn("n_changed", F.size(F.filter("_pairs", lambda z: z["item_slots"] != z["slots"])).cast("long"))
-            .where(F.size("_pairs") <= 1.5 * F.col("n_slots"))
-            .select("doc_id", "item_id", "n_windows", "n_matched", "coverage", "n_slots", "n_changed"))
+    forms = _forms(known).withColumn("form", F.xxhash64("text"))
+    windows = template_windows(forms, width, "form").withColumnRenamed("id", "item_id")
+    sizes = windows.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
+    items = windows.groupBy("item_id", "window").agg(
+        F.collect_set("at").alias("places"), F.min(F.struct("at", "form")).alias("first"))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("copy"))
+    found = (template_windows(texts, width, "copy").withColumnRenamed("at", "doc_at").join(checked_broadcast(items), "window")
+             .groupBy(F.col("id").alias("doc_id"), "item_id").agg(
+                 F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_matched"),
+                 F.collect_set(F.struct("copy", "doc_at", "first.at", "first.form")).alias("hits")))
+    covered = (found.join(checked_broadcast(sizes), "item_id")
+               .withColumn("coverage", F.col("n_matched") / F.col("n_windows")).where(F.col("coverage") >= coverage).checkpoint())
+
+    # Only the documents found so far are read again for their values.
+    places = (_aligned(covered.select("doc_id", "item_id", F.inline("hits")))
+              .groupBy("doc_id", "copy", "item_id", "form").agg(F.collect_list(F.struct("at", "doc_at")).alias("places")))
+    own = forms.select(F.col("id").alias("item_id"), "form", slot_words(F.col("text")).alias("item_words")).distinct()
+    read = (texts.withColumnRenamed("id", "doc_id").join(checked_broadcast(places), ["doc_id", "copy"])
+            .join(checked_broadcast(own), ["item_id", "form"]).withColumn("words", slot_words(F.col("text"))))
+    values = F.flatten(F.transform("places", lambda p: F.array(*[F.struct(
+        (p["at"] + k).alias("place"), F.get("item_words", p["at"] + (k - 1)).alias("original"),
+        F.get("words", p["doc_at"] + (k - 1)).alias("value")) for k in range(width)])))
+    pairs = (read.select("doc_id", "item_id", F.array_distinct(F.filter(values, lambda v: v["original"].startswith(_MARK))).alias("values"))
+             .groupBy("doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
+    changed = F.filter("values", lambda v: v["original"] != v["value"])
+    count = lambda values, field: F.size(F.array_distinct(F.transform(values, lambda v: v[field]))).cast("long")
+    return (covered.join(pairs, ["doc_id", "item_id"]).where(F.size("values") <= 1.5 * count("values", "place"))
+            .select("doc_id", "item_id", "n_windows", "n_matched", "coverage", count("values", "original").alias("n_slots"),
+                    count(changed, "original").alias("n_changed")))
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -183,6 +183,16 @@ def test_changed_benchmark_items_are_found(spark, odd, empty):
     assert contamination.benchmark_matches(empty, benchmark).count() == contamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_items_beside_similar_phrases_are_found(spark):
+    items = ["Tom ate 12 apples and then went home to sleep again", "she put 5 pens in one box and 5 pens in the other box today"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"Yesterday he ate 10 apples and then he left. {items[0]}. We ate 11 apples and then slept."),
+        (2, items[1].replace("5", "3", 1).replace("5", "4"))], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["n_changed"]) for r in contamination.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(1, 0, 0), (2, 1, 1)}
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     rng = random.Random(5)
     parts = ["ka", "lo", "mi", "ne", "ru", "sa", "to", "vi"]
