@@ -8,26 +8,36 @@ from pyspark.sql import functions as F
 from ledgerkit.operators.joins import checked_broadcast
 from ledgerkit.session import checkpoint_root
 
-UNITS = "mm|cm|km|kg|mg|ml|km/h|mph|miles|feet|metres|meters|litres|liters|dollars|euros|hours|minutes|seconds"
+UNITS = "|".join([
+    "mm|cm|dm|km|m|in|ft|yd|mi|inch(?:es)?|foot|feet|yards?|miles?|(?:milli|centi|kilo)?met(?:re|er)s?",
+    "mg|kg|g|t|oz|lbs?|ounces?|pounds?|tons?|tonnes?|(?:milli|kilo)?grams?|ml|cl|dl|l|(?:milli)?lit(?:re|er)s?|gallons?|pints?|cups?",
+    "ms|s|h|min|mins|hrs?|seconds?|minutes?|hours?|days?|weeks?|months?|years?|decades?",
+    "mph|kmh|kph|dollars?|cents?|euros?|pence|yen|rupees?|percent|degrees?|watts?|kw|kwh|volts?|[kmgt]b"])
 # A slot word is its kind, marked by a control character, followed by the original value.
 _MARK = "\x01"
 
 
-def slot_words(text: Column) -> Column:
-    """The lower-case words of a text, with typed slots for numbers, units after a number and
-    names (capitalised words within a sentence) that keep their original value."""
+# Any capitalised word, and only those within a sentence.
+_NAMES = r"(?<![\p{L}\p{M}\p{N}])(\p{Lu}\p{Ll}+)"
+_INNER_NAMES = r"(?<=[\p{Ll}\p{N},;] )(\p{Lu}\p{Ll}+)"
+
+
+def slot_words(text: Column, names: str = _NAMES) -> Column:
+    """The lower-case words of a text, with typed slots for numbers, units after a number or "how many"
+    and names (capitalised words, also at the start of a sentence) that keep their original value."""
     marked = F.regexp_replace(F.coalesce(text, F.lit("")), _MARK, " ")
-    marked = F.regexp_replace(marked, r"(?<=[\p{Ll}\p{N},;] )(\p{Lu}\p{Ll}+)", f"{_MARK}p$1")
-    marked = F.regexp_replace(marked, rf"(\p{{N}}) ?({UNITS})\b", f"$1 {_MARK}u$2")
+    marked = F.regexp_replace(marked, rf"(\p{{N}}|[Hh]ow many)[ -]?(?<=[\p{{N}} -])((?i:{UNITS}))(?:/(h|s))?(?![\p{{L}}\p{{N}}])",
+                              f"$1 {_MARK}u$2$3")
+    marked = F.regexp_replace(marked, names, f"{_MARK}p$1")
     marked = F.regexp_replace(marked, r"(?<![\p{L}\p{N}.,])(\p{N}+([.,]\p{N}+)*)", f"{_MARK}n$1")
     words = F.split(F.lower(marked), rf"([^\p{{L}}\p{{M}}\p{{N}}{_MARK}.,]|[.,](?!\p{{N}}))+")
     return F.filter(words, lambda w: w != "")
 
 
-def template_windows(rows: DataFrame, width: int, *kept: str) -> DataFrame:
+def template_windows(rows: DataFrame, width: int, *kept: str, names: str = _NAMES) -> DataFrame:
     """One row per window of ``width`` template words (texts with fewer words are one window):
     ``id``, the columns ``kept``, ``at`` (its first word) and ``window`` (hash of the template)."""
-    words = rows.select("id", *kept, slot_words(F.col("text")).alias("words"))
+    words = rows.select("id", *kept, slot_words(F.col("text"), names).alias("words"))
     template = F.transform("words", lambda w: F.when(w.startswith(_MARK), F.substring(w, 1, 2)).otherwise(w))
     starts = F.when(F.size("words") > 0, F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1))))
     # Words are picked one by one: slice() would copy the whole text for each window.
@@ -37,10 +47,14 @@ def template_windows(rows: DataFrame, width: int, *kept: str) -> DataFrame:
     return cut.select("id", *kept, F.explode(windows).alias("w")).select("id", *kept, "w.*")
 
 
-def _forms(benchmark: DataFrame) -> DataFrame:
-    """The items as ``id, text``, as they are and as quoted within a sentence, where the first word
-    looks like a name."""
-    return benchmark.selectExpr("item_id as id", "text").union(benchmark.selectExpr("item_id as id", "', ' || text"))
+def _item_windows(items: DataFrame, width: int) -> DataFrame:
+    """Template windows of the items (``id, text, form``) in each way that a document may write them: as
+    they are, with a capital at the start, with small letters at the start of sentences, and with
+    small letters only."""
+    capital = items.withColumn("text", F.concat(F.upper(F.substring("text", 1, 1)), F.expr("substring(text, 2)")))
+    small = items.withColumn("text", F.lower("text"))
+    windows = template_windows(items.union(capital).union(small), width, "form")
+    return windows.union(template_windows(items, width, "form", names=_INNER_NAMES))
 
 
 def _aligned(hits: DataFrame) -> DataFrame:
@@ -60,7 +74,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, cov
     of the item that were matched) and ``n_changed`` (those that differ in the document).
     Windows that match in different places of the document, with different values for one place of
     the item, contradict each other: a pair is kept only while the places have one value each for
-    the most part.
+    the most part. At least one word must be the same in both, as any names fit a row of names.
 
     Texts that are null or have no words match nothing, and a text shorter than a window only
     equals another as a whole. Rows with equal ``doc_id`` count as one document, rows with a
@@ -68,8 +82,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, cov
     """
     checkpoint_root(docs.sparkSession)
     known = benchmark.where("item_id is not null")
-    forms = _forms(known).withColumn("form", F.xxhash64("text"))
-    windows = template_windows(forms, width, "form").withColumnRenamed("id", "item_id")
+    forms = known.select(F.col("item_id").alias("id"), "text", F.xxhash64("text").alias("form"))
+    windows = _item_windows(forms, width).withColumnRenamed("id", "item_id")
     sizes = windows.groupBy("item_id").agg(F.countDistinct("at").alias("n_windows"))
     items = windows.groupBy("item_id", "window").agg(
         F.collect_set("at").alias("places"), F.min(F.struct("at", "form")).alias("first"))
@@ -90,9 +104,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, cov
     values = F.flatten(F.transform("places", lambda p: F.array(*[F.struct(
         (p["at"] + k).alias("place"), F.get("item_words", p["at"] + (k - 1)).alias("original"),
         F.get("words", p["doc_at"] + (k - 1)).alias("value")) for k in range(width)])))
-    pairs = (read.select("doc_id", "item_id", F.array_distinct(F.filter(values, lambda v: v["original"].startswith(_MARK))).alias("values"))
-             .groupBy("doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")))
-    changed = F.filter("values", lambda v: v["original"] != v["value"])
+    plain = lambda word: F.regexp_replace(word, f"^{_MARK}.", "")
+    pairs = (read.select("doc_id", "item_id", F.filter(values, lambda v: v["original"].isNotNull()).alias("all"))
+             .groupBy("doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("all"))).alias("all"))
+             .where(F.exists("all", lambda v: plain(v["original"]) == plain(v["value"])))
+             .withColumn("values", F.filter("all", lambda v: v["original"].startswith(_MARK))))
+    changed = F.filter("values", lambda v: plain(v["original"]) != plain(v["value"]))
     count = lambda values, field: F.size(F.array_distinct(F.transform(values, lambda v: v[field]))).cast("long")
     return (covered.join(pairs, ["doc_id", "item_id"]).where(F.size("values") <= 1.5 * count("values", "place"))
             .select("doc_id", "item_id", "n_windows", "n_matched", "coverage", count("values", "original").alias("n_slots"),

@@ -193,6 +193,16 @@ def test_items_beside_similar_phrases_are_found(spark):
     assert found == {(1, 0, 0), (2, 1, 1)}
 
 
+def test_items_with_other_names_and_units_are_found(spark):
+    item = "Ben has 4 pens. Ben buys 2 g of ink for 3 days. How many days does it last"
+    benchmark = spark.createDataFrame([(1, item), (2, "Alone")], "item_id long, text string")
+    changed = item.replace("Ben", "Zoe").replace("2 g", "7 pounds").replace("3 days", "5 weeks").replace("many days", "many weeks")
+    docs = spark.createDataFrame([(1, changed), (2, "so " + item.lower()), (3, f"He asked: {item}?"), (4, item.replace("How", "how")),
+                                  (5, "Hello"), (6, "alone")], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["n_changed"]) for r in contamination.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(1, 1, 5), (2, 1, 0), (3, 1, 0), (4, 1, 0), (6, 2, 0)}
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     rng = random.Random(5)
     parts = ["ka", "lo", "mi", "ne", "ru", "sa", "to", "vi"]
