@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerkit.llm.contamination import benchmark_matches
 from ledgerkit.llm.jaccard_join import similar_groups
 from ledgerkit.llm.lattice import score_texts, vocabulary_file
+from ledgerkit.llm.licenses import license_labels, license_matches
 from ledgerkit.llm.mixing import mix_sources
 from ledgerkit.llm.near_vectors import near_groups
 from ledgerkit.llm.sharding import assign_shards
@@ -86,3 +87,8 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = score_texts(read_table(spark, sf_dir, "documents"), fold("doc_id") != 1, vocabulary_file(PIECE_VOCABULARY))
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licences that each document names or repeats the wording of."""
+    return license_labels(license_matches(read_table(spark, sf_dir, "documents")))
