@@ -120,6 +120,34 @@ def scenario_label(scenario, year, fc_quarter=None) -> Column:
             .when((s == "FC") & q.between(1, 4), F.concat(F.lit("FC"), y, F.lpad((q * 3 - 2).cast("string"), 3, "0"))))
 
 
+def version_styles(label, style: str, year=None) -> Column:
+    """A version label in every style: ``struct(version_year, extract_label, deck_label, short_label)``.
+
+    ``extract`` labels are ``ActualYYYY``, ``AYYYY`` (plan) and ``FCYYYYnnn`` (forecast made in month nnn),
+    ``deck`` labels ``Actual``, ``AOP`` and ``RoFo(nnn)YYYY``, where ``year`` gives the year of the first two;
+    short labels are ``Actual``, ``AOP`` and ``FC nn``. The whole label must fit its style, case included,
+    and its year must have four digits; otherwise all fields are null."""
+    c = _col(label)
+    month = "(00[1-9]|01[0-2])"
+    if style == "extract":
+        kind = F.when(c.rlike(r"^Actual[0-9]{4}\z"), "Actual").when(c.rlike(r"^A[0-9]{4}\z"), "AOP").when(
+            c.rlike(rf"^FC[0-9]{{4}}{month}\z"), "FC")
+        text = F.when(kind == "Actual", F.substring(c, 7, 4)).when(kind == "AOP", F.substring(c, 2, 4)).otherwise(F.substring(c, 3, 4))
+        made_in = F.substring(c, 7, 3)
+    else:
+        kind = F.when(c.isin("Actual", "AOP"), c).when(c.rlike(rf"^RoFo\({month}\)[0-9]{{4}}\z"), "FC")
+        text = F.when(kind == "FC", F.substring(c, 10, 4)).otherwise(_col(year).cast("string"))
+        made_in = F.substring(c, 6, 3)
+    known = kind.isNotNull() & text.rlike(r"^[1-9][0-9]{3}\z")
+    is_forecast = kind == "FC"
+    return F.struct(
+        F.when(known, text.try_cast("int")).alias("version_year"),
+        F.when(known, F.when(is_forecast, F.concat(F.lit("FC"), text, made_in))
+               .otherwise(F.concat(F.when(kind == "AOP", "A").otherwise(kind), text))).alias("extract_label"),
+        F.when(known, F.when(is_forecast, F.concat(F.lit("RoFo("), made_in, F.lit(")"), text)).otherwise(kind)).alias("deck_label"),
+        F.when(known, F.when(is_forecast, F.concat(F.lit("FC "), F.substring(made_in, 2, 2))).otherwise(kind)).alias("short_label"))
+
+
 def ntz(value) -> Column:
     """A zone-less timestamp literal from a Python datetime (or ISO text), independent of
     the session time zone."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerkit.functions.periods import parse_period, parse_scenario, reporting_context
+from ledgerkit.functions.periods import parse_period, parse_scenario, reporting_context, version_styles
 from ledgerkit.functions.text import recode
 from ledgerkit.sources.tables import read_table
 
@@ -52,6 +52,17 @@ def code_recode(spark: SparkSession, base_dir: str) -> DataFrame:
         recode("business", RETIRED_UNITS, keep_unmatched=True).alias("unit"))
 
 
+def forecast_version_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version label of the wide extract and of the deck in all label styles, so that rows of
+    the two can be matched."""
+    extract = read_table(spark, base_dir, "wide_kpis").select(
+        F.lit("EXTRACT").alias("origin"), F.col("query").alias("label"), F.lit(None).cast("int").alias("years")).distinct()
+    deck = read_table(spark, base_dir, "deck_rows").select(
+        F.lit("DECK").alias("origin"), F.col("data_type").alias("label"), "years").distinct()
+    return (extract.select("*", version_styles("label", "extract").alias("_v"))
+            .union(deck.select("*", version_styles("label", "deck", "years").alias("_v"))).select("origin", "label", "years", "_v.*"))
+
+
 PARSE_PERIOD_LABELS_SQL = """
 SELECT line_id,
   CASE WHEN ok THEN CAST(substr(time_label, 1, 4) AS INTEGER) END AS year,
@@ -87,3 +98,27 @@ SELECT line_id,
        WHEN 'PR1' THEN 'PLAN_RATE' WHEN 'PR2' THEN 'PLAN_RATE' WHEN 'PR3' THEN 'PLAN_RATE' END AS currency_kind,
   CASE business WHEN 'BU-OLD-7' THEN 'BU21' WHEN 'BU-OLD-9' THEN 'BU23' ELSE business END AS unit
 FROM plan_lines"""
+
+FORECAST_VERSION_REWRITE_SQL = r"""
+WITH l AS (
+  SELECT DISTINCT 'EXTRACT' AS origin, query AS label, CAST(NULL AS INTEGER) AS years FROM wide_kpis
+  UNION ALL SELECT DISTINCT 'DECK', data_type, years FROM deck_rows),
+k AS (
+  SELECT *, CASE
+      WHEN origin = 'EXTRACT' AND regexp_full_match(label, 'Actual[1-9][0-9]{3}') THEN 'Actual'
+      WHEN origin = 'EXTRACT' AND regexp_full_match(label, 'A[1-9][0-9]{3}') THEN 'AOP'
+      WHEN origin = 'EXTRACT' AND regexp_full_match(label, 'FC[1-9][0-9]{3}(00[1-9]|01[0-2])') THEN 'FC'
+      WHEN origin = 'DECK' AND label IN ('Actual', 'AOP') AND years BETWEEN 1000 AND 9999 THEN label
+      WHEN origin = 'DECK' AND regexp_full_match(label, 'RoFo\((00[1-9]|01[0-2])\)[1-9][0-9]{3}') THEN 'FC' END AS kind
+  FROM l),
+v AS (
+  SELECT *, CASE WHEN kind IS NULL THEN NULL WHEN origin = 'DECK' AND kind <> 'FC' THEN years
+      WHEN origin = 'DECK' THEN CAST(right(label, 4) AS INTEGER)
+      ELSE CAST(substr(regexp_extract(label, '[0-9]+'), 1, 4) AS INTEGER) END AS y,
+    CASE WHEN kind = 'FC' AND origin = 'DECK' THEN substr(label, 6, 3) WHEN kind = 'FC' THEN right(label, 3) END AS m
+  FROM k)
+SELECT origin, label, years, y AS version_year,
+  CASE kind WHEN 'Actual' THEN 'Actual' || y WHEN 'AOP' THEN 'A' || y WHEN 'FC' THEN 'FC' || y || m END AS extract_label,
+  CASE WHEN kind = 'FC' THEN 'RoFo(' || m || ')' || y ELSE kind END AS deck_label,
+  CASE WHEN kind = 'FC' THEN 'FC ' || right(m, 2) ELSE kind END AS short_label
+FROM v"""

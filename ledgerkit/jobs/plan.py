@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerkit.jobs.reporting import carve_out_mapping
 from ledgerkit.operators.keys import with_ids
 from ledgerkit.plans import plan_refresh as pr
+from ledgerkit.session import work_path
 from ledgerkit.sources.tables import FACT_COLUMNS, append, read_table
 
 CONTEXT = pr.PlanContext(year=2025, month=9, quarter=3)
@@ -75,6 +76,21 @@ def plan_refresh_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return pr.replace_budget_slice(kpi, rows, CONTEXT).select(*FACT_COLUMNS)
 
 
+def plan_upload_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every fault of every plan upload line; the faulty lines are kept in a quarantine table."""
+    raw, root = read_table(spark, base_dir, "plan_lines"), work_path(spark, "plan_uploads")
+    found = pr.upload_violations(raw, read_table(spark, base_dir, "kpi_catalog"), read_table(spark, base_dir, "units"), CONTEXT)
+    found.write.parquet(f"{root}/violations")
+    violations = spark.read.parquet(f"{root}/violations")
+    pr.quarantine_uploads(raw, violations, f"{root}/quarantine")
+    return violations
+
+
+def comparable_sales_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Growth of planned comparable sales over last year per market and in total, by period."""
+    return pr.comparable_growth(_plan_rows(spark, base_dir), CONTEXT)
+
+
 _FACT_SQL = ", ".join(FACT_COLUMNS)
 
 PLAN_NORMALISE_SQL = r"""
@@ -144,7 +160,7 @@ WITH q AS (
   SELECT source, kpi_key, oru_key, mru_key, sls_mkt_key, comm_team, currency, months AS q, SUM(value) AS v
   FROM kpi_entries
   WHERE years = 2025 AND type = 'ITQ' AND months BETWEEN 1 AND 4 AND kpi_key IN ('K100', 'K101')
-    AND ((months < 3 AND data_type = 'ACT') OR (months >= 3 AND data_type = 'FC'))
+    AND ((months < 4 AND data_type = 'ACT') OR (months >= 4 AND data_type = 'FC'))
   GROUP BY ALL)
 SELECT source, kpi_key, oru_key, mru_key, sls_mkt_key, comm_team, currency, 'FC' AS data_type, 'ITQ' AS type,
   2025 AS years, q AS months, v AS value FROM q
@@ -185,3 +201,26 @@ SELECT {_FACT_SQL} FROM kpi_entries WHERE NOT COALESCE(source = 'SRC_BUDGET' AND
 UNION ALL
 SELECT CAST(NULL AS BIGINT), 'SRC_BUDGET', kpi_key, sls_mkt_key, mru_key, oru_key, comm_team, data_type, type,
   months, years, currency, value, TIMESTAMP '2026-01-01 00:00:00' FROM u WHERE years = 2025"""
+
+PLAN_UPLOAD_VIOLATIONS_SQL = r"""
+WITH l AS (SELECT *, upper(trim(currency, ' ')) AS cur,
+  CASE upper(trim(business, ' ')) WHEN 'BU-OLD-7' THEN 'BU21' WHEN 'BU-OLD-9' THEN 'BU23' ELSE upper(trim(business, ' ')) END AS bu FROM plan_lines)
+SELECT line_id, 'time_label' AS "check", time_label AS value FROM l
+WHERE NOT COALESCE(regexp_full_match(time_label, '[0-9]{4}\.(TOTAL|Q[1-4]|0[1-9]|1[0-2])'), FALSE)
+UNION ALL SELECT line_id, 'currency', currency FROM l WHERE COALESCE(cur, '') NOT IN ('EUR', 'LC', 'PR1', 'PR2', 'PR3')
+UNION ALL SELECT line_id, 'plan_item', plan_item FROM l WHERE cur IN ('EUR', 'LC')
+  AND NOT EXISTS (SELECT 1 FROM kpi_catalog c WHERE upper(rtrim(c.source_kpi, ' ')) = upper(rtrim(l.plan_item, ' ')))
+UNION ALL SELECT line_id, 'business', business FROM l WHERE NOT EXISTS (SELECT 1 FROM units WHERE unit_kind = 'MRU' AND unit_key = bu)
+UNION ALL SELECT line_id, 'oru', oru FROM l WHERE NOT EXISTS (SELECT 1 FROM units WHERE unit_kind = 'ORU' AND unit_key = oru)
+UNION ALL SELECT line_id, 'amount', NULL FROM l WHERE amount IS NULL"""
+
+COMPARABLE_SALES_GROWTH_SQL = f"""
+WITH n AS (SELECT * FROM ({PLAN_NORMALISE_SQL}) WHERE kpi_key IN ('CS_CY', 'CS_LY')),
+s AS (
+  SELECT 'MARKET' AS level, oru_key, type, months, SUM(CASE WHEN kpi_key = 'CS_CY' THEN value END) AS cy,
+    SUM(CASE WHEN kpi_key = 'CS_LY' THEN value END) AS ly FROM n GROUP BY ALL
+  UNION ALL
+  SELECT 'TOTAL', 'ALL', type, months, SUM(CASE WHEN kpi_key = 'CS_CY' THEN value END), SUM(CASE WHEN kpi_key = 'CS_LY' THEN value END)
+  FROM n GROUP BY ALL)
+SELECT level, oru_key, type, months, cy AS sales_cy, ly AS sales_ly, CAST(cy AS DOUBLE) / NULLIF(CAST(ly AS DOUBLE), 0) - 1 AS growth
+FROM s"""

@@ -11,6 +11,8 @@ from ledgerkit.functions.periods import ntz
 from ledgerkit.functions.text import elapsed_hms, elapsed_seconds
 from ledgerkit.operators.merge import update_where
 from ledgerkit.operators.temporal import latest_per_key
+from ledgerkit.plans.runlog import publish_messages, run_messages
+from ledgerkit.session import work_path
 from ledgerkit.sources.tables import read_table
 
 OPEN_RUN_CUTOFF = dt.datetime(2025, 12, 31)
@@ -40,6 +42,13 @@ def update_where_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
+def run_log_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The log table with one message for every finished run."""
+    location = work_path(spark, "run_messages")
+    table = location.rsplit("/", 1)[-1].replace("-", "_")
+    return publish_messages(run_messages(read_table(spark, base_dir, "job_runs")), table, location)
+
+
 RUN_DURATION_HMS_SQL = """
 SELECT run_id, s AS seconds,
   CAST(s // 3600 AS VARCHAR) || ':' || lpad(CAST((s % 3600) // 60 AS VARCHAR), 2, '0') || ':'
@@ -96,3 +105,9 @@ l AS (SELECT g.gate, t.check_time, (SELECT log_text FROM job_runs r WHERE r.cate
 SELECT g.gate, l.check_time, g.upstream,
   COALESCE(f.last_process = g.upstream AND g.enabled = 1 AND lower(l.log_text) LIKE '%end%', FALSE) AS fire
 FROM g JOIN l ON l.gate = g.gate JOIN f ON f.check_time = l.check_time"""
+
+RUN_LOG_PUBLISH_SQL = f"""
+SELECT r.run_id, category, ended_at AS logged_at, CASE WHEN lower(log_text) LIKE 'error%' THEN 0 ELSE 1 END AS return_status,
+  process_name || ': ' || CASE WHEN lower(log_text) LIKE 'error%' THEN log_text
+    ELSE 'Process Completed. | Inserted Rows: ' || COALESCE(CAST(rows_loaded AS VARCHAR), '') || ' | Elapsed time: ' || elapsed END AS message
+FROM job_runs r JOIN ({RUN_DURATION_HMS_SQL}) d ON d.run_id = r.run_id"""

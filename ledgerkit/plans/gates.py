@@ -24,11 +24,11 @@ def latest_as_of(rows: DataFrame, part: Sequence[str], time_col: str, tie: str,
 
     Rows are bucketed to the first check time that can see them and reduced per bucket
     with a partially aggregated ``max``; a running maximum over the few buckets then
-    carries the latest row forward. No row is compared with every check time."""
+    carries the latest row forward. No row is compared with every check time, and rows after
+    the last one are left out."""
     key = F.struct(F.col(time_col).alias("t"), F.col(tie).alias("k"), *[F.col(p) for p in payload])
-    per_bucket = (rows.filter(F.col(time_col).isNotNull())
-                  .groupBy(*part, _bucket(F.col(time_col).cast("timestamp_ntz"), times).alias("_b"))
-                  .agg(F.max(key).alias("_m")))
+    per_bucket = (rows.withColumn("_b", _bucket(F.col(time_col).cast("timestamp_ntz"), times))
+                  .filter(F.col("_b").isNotNull()).groupBy(*part, "_b").agg(F.max(key).alias("_m")))
     probes = spine.select(*part, F.col("check_time").alias("_b"), F.lit(None).cast(per_bucket.schema["_m"].dataType).alias("_m"),
                         F.lit(True).alias("_probe"))
     both = per_bucket.withColumn("_probe", F.lit(False)).unionByName(probes)

@@ -3,10 +3,11 @@ consolidation of the Invoices sheet of many files tagged by landing folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.operators.joins import join_on_keys
+from ledgerkit.session import checkpoint_root
 from ledgerkit.sources import workbooks as wb
 
 INVOICE_SHEET = "Invoices"
@@ -16,7 +17,7 @@ INVOICE_HEADERS = {"Document": "document", "Tax ID": "tax_id", "Variant": "varia
                    "Net total": "net_total"}
 VARIANTS = ["V1", "V2", "V3"]
 REGISTERS = [f"REG{i:02d}" for i in range(1, 13)]
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 class InvoiceChecksFailed(RuntimeError):
@@ -51,32 +52,42 @@ def require_files(files: DataFrame, expected: list[str]) -> None:
 
 
 def invoice_violations(cells: DataFrame) -> DataFrame:
-    """Every failing record and check: duplicated document numbers across all files,
-    variants and registers outside their lists, and missing or non-numeric net totals.
-    Comparisons are exact (case-sensitive, untrimmed)."""
-    rec = invoice_records(cells)
+    """Every failing record and check: missing document and tax ids, document numbers that
+    occur twice across all files, variants and registers outside their lists, and missing or
+    non-numeric net totals. Comparisons are exact (case-sensitive, untrimmed). The records are
+    written to the checkpoint folder first, so that each workbook is decoded once."""
+    checkpoint_root(cells.sparkSession)
+    rec = invoice_records(cells).checkpoint()
     dup = (rec.filter(F.col("document").isNotNull()).groupBy("document").agg(F.count("*").alias("_n"))
            .filter(F.col("_n") > 1).select("document"))
     uniq = join_on_keys(rec, dup, ["document"], "left_semi", null_safe=False).select(
         F.lit("unique_document").alias("check"), "path", "row_no", F.col("document").alias("value"))
 
-    def bad(name, col, allowed):
-        cond = F.col(col).isNull() | ~F.col(col).isin(allowed)
-        return F.when(cond, F.struct(F.lit(name).alias("check"), F.col(col).alias("value")))
-
-    net = F.col("net_total")
-    checks = F.array(
-        bad("variant_domain", "variant", VARIANTS),
-        bad("source_register_domain", "source_register", REGISTERS),
-        bad("target_register_domain", "target_register", REGISTERS),
-        F.when(net.isNull(), F.struct(F.lit("net_total_required").alias("check"), net.alias("value"))),
-        F.when(net.isNotNull() & ~net.rlike(DECIMAL_TEXT),
-               F.struct(F.lit("net_total_numeric").alias("check"), net.alias("value"))))
-    row_checks = (rec.select("path", "row_no", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("_c"))
+    row_checks = (rec.select("path", "row_no", F.explode(record_faults()).alias("_c"))
                   .select("_c.check", "path", "row_no", "_c.value"))
     return uniq.unionByName(row_checks)
 
 
+def record_faults(*more: tuple[str, Column, str]) -> Column:
+    """The checks that an invoice record fails by itself, as an array of check and value; ``more``
+    gives further ones as name, failing condition and column."""
+    def outside(col, allowed):
+        return F.col(col).isNull() | ~F.col(col).isin(allowed)
+
+    net = F.col("net_total")
+    checks = [
+        ("document_required", F.col("document").isNull(), "document"),
+        ("tax_id_required", F.col("tax_id").isNull(), "tax_id"),
+        ("variant_domain", outside("variant", VARIANTS), "variant"),
+        ("source_register_domain", outside("source_register", REGISTERS), "source_register"),
+        ("target_register_domain", outside("target_register", REGISTERS), "target_register"),
+        ("net_total_required", net.isNull(), "net_total"),
+        ("net_total_numeric", net.isNotNull() & ~net.rlike(DECIMAL_TEXT), "net_total"),
+        *more]
+    return F.filter(F.array(*[F.when(failed, F.struct(F.lit(name).alias("check"), F.col(col).alias("value")))
+                              for name, failed, col in checks]), lambda c: c.isNotNull())
+
+
 def typed_invoices(rec: DataFrame) -> DataFrame:
     return rec.select("path", "row_no", *[c for c in INVOICE_HEADERS.values() if c != "net_total"],
                       F.col("net_total").cast("decimal(26,6)").alias("net_total"))

@@ -7,7 +7,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.periods import ntz, parse_period
@@ -34,6 +34,15 @@ class PlanContext:
     this_year_kpi: str = "CS_CY"
     last_year_kpi: str = "CS_LY"
 
+    @property
+    def working_quarter(self) -> int:
+        """The quarter after the reporting quarter, the first one that is still forecast."""
+        return self.quarter % 4 + 1
+
+    @property
+    def working_year(self) -> int:
+        return self.year + (self.quarter == 4)
+
     @property
     def rate_slot(self) -> str:
         slot = self.year % 3
@@ -85,17 +94,17 @@ def as_fact_rows(rows: DataFrame, ctx: PlanContext, **constants) -> DataFrame:
 
 
 def blend_actuals(kpi: DataFrame, ctx: PlanContext, kpis: Sequence[str]) -> DataFrame:
-    """Working-year quarters of ``kpis``: actuals for quarters before ``ctx.quarter``,
-    forecast from it on; then ITQ per present quarter, YTQ (to ``ctx.quarter``) and FY
-    per series, as scenario FC."""
+    """Working-year quarters of ``kpis``: actuals for quarters before the working quarter,
+    forecast from it on; then ITQ per present quarter, YTQ (to the reporting quarter) and
+    FY per series, as scenario FC."""
     q = F.col("months")
-    rows = kpi.filter((F.col("years") == ctx.year) & (F.col("type") == "ITQ") & q.between(1, 4)
+    rows = kpi.filter((F.col("years") == ctx.working_year) & (F.col("type") == "ITQ") & q.between(1, 4)
                       & F.col("kpi_key").isin(list(kpis))
-                      & (((q < ctx.quarter) & (F.col("data_type") == "ACT"))
-                         | ((q >= ctx.quarter) & (F.col("data_type") == "FC"))))
+                      & (((q < ctx.working_quarter) & (F.col("data_type") == "ACT"))
+                         | ((q >= ctx.working_quarter) & (F.col("data_type") == "FC"))))
     out = periods.quarter_rollups(rows, BLEND_SERIES, ctx.quarter, always_ytq=True)
     return out.select(*BLEND_SERIES, F.lit("FC").alias("data_type"), "type",
-                      F.lit(ctx.year).alias("years"), "months", "value")
+                      F.lit(ctx.working_year).alias("years"), "months", "value")
 
 
 def merge_blend(plan_fact: DataFrame, blended: DataFrame, kpis: Sequence[str]) -> DataFrame:
@@ -150,17 +159,56 @@ def refresh_rows(plan_rows: DataFrame, kpi: DataFrame, ctx: PlanContext,
     return step3.unionByName(as_fact_rows(blended, ctx, entry_id=None))
 
 
-def upload_violations(raw: DataFrame, ctx: PlanContext) -> DataFrame:
-    """Plan lines of the reporting plan version that cannot be loaded as they are: an
-    unparsable period label, a currency outside EUR/LC/PR1-PR3 (after trimming and upper
-    case) or a missing amount. One row per line and failed check."""
-    lines = raw.filter(F.col("version") == f"A{ctx.year}")
+PLAN_CURRENCIES = ("EUR", "LC", "PR1", "PR2", "PR3")
+
+
+def upload_violations(raw: DataFrame, catalog: DataFrame, units: DataFrame, ctx: PlanContext) -> DataFrame:
+    """Every fault of every plan upload line as ``line_id, check, value``, with the text as it was
+    uploaded: a period label, currency or item that cannot be read, a product or organisation unit
+    without master data, or a missing amount. Missing values fail, with a null ``value``.
+
+    Texts are compared as :func:`normalise_plan` does. All checks run in one pass over the lines; the
+    master keys are size-checked broadcasts."""
     cur = F.upper(F.trim("currency"))
-    checks = F.array(
-        F.when(parse_period("time_label").type_period.isNull(), F.lit("period_label")),
-        F.when(cur.isNull() | ~cur.isin("EUR", "LC", "PR1", "PR2", "PR3"), F.lit("currency")),
-        F.when(F.col("amount").isNull(), F.lit("amount")))
-    return lines.select("line_id", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("check"))
+    business = recode(F.upper(F.trim("business")), dict(ctx.retired_units), keep_unmatched=True)
+
+    def known(keys: DataFrame, key: Column, name: str) -> DataFrame:
+        return checked_broadcast(keys.select(key.alias(f"_{name}")).distinct().withColumn(f"_has_{name}", F.lit(True)))
+
+    unit_key, kind = F.col("unit_key"), F.col("unit_kind")
+    items = known(catalog, F.upper(F.rtrim("source_kpi")), "item")
+    products, markets = known(units.where(kind == "MRU"), unit_key, "product"), known(units.where(kind == "ORU"), unit_key, "market")
+    lines = (raw.join(items, F.upper(F.rtrim("plan_item")) == F.col("_item"), "left")
+             .join(products, business == F.col("_product"), "left").join(markets, F.col("oru") == F.col("_market"), "left"))
+    failed = {
+        "time_label": parse_period("time_label").type_period.isNull(),
+        "currency": cur.isNull() | ~cur.isin(*PLAN_CURRENCIES),
+        "plan_item": cur.isin("EUR", "LC") & F.col("_has_item").isNull(),
+        "business": F.col("_has_product").isNull(), "oru": F.col("_has_market").isNull(), "amount": F.col("amount").isNull()}
+    checks = F.array(*[F.when(test, F.struct(F.lit(name).alias("check"), F.col(name).cast("string").alias("value")))
+                       for name, test in failed.items()])
+    return lines.select("line_id", F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("_c")).select("line_id", "_c.*")
+
+
+def quarantine_uploads(raw: DataFrame, violations: DataFrame, path: str) -> DataFrame:
+    """Keep the faulty lines as uploaded, with the names of their failed checks, at ``path``."""
+    failed = violations.groupBy(F.col("line_id").alias("_line")).agg(F.sort_array(F.collect_list("check")).alias("failed_checks"))
+    raw.join(failed, F.col("line_id") == F.col("_line")).drop("_line").write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
+def comparable_growth(plan_rows: DataFrame, ctx: PlanContext) -> DataFrame:
+    """Growth of comparable sales, this year's over last year's at the same plan rates, per market and
+    in total for each period. Totals are built from the markets' sums, never from their ratios; growth
+    is null when either side is missing or last year's is zero. Periods are never added together."""
+    kpi, value = F.col("kpi_key"), F.col("value")
+    sums = plan_rows.where(kpi.isin(ctx.this_year_kpi, ctx.last_year_kpi)).groupBy("oru_key", "type", "months").agg(
+        F.sum(F.when(kpi == ctx.this_year_kpi, value)).alias("sales_cy"), F.sum(F.when(kpi == ctx.last_year_kpi, value)).alias("sales_ly"))
+    total = sums.groupBy("type", "months").agg(F.sum("sales_cy").alias("sales_cy"), F.sum("sales_ly").alias("sales_ly"))
+    both = sums.withColumn("level", F.lit("MARKET")).unionByName(total.withColumns({"level": F.lit("TOTAL"), "oru_key": F.lit("ALL")}))
+    growth = F.col("sales_cy").cast("double") / F.nullif(F.col("sales_ly").cast("double"), F.lit(0.0)) - 1
+    return both.select("level", "oru_key", "type", "months", F.col("sales_cy").cast("decimal(38,6)").alias("sales_cy"),
+                       F.col("sales_ly").cast("decimal(38,6)").alias("sales_ly"), growth.alias("growth"))
 
 
 def publish_budget_slice(rows: DataFrame, fact_root: str, ctx: PlanContext) -> str:

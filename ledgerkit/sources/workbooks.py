@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import clean_name
-from ledgerkit.operators.temporal import latest_per_key
+from ledgerkit.operators.joins import checked_broadcast, join_on_keys
 from ledgerkit.sources import xlsx
 from ledgerkit.sources.xlsx import read_sheets
 
@@ -42,8 +42,11 @@ def is_workbook(path: Column | str = "path") -> Column:
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
-    """The latest landed version of each path (a partially aggregated ``max_by``)."""
-    return latest_per_key(files.select("path", "modification_time", "content"), ["path"], ["modification_time"])
+    """The latest landed version of each path, found from paths and times alone, so that file
+    contents stay out of the shuffle as long as the list of files is small enough to send around."""
+    latest = files.groupBy("path").agg(F.max("modification_time").alias("modification_time"))
+    return join_on_keys(files.select("path", "modification_time", "content"), checked_broadcast(latest),
+                        ["path", "modification_time"], "left_semi", null_safe=False)
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -57,7 +60,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out.append((path, mtime, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
                 continue
             for sheet, rows in sheets:
-                if not rows:
+                if not rows:  # an empty sheet still shows that it is there
+                    out.append((path, mtime, sheet, 0, None, None, None, None))
                     continue
                 header = rows[0]
                 for col, text in header.items():
@@ -125,6 +129,6 @@ def read_sheet_table(spark, root: str, table_name: str) -> DataFrame:
     list is read from the sheet's own rows, so the pivot never scans other sheets."""
     long = spark.read.parquet(root).filter(F.col("table_name") == table_name)
     headers = [r.column_name for r in long.select("column_name").distinct().orderBy("column_name").collect()]
-    wide = long.groupBy("path", "modification_time", "file_stem", "row_no").agg(*[
+    wide = long.groupBy("path", "file_stem", "row_no").agg(*[
         F.max(F.when(F.col("column_name") == h, F.col("cell"))).alias(h) for h in headers])
     return wide.select(*headers, F.col("row_no").alias("ID_COL"), F.col("file_stem").alias("FILENAME"))

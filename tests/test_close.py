@@ -30,3 +30,17 @@ def test_open_gate_runs_until_checks_fail(spark, sf001, tmp_path):
     got = [(r.step, r.status) for r in log.orderBy("step_no").collect()]
     assert got[:3] == [("gate_check", "OK"), ("staging_load", "OK"), ("data_checks", "FAILED")]
     assert all(status == "SKIPPED" for _, status in got[3:])
+
+
+def test_runs_after_the_last_check_are_not_seen(spark):
+    import datetime as dt
+
+    from ledgerkit.plans.gates import gate_decisions
+    day = dt.datetime
+    runs = spark.createDataFrame([
+        (1, "LOAD", "ACT", "End of load", day(2025, 1, 1), day(2025, 1, 2)), (2, "OTHER", "ACT", "start", day(2025, 3, 1), day(2025, 3, 2)),
+        (3, "LOAD", "ACT", "start", day(2025, 4, 1), None)],
+        "run_id long, process_name string, category string, log_text string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    times = [day(2024, 12, 1), day(2025, 2, 1), day(2025, 3, 1, 12)]
+    fires = {r.check_time: r.fire for r in gate_decisions(runs, {"G": ("LOAD", "ACT")}, {"LOAD": 1}, times).collect()}
+    assert fires == {times[0]: False, times[1]: True, times[2]: False}

@@ -75,8 +75,6 @@ def test_review_copy_and_backups(spark, sf001, tmp_path):
 
 
 def test_plan_upload_checks_and_slice_publish(spark, sf001, tmp_path):
-    bad = pr.upload_violations(read_table(spark, sf001, "plan_lines"), plan.CONTEXT)
-    assert {r.check for r in bad.collect()} <= {"period_label", "currency", "amount"}
     root = str(tmp_path / "fact")
     read_table(spark, sf001, "kpi_entries").filter(F.col("source").isNotNull() & F.col("years").isNotNull()) \
         .write.partitionBy("source", "years").parquet(root)
