@@ -66,7 +66,20 @@ def _aligned(hits: DataFrame) -> DataFrame:
             .select("doc_id", "item_id", "at", "best.*"))
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage: float = 0.8) -> DataFrame:
+def _rarest(items: DataFrame, hits: DataFrame, coverage: float) -> DataFrame:
+    """The windows of each item that a document can't all lack if it covers the item: as many places as
+    may be missing and one more, those with the fewest hits in all documents first."""
+    counts = hits.groupBy("window").agg(F.count("*").alias("n"))
+    places = items.join(counts, "window", "left").select("item_id", "window", F.explode("places").alias("at"), F.coalesce("n", F.lit(0)).alias("n"))
+    each = places.groupBy("item_id", "at").agg(F.collect_set("window").alias("windows"), F.sum("n").alias("n"))
+    ranked = each.groupBy("item_id").agg(F.sort_array(F.collect_list(F.struct("n", "at", "windows"))).alias("p"))
+    needed = F.ceil(F.size("p") * coverage - 1e-9).cast("int")
+    return (ranked.select("item_id", F.explode(F.flatten(F.slice("p", F.lit(1), F.size("p") - needed + 1)["windows"])).alias("window"))
+            .distinct())
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, coverage: float = 0.8,
+                      least_plain: int = 6) -> DataFrame:
     """Pairs of a document and a benchmark item whose template it contains.
 
     Returns ``doc_id, item_id, n_windows`` (template windows of the item),
@@ -74,7 +87,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, cov
     of the item that were matched) and ``n_changed`` (those that differ in the document).
     Windows that match in different places of the document, with different values for one place of
     the item, contradict each other: a pair is kept only while the places have one value each for
-    the most part. At least one word must be the same in both, as any names fit a row of names.
+    the most part, and each name of the item became one other name, wherever it stands. Numbers may
+    change from place to place. A text with changed values must share ``least_plain`` plain words with
+    the item, as short questions differ from common phrases by their values alone.
+
+    A document that covers an item holds one of the item's rarest windows, so only pairs that do are
+    looked at in full, however often the item's other windows occur.
 
     Texts that are null or have no words match nothing, and a text shorter than a window only
     equals another as a whole. Rows with equal ``doc_id`` count as one document, rows with a
@@ -88,8 +106,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, cov
     items = windows.groupBy("item_id", "window").agg(
         F.collect_set("at").alias("places"), F.min(F.struct("at", "form")).alias("first"))
     texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text", F.xxhash64("text").alias("copy"))
-    found = (template_windows(texts, width, "copy").withColumnRenamed("at", "doc_at").join(checked_broadcast(items), "window")
-             .groupBy(F.col("id").alias("doc_id"), "item_id").agg(
+    hits = (template_windows(texts, width, "copy").join(checked_broadcast(items.select("window").distinct()), "window", "left_semi")
+            .select(F.col("id").alias("doc_id"), "copy", F.col("at").alias("doc_at"), "window").checkpoint())
+    likely = hits.join(checked_broadcast(_rarest(items, hits, coverage)), "window").select("doc_id", "item_id").distinct()
+    found = (likely.join(checked_broadcast(items), "item_id").join(hits, ["doc_id", "window"])
+             .groupBy("doc_id", "item_id").agg(
                  F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_matched"),
                  F.collect_set(F.struct("copy", "doc_at", "first.at", "first.form")).alias("hits")))
     covered = (found.join(checked_broadcast(sizes), "item_id")
@@ -107,11 +128,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 5, cov
     plain = lambda word: F.regexp_replace(word, f"^{_MARK}.", "")
     pairs = (read.select("doc_id", "item_id", F.filter(values, lambda v: v["original"].isNotNull()).alias("all"))
              .groupBy("doc_id", "item_id").agg(F.array_distinct(F.flatten(F.collect_set("all"))).alias("all"))
-             .where(F.exists("all", lambda v: plain(v["original"]) == plain(v["value"])))
              .withColumn("values", F.filter("all", lambda v: v["original"].startswith(_MARK))))
     changed = F.filter("values", lambda v: plain(v["original"]) != plain(v["value"]))
     count = lambda values, field: F.size(F.array_distinct(F.transform(values, lambda v: v[field]))).cast("long")
-    return (covered.join(pairs, ["doc_id", "item_id"]).where(F.size("values") <= 1.5 * count("values", "place"))
+    names = F.filter("values", lambda v: v["original"].startswith(_MARK + "p"))
+    renamed = F.size(F.array_distinct(F.transform(names, lambda v: F.struct(v["original"], v["value"]))))
+    shared = F.filter("all", lambda v: ~v["original"].startswith(_MARK) & (v["original"] == v["value"]))
+    return (covered.join(pairs, ["doc_id", "item_id"])
+            .where((F.size("values") <= 1.5 * count("values", "place")) & (renamed <= 1.5 * count(names, "original")))
+            .where((F.size(changed) == 0) | (count(shared, "place") >= least_plain))
             .select("doc_id", "item_id", "n_windows", "n_matched", "coverage", count("values", "original").alias("n_slots"),
                     count(changed, "original").alias("n_changed")))
 

@@ -75,7 +75,8 @@ class WordEncoder:
         return found
 
     def _encode_new(self, words: set[str]) -> dict[str, object]:
-        stems = {w: stem if (stem := w.rstrip(punctuation)).isalpha() else w for w in words}
+        # Lower-casing can add a mark to a letter (İ), which then belongs to the punctuation behind it.
+        stems = {w: stem if (stem := w.rstrip(punctuation)).lower().isalpha() else w for w in words}
         parts = set(stems.values()) | {w[len(stem):] for w, stem in stems.items()}
         made = {part: self.known[part] for part in parts if part in self.known}
         plain, other = [], []

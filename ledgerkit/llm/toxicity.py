@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.words import text_chunks
+from ledgerkit.session import checkpoint_root
 
 _DECAY = 0.7
 _GAPS = [(near, far) for far in range(2, 6) for near in range(1, far)]
@@ -154,47 +155,57 @@ def _linear_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1
     return w
 
 
-def fit_model(texts: list[str], labels: list[int], landmarks: int = 200, rounds: int = 4) -> ToxicityModel:
-    """Train on labelled texts. Only a few words make a text toxic, and the labels don't say
-    which: words that no clean text has are weighed first by how many toxic texts share their
-    subsequences. The machine then learns from the likeliest words of each toxic text against the
-    words of clean texts, and chooses the words anew in each round."""
-    split = [sorted({w for w in t.lower().split() if len(w) < 40}) for t in texts]
-    clean = sorted({w for ws, y in zip(split, labels) if not y for w in ws})
-    known = set(clean)
-    toxic = [[w for w in ws if w not in known] for ws, y in zip(split, labels) if y]
-    toxic = [ws for ws in toxic if ws]
-    if not clean or not toxic:
-        return ToxicityModel(np.zeros(_FEATURES), 0.0, 5.0 if toxic else -5.0)
-    counts = []
-    for groups in (toxic, [ws for ws, y in zip(split, labels) if not y]):
-        total = np.zeros(_FEATURES)
-        for ws in groups:
-            total[np.unique(_word_features(ws)[1])] += 1
-        counts.append((total + 0.5) / (len(groups) + 1))
-    weights = np.maximum(np.log(counts[0] / counts[1]), -3.0)
+def excess(toxic, clean, share: float):
+    """By how many toxic texts a word exceeds three times its frequency in clean texts, one text aside.
+    Words from 0 on may be what makes texts toxic, so a few clean texts may quote an insult. ``share``
+    is the number of toxic texts for each clean one."""
+    return toxic - 1 - 3 * share * clean
+
+
+def _frequency(words: list[str], texts: np.ndarray) -> np.ndarray:
+    """For each subsequence, the texts of all words that have it."""
+    word, which, _ = _word_features(words)
+    pairs = np.unique(word.astype(np.int64) * _FEATURES + which)
+    return np.bincount(pairs % _FEATURES, texts[pairs // _FEATURES], minlength=_FEATURES)
+
+
+def fit_weights(toxic: list[list[str]], clean: dict[str, int], n_clean: int, landmarks: int = 200, rounds: int = 4) -> np.ndarray:
+    """Train the machine on the suspicious words of each toxic text and on the words of clean texts,
+    with the number of clean texts that have them.
+
+    Only a few words make a text toxic, and the labels don't say which: the words are weighed first by
+    how many toxic texts share their subsequences. The machine then learns from the likeliest words of
+    each toxic text against all other words of clean texts, and chooses the words anew in each round."""
+    others = sorted(clean)
+    repeats = Counter(w for ws in toxic for w in ws)
+    suspects = sorted(repeats)
+    counts = [_frequency(words, np.array([texts[w] for w in words], dtype=float)) for words, texts in ((suspects, repeats), (others, clean))]
+    weights = np.maximum(np.log((counts[0] + 0.5) / (len(toxic) + 1)) - np.log((counts[1] + 0.5) / (n_clean + 1)), -3.0)
     rng = np.random.default_rng(7)
-    background = [clean[i] for i in rng.permutation(len(clean))[:15_000]]
-    flat = [w for ws in toxic for w in ws]
+    sampled = [others[i] for i in rng.permutation(len(others))[:15_000]]
+    shared = np.array([excess(repeats[w], clean.get(w, 0), len(toxic) / n_clean) for w in suspects])
+    ruled_out = np.zeros(len(suspects), dtype=bool)
+    place = {w: i for i, w in enumerate(suspects)}
+    flat = np.array([place[w] for ws in toxic for w in ws])
     bounds = np.cumsum([0] + [len(ws) for ws in toxic])
-    repeats = Counter(flat)
-    shared = np.array([float(repeats[w] - 1) for w in flat])
     for step in range(rounds):
-        scores = text_scores(flat, weights)
-        if step == 0:  # words that several toxic texts share are the surest start
+        scores = text_scores(suspects, weights)
+        if step == 0:  # words that several toxic texts share, and hardly any clean ones, are the surest start
             scores = np.maximum(scores, 0) / max(scores.max(), 1e-9) + shared
+        scores[ruled_out] = -np.inf
         # Texts labelled toxic by mistake have no word that comes near those of the others.
-        best = np.maximum(np.maximum.reduceat(scores, bounds[:-1]), 0)
+        best = np.maximum(np.maximum.reduceat(scores[flat], bounds[:-1]), 0)
         sure = np.log1p(best) >= 0.6 * np.median(np.log1p(best))
-        least = np.where(sure, np.maximum(0.7 * best, 1e-9), np.inf)
-        chosen = []
-        for lo, hi, limit in zip(bounds[:-1], bounds[1:], least):
-            chosen += [flat[lo + i] for i in np.flatnonzero(scores[lo:hi] >= limit)][:20]
-        hard = text_scores(clean, weights)
-        nearest = [clean[i] for i in np.argsort(-hard)[:4000]]
-        positive, negative = sorted(set(chosen)), sorted(set(background) | set(nearest))
+        least = np.repeat(np.where(sure, np.maximum(0.7 * best, 1e-9), np.inf), np.diff(bounds))
+        positive = [suspects[i] for i in np.unique(flat[scores[flat] >= least])]
         if not positive:
             break
+        chosen = set(positive)
+        if step == 0:  # of the words that clean texts have too, only such a sure start remains
+            ruled_out = np.array([w in clean and w not in chosen for w in suspects])
+        background = [w for w in sampled if w not in chosen]
+        nearest = [w for i in np.argsort(-text_scores(others, weights))[:4000 + len(chosen)] if (w := others[i]) not in chosen]
+        negative = sorted(set(background) | set(nearest))
         marks = ([positive[i] for i in rng.permutation(len(positive))[:landmarks // 2]]
                  + nearest[:landmarks // 4] + background[:landmarks // 4])
         marks = sorted(set(marks))
@@ -213,8 +224,7 @@ def fit_model(texts: list[str], labels: list[int], landmarks: int = 200, rounds:
         svm = _linear_svm(x, y, np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative)) * len(y))
         by_mark = root @ svm[:-1] / own
         weights = np.bincount(which, weight * by_mark[mark], minlength=_FEATURES)
-    scores, y = text_scores(texts, weights), np.array(labels, dtype=float)
-    return ToxicityModel(weights, *_logistic(scores, y))
+    return weights
 
 
 def _logistic(scores: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -230,30 +240,49 @@ def _logistic(scores: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_texts: int = 3000) -> ToxicityModel:
-    """Train on the labelled documents that satisfy ``usable``. The model is fitted on the driver,
-    on at most ``most_texts`` texts, half of each label, chosen by a hash of ``doc_id``."""
+    """Train on the labelled documents that satisfy ``usable``: at most ``most_texts``, half of each
+    label, chosen by a hash of ``doc_id``. The driver gets their distinct words and scores, not the
+    texts. Without any toxic or any clean text, the model gives all texts the same score."""
+    checkpoint_root(docs.sparkSession)
     known = labels.where("toxic is not null").select(F.col("doc_id").alias("_id"), "toxic")
     chosen = known.where(usable)
     halves = [chosen.where(F.col("toxic") == y).orderBy(F.xxhash64("_id"), "_id").limit(most_texts // 2) for y in (0, 1)]
     sample = F.broadcast(halves[0].union(halves[1]))  # at most most_texts rows
-    rows = docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"] or ""))
-    return fit_model([r["text"] or "" for r in rows], [r["toxic"] for r in rows])
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic, to the columns of ``docs``.
+    texts = docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_id")).select(
+        F.xxhash64("doc_id", "text").alias("_text"), F.coalesce("text", F.lit("")).alias("text"), "toxic").checkpoint()
+    n = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    if not n.get(0) or not n.get(1):
+        return ToxicityModel(np.zeros(_FEATURES), 0.0, 5.0 if n.get(1) else -5.0)
+    spelt = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", ""), r"\s+")  # only letters count in a word
+    words = texts.select("_text", "toxic", F.explode(F.array_distinct(spelt)).alias("word")).where("word != ''")
+    rates = words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("_toxic"), F.count_if(F.col("toxic") == 0).alias("_clean"))
+    rates = rates.withColumn("_suspicious", excess(F.col("_toxic"), F.col("_clean"), n[1] / n[0]) >= 0)
+    clean = {r["word"]: r["_clean"] for r in rates.where("_clean > 0").collect()}
+    suspects = words.where("toxic = 1").join(rates.where("_suspicious"), "word").groupBy("_text").agg(
+        F.sort_array(F.collect_list("word")).alias("words"))
+    toxic = [r["words"] for r in suspects.orderBy("_text").collect()]
+    weights = fit_weights(toxic, clean, n[0]) if clean and toxic else np.zeros(_FEATURES)
+    scored = score_toxicity(texts, ToxicityModel(weights, 1.0, 0.0), raw=True).select("score", "toxic").orderBy("score", "toxic").collect()
+    return ToxicityModel(weights, *_logistic(np.array([r["score"] for r in scored]), np.array([float(r["toxic"]) for r in scored])))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, raw: bool = False) -> DataFrame:
+    """Add ``score``, the probability that the whole text is toxic, to the columns of ``docs``; with
+    ``raw`` the score of its most conspicuous word instead.
 
     Null and empty texts score as texts without any conspicuous word. A column ``score`` of the
     input is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.slope, model.offset))
 
     @F.pandas_udf("double")
     def probability(texts):
         import pandas as pd
 
-        return pd.Series(shared.value.probabilities([t or "" for t in texts]), dtype="float64")
+        weights, slope, offset = shared.value
+        texts = [t or "" for t in texts]
+        found = text_scores(texts, weights) if raw else ToxicityModel(weights, slope, offset).probabilities(texts)
+        return pd.Series(found, dtype="float64")
 
     return docs.withColumn("score", probability("text"))
 

@@ -48,6 +48,15 @@ def test_token_counts(odd, empty, word_model):
     assert tokens.count_tokens(empty, word_model, 5).count() == 0
 
 
+def test_tokens_of_many_alphabets(word_model):
+    rng = random.Random(11)
+    letters = "aZéßÑİıŞğÖœŸΣςΩжЁІњאבعمकखी漢字ﬁ①²" + "\u0307\u0301\u00a0\u2028"
+    texts = ["TÜRKİYE BİRİNCİSİ.", "İ!", "İ, i\u0307. x"] + [
+        "".join(rng.choices(letters + ".,!?-'%  \n", k=rng.randrange(1, 30))) for _ in range(3000)]
+    encoder = tokens.WordEncoder(word_model, len)
+    assert [sum(counts) for _, counts in encoder.encode_texts(texts)] == [len(encoded(word_model, t)) for t in texts]
+
+
 def test_counts_of_all_prefixes(word_model):
     text = "The Quick, brown fox\njumps  over it's 12 lazy-dogs."
     encoder = tokens.WordEncoder(word_model, len)
@@ -183,6 +192,37 @@ def test_changed_benchmark_items_are_found(spark, odd, empty):
     assert contamination.benchmark_matches(empty, benchmark).count() == contamination.benchmark_matches(docs, benchmark.limit(0)).count() == 0
 
 
+def test_names_change_consistently(spark):
+    item = "Anna has 3 apples. Anna buys 4 more apples at the market. How many apples does Anna have in the end"
+    benchmark = spark.createDataFrame([(1, item), (2, "What is the capital of France?")], "item_id long, text string")
+    mixed = item.replace("Anna", "Boris", 1).replace("Anna", "Clara", 1).replace("Anna", "Dora")
+    docs = spark.createDataFrame([(1, mixed), (2, item.replace("Anna", "Boris").replace("3", "8")), (3, "what is the capital of Peru"),
+                                  (4, "Well, what is the capital of France?")], "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contamination.benchmark_matches(docs, benchmark).collect()}
+    assert found == {(2, 1), (4, 2)}
+
+
+def test_leaks_against_all_pairs(spark):
+    """Items are found where a document covers their windows, compared with every item in turn."""
+    rng = random.Random(4)
+    common = "the cat sat on a mat and then it went out".split()
+    text = lambda n: [rng.choice(common) if rng.random() < 0.7 else rng.choice("bcdfghjk") * 3 for _ in range(n)]
+    items = [text(rng.randint(8, 30)) for _ in range(40)]
+    docs = []
+    for i in range(200):
+        own, item = text(40), list(rng.choice(items))
+        for _ in range(rng.randrange(3)):
+            item[rng.randrange(len(item))] = "zzz"
+        docs.append(own[:20] + item + own[20:] if i % 2 else own)
+    windows = lambda words: [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items)
+                if sum(w in set(windows(doc)) for w in windows(item)) >= 0.8 * len(windows(item)) - 1e-9}
+    frames = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} long, text string")
+              for name, rows in (("doc_id", docs), ("item_id", items))]
+    found = contamination.benchmark_matches(*frames).collect()
+    assert len(expected) > 40 and {(r["doc_id"], r["item_id"]) for r in found} == expected
+
+
 def test_items_beside_similar_phrases_are_found(spark):
     items = ["Tom ate 12 apples and then went home to sleep again", "she put 5 pens in one box and 5 pens in the other box today"]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
@@ -203,6 +243,32 @@ def test_items_with_other_names_and_units_are_found(spark):
     assert found == {(1, 1, 5), (2, 1, 0), (3, 1, 0), (4, 1, 0), (6, 2, 0)}
 
 
+def trained(spark, texts, labels):
+    docs = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(zip(texts, labels))], "doc_id long, text string, toxic int")
+    return toxicity.train_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), F.lit(True))
+
+
+@pytest.mark.parametrize("quotes", [0, 1, 3])
+def test_toxicity_where_clean_texts_quote_insults(spark, quotes):
+    rng = random.Random(7)
+    parts, insults = ["ka", "lo", "mi", "ne", "ru", "sa", "to", "vi"], ["zworg", "quaxel", "blemf"]
+    texts = [["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(60)] for _ in range(600)]
+    for i in range(1, 600, 2):
+        texts[i][rng.randrange(60)] = rng.choice(insults) + rng.choice(["", "ka", "mi", "!"])
+    for i in range(3 * quotes):  # each insult stands in so many clean texts
+        texts[2 * i][30] = insults[i % 3]
+    texts[2][31] = "z" * 50_000
+    texts, labels = [" ".join(t) for t in texts], [i % 2 for i in range(600)]
+    predicted = trained(spark, texts[:400], labels[:400]).probabilities(texts[400:]) >= 0.5
+    assert predicted.tolist() == [bool(y) for y in labels[400:]]
+
+
+def test_toxicity_without_examples(spark, empty):
+    for texts, labels, expected in ([], [], 0), (["some text", ""], [0, 0], 0), ([None, "a b"], [1, 1], 1), (["", None], [0, 1], None):
+        found = trained(spark, texts, labels).probabilities(["some text", ""])
+        assert expected is None or (found >= 0.5).tolist() == [bool(expected)] * 2
+
+
 def test_toxicity_on_held_out_texts(spark, odd):
     rng = random.Random(5)
     parts = ["ka", "lo", "mi", "ne", "ru", "sa", "to", "vi"]
@@ -216,7 +282,7 @@ def test_toxicity_on_held_out_texts(spark, odd):
 
     labels = [i % 2 for i in range(600)]
     texts = [text(y) for y in labels]
-    model = toxicity.fit_model(texts[:400], labels[:400])
+    model = trained(spark, texts[:400], labels[:400])
     predicted = model.probabilities(texts[400:]) >= 0.5
     assert (predicted == np.array(labels[400:], dtype=bool)).mean() > 0.95
     gapped = model.probabilities(["ka lo z.w.o.r.g mi", "ka z w o r g", "ka lo mi", ""])
@@ -225,7 +291,7 @@ def test_toxicity_on_held_out_texts(spark, odd):
     assert toxicity.tolerable_documents(odd, model).columns == odd.columns
 
 
-def test_toxicity_learned_from_some_wrong_labels():
+def test_toxicity_learned_from_some_wrong_labels(spark):
     rng = random.Random(9)
     parts = ["ka", "lo", "mi", "ne", "ru", "sa", "to", "vi"]
     texts = [[("".join(rng.choices(parts, k=rng.randint(1, 5)))) for _ in range(60)] for _ in range(300)]
@@ -234,7 +300,7 @@ def test_toxicity_learned_from_some_wrong_labels():
     wrong = range(1, 120, 6)  # clean texts labelled toxic
     labels = [int(i % 6 == 0 or i in wrong) for i in range(300)]
     texts = [" ".join(t) for t in texts]
-    found = toxicity.fit_model(texts[:240], labels[:240]).probabilities(texts[240:]) >= 0.5
+    found = trained(spark, texts[:240], labels[:240]).probabilities(texts[240:]) >= 0.5
     assert found.tolist() == [i % 6 == 0 for i in range(240, 300)]
 
 
