@@ -5,6 +5,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -36,9 +37,14 @@ def word_model():
     return tokens.tokenizer_file("word_bpe_49k.json")
 
 
-def encoded(model, text):
+@cache
+def tokenizer(model):
     from tokenizers import Tokenizer
-    return Tokenizer.from_str(model).encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_str(model)
+
+
+def encoded(model, text):
+    return tokenizer(model).encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_counts(odd, empty, word_model):
