@@ -257,13 +257,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, most_text
     words = texts.select("_text", "toxic", F.explode(F.array_distinct(spelt)).alias("word")).where("word != ''")
     rates = words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("_toxic"), F.count_if(F.col("toxic") == 0).alias("_clean"))
     rates = rates.withColumn("_suspicious", excess(F.col("_toxic"), F.col("_clean"), n[1] / n[0]) >= 0)
-    clean = {r["word"]: r["_clean"] for r in rates.where("_clean > 0").collect()}
+    clean = dict(zip(*(c.to_pylist() for c in rates.where("_clean > 0").select("word", "_clean").toArrow().columns)))
     suspects = words.where("toxic = 1").join(rates.where("_suspicious"), "word").groupBy("_text").agg(
         F.sort_array(F.collect_list("word")).alias("words"))
     toxic = [r["words"] for r in suspects.orderBy("_text").collect()]
     weights = fit_weights(toxic, clean, n[0]) if clean and toxic else np.zeros(_FEATURES)
-    scored = score_toxicity(texts, ToxicityModel(weights, 1.0, 0.0), raw=True).select("score", "toxic").orderBy("score", "toxic").collect()
-    return ToxicityModel(weights, *_logistic(np.array([r["score"] for r in scored]), np.array([float(r["toxic"]) for r in scored])))
+    scores, toxic = (c.to_numpy() for c in score_toxicity(texts, ToxicityModel(weights, 1.0, 0.0), raw=True)
+                     .select("score", "toxic").toArrow().columns)
+    order = np.lexsort((toxic, scores))
+    return ToxicityModel(weights, *_logistic(scores[order], toxic[order].astype(float)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, raw: bool = False) -> DataFrame:
