@@ -23,7 +23,8 @@ TEXT_LIMITS = {c: 50 for c in ["source", "kpi_key", "sls_mkt_key", "mru_key", "o
 NUMBER_RANGES = {"months": (0, 99), "years": (0, 9999)}
 
 
-def _refs(spark: SparkSession, base_dir: str) -> dict:
+def master_keys(spark: SparkSession, base_dir: str) -> dict:
+    """The master keys that columns of the KPI fact refer to."""
     units = read_table(spark, base_dir, "units")
     catalog = read_table(spark, base_dir, "kpi_catalog")
     return {
@@ -50,7 +51,7 @@ def check_allowed_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_orphan_references(spark: SparkSession, base_dir: str) -> DataFrame:
     """Organisation, product and KPI keys with no master record."""
-    return q.orphans(read_table(spark, base_dir, "kpi_entries"), _refs(spark, base_dir))
+    return q.orphans(read_table(spark, base_dir, "kpi_entries"), master_keys(spark, base_dir))
 
 
 def check_column_limits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def data_quality_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     allowed = F.lit(False)
     for col, values in ALLOWED.items():
         allowed = allowed | q.not_allowed(col, values)
-    flagged = q.orphan_flags(kpi, _refs(spark, base_dir))
+    flagged = q.orphan_flags(kpi, master_keys(spark, base_dir))
     counts = flagged.agg(
         F.count_if(q.any_null(REQUIRED)).alias("required"),
         F.count_if(allowed).alias("allowed"),
