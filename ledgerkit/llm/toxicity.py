@@ -75,9 +75,9 @@ def word_norms(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, _DECAY ** 6))
 
 
-def text_scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
+def text_scores(texts: list[str], weights: np.ndarray, chunk_chars: int = _CHUNK_CHARS) -> np.ndarray:
     """The highest score of any word of each text; 0 for texts without letters."""
-    return np.concatenate([np.zeros(0), *(_scores(chunk, weights) for chunk in text_chunks(texts, _CHUNK_CHARS))])
+    return np.concatenate([np.zeros(0), *(_scores(chunk, weights) for chunk in text_chunks(texts, chunk_chars))])
 
 
 def _scores(texts: list[str], weights: np.ndarray) -> np.ndarray:
@@ -129,8 +129,8 @@ def _kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     place = np.full(_FEATURES, len(distinct))
     place[distinct] = np.arange(len(distinct))
     out = np.zeros((len(words), len(landmarks)))
-    for lo in range(0, len(words), 500):
-        word, which, weight = _word_features(words[lo:lo + 500])
+    for lo in range(0, len(words), 100):
+        word, which, weight = _word_features(words[lo:lo + 100])
         known = place[which] < len(distinct)
         word, which, weight = word[known], which[known], weight[known]
         order = np.argsort(word, kind="stable")
@@ -147,8 +147,9 @@ def _linear_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1
     w = np.zeros(x.shape[1])
     for _ in range(20):
         active = y * (x @ w) < 1
-        a, c = x[active], cost[active]
-        new = np.linalg.solve(ridge * np.eye(len(w)) + (a * c[:, None]).T @ a, (a * c[:, None]).T @ y[active])
+        a = x[active]
+        weighted = (a * cost[active, None]).T
+        new = np.linalg.solve(ridge * np.eye(len(w)) + weighted @ a, weighted @ y[active])
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -164,9 +165,12 @@ def excess(toxic, clean, share: float):
 
 def _frequency(words: list[str], texts: np.ndarray) -> np.ndarray:
     """For each subsequence, the texts of all words that have it."""
-    word, which, _ = _word_features(words)
-    pairs = np.unique(word.astype(np.int64) * _FEATURES + which)
-    return np.bincount(pairs % _FEATURES, texts[pairs // _FEATURES], minlength=_FEATURES)
+    total = np.zeros(_FEATURES)
+    for lo in range(0, len(words), 2000):
+        word, which, _ = _word_features(words[lo:lo + 2000])
+        pairs = np.unique(word.astype(np.int64) * _FEATURES + which)
+        total += np.bincount(pairs % _FEATURES, texts[lo + pairs // _FEATURES], minlength=_FEATURES)
+    return total
 
 
 def fit_weights(toxic: list[list[str]], clean: dict[str, int], n_clean: int, landmarks: int = 200, rounds: int = 4) -> np.ndarray:
@@ -189,7 +193,7 @@ def fit_weights(toxic: list[list[str]], clean: dict[str, int], n_clean: int, lan
     flat = np.array([place[w] for ws in toxic for w in ws])
     bounds = np.cumsum([0] + [len(ws) for ws in toxic])
     for step in range(rounds):
-        scores = text_scores(suspects, weights)
+        scores = text_scores(suspects, weights, _CHUNK_CHARS // 10)
         if step == 0:  # words that several toxic texts share, and hardly any clean ones, are the surest start
             scores = np.maximum(scores, 0) / max(scores.max(), 1e-9) + shared
         scores[ruled_out] = -np.inf
@@ -204,7 +208,7 @@ def fit_weights(toxic: list[list[str]], clean: dict[str, int], n_clean: int, lan
         if step == 0:  # of the words that clean texts have too, only such a sure start remains
             ruled_out = np.array([w in clean and w not in chosen for w in suspects])
         background = [w for w in sampled if w not in chosen]
-        nearest = [w for i in np.argsort(-text_scores(others, weights))[:4000 + len(chosen)] if (w := others[i]) not in chosen]
+        nearest = [w for i in np.argsort(-text_scores(others, weights, _CHUNK_CHARS // 10))[:4000 + len(chosen)] if (w := others[i]) not in chosen]
         negative = sorted(set(background) | set(nearest))
         marks = ([positive[i] for i in rng.permutation(len(positive))[:landmarks // 2]]
                  + nearest[:landmarks // 4] + background[:landmarks // 4])
@@ -219,7 +223,9 @@ def fit_weights(toxic: list[list[str]], clean: dict[str, int], n_clean: int, lan
         root = vectors / np.sqrt(np.maximum(values, 1e-3))
         _, word, _ = letters(["\n\n".join(positive + negative)])
         norms = word_norms(np.bincount(word // 2, minlength=len(positive) + len(negative)))
-        x = _kernel(positive + negative, marks) / norms[:, None] @ root
+        x = _kernel(positive + negative, marks)
+        x /= norms[:, None]
+        x = x @ root
         y = np.array([1.0] * len(positive) + [-1.0] * len(negative))
         svm = _linear_svm(x, y, np.where(y > 0, 0.5 / len(positive), 0.5 / len(negative)) * len(y))
         by_mark = root @ svm[:-1] / own
