@@ -10,7 +10,7 @@ from ledgerkit.session import work_path
 from ledgerkit.sources import workbooks as wb
 from ledgerkit.sources.tables import FACT_SCHEMA, NATURAL_KEY, table_path
 from ledgerkit.streaming import jobs as sj
-from ledgerkit.streaming import store
+from ledgerkit.streaming.batches import BATCH, create_table, read_batches, read_last_batch
 from ledgerkit.streaming.sources import table_stream
 
 # Landed files as stored: one row per uploaded file version.
@@ -34,6 +34,7 @@ def file_arrival_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_latest_values(spark: SparkSession, loads: str, root: str) -> DataFrame:
     stream = table_stream(spark, loads, schema=FACT_SCHEMA)
     latest = sj.latest_values(stream, NATURAL_KEY, ["loaded_at", "entry_id"])
+    create_table(spark, f"{root}/changes", stream.schema)
     q = sj.start_query(latest, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/changes"), mode="update")
     q.awaitTermination()
     current = sj.current_from_increments(spark, f"{root}/changes", stream.schema, NATURAL_KEY)
@@ -48,10 +49,11 @@ def kpi_latest_values_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_dedup(spark: SparkSession, loads: str, root: str) -> DataFrame:
     stream = table_stream(spark, loads, schema=FACT_SCHEMA)
     firsts = sj.first_arrivals(stream, DEDUP_CONTENT, "entry_id")
+    create_table(spark, f"{root}/clean", stream.schema)
     q = sj.start_query(firsts, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/clean", new_only=True),
                        mode="update")
     q.awaitTermination()
-    clean = store.read_increments(spark, f"{root}/clean", stream.schema).drop("_epoch")
+    clean = read_batches(spark, f"{root}/clean", stream.schema).drop(BATCH)
     return clean.select(*KEYED_COLUMNS)
 
 
@@ -62,9 +64,10 @@ def kpi_entries_dedup_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_load_counts(spark: SparkSession, loads: str, root: str) -> DataFrame:
     counts = sj.load_counts(table_stream(spark, loads, schema=FACT_SCHEMA))
+    create_table(spark, f"{root}/counts", counts.schema)
     q = sj.start_query(counts, f"{root}/checkpoint", foreach=sj.counts_batch(f"{root}/counts"), mode="complete")
     q.awaitTermination()
-    return store.read_current(spark, f"{root}/counts", counts.schema)
+    return read_last_batch(spark, f"{root}/counts", counts.schema)
 
 
 def source_load_counts_stream(spark: SparkSession, base_dir: str) -> DataFrame:

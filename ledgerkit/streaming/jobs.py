@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerkit.operators.temporal import latest_per_key
 from ledgerkit.sources import workbooks as wb
-from ledgerkit.streaming import store
+from ledgerkit.streaming.batches import BATCH, read_batches, write_batch
 
 
 def _trigger(writer, every: str | None):
@@ -61,30 +61,27 @@ def first_arrivals(loads: DataFrame, content: Sequence[str], first: str) -> Data
 
 
 def increments_batch(root: str, new_only: bool = False):
-    """foreachBatch function: commit the rows a micro-batch emitted as one increment
-    (a replayed batch is skipped). With ``new_only`` only groups first seen in this
-    batch are kept (see :func:`first_arrivals`)."""
+    """foreachBatch function: write the rows a micro-batch emitted as one increment
+    (a replayed batch replaces its own). With ``new_only`` only groups first seen in
+    this batch are kept (see :func:`first_arrivals`)."""
     def apply(batch: DataFrame, epoch: int) -> None:
-        if store.is_committed(batch.sparkSession, root, epoch):
-            return
         rows = batch
         if new_only:
             rows = rows.filter(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
-        store.commit_increment(rows, root, epoch)
+        write_batch(rows, root, epoch)
     return apply
 
 
 def current_from_increments(spark, root: str, schema, keys: Sequence[str]) -> DataFrame:
-    """The current-value table: per key, the row of the latest committed increment."""
-    inc = store.read_increments(spark, root, schema, "_epoch")
-    return latest_per_key(inc, list(keys), ["_epoch"]).drop("_epoch")
+    """The current-value table: per key, the row of the latest increment."""
+    return latest_per_key(read_batches(spark, root, schema), list(keys), [BATCH]).drop(BATCH)
 
 
 def counts_batch(root: str):
-    """foreachBatch function for a complete-mode aggregate: commit the whole (small)
-    counts table as the version of this batch."""
+    """foreachBatch function for a complete-mode aggregate: write the whole (small)
+    counts table with each batch."""
     def apply(batch: DataFrame, epoch: int) -> None:
-        store.commit_version(batch, root, epoch)
+        write_batch(batch, root, epoch)
     return apply
 
 

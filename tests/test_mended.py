@@ -11,7 +11,7 @@ from ledgerkit.operators.hierarchy import descendants
 from ledgerkit.plans.chain import run_chain
 from ledgerkit.plans.finance import trailing_flow_sums
 from ledgerkit.plans.gates import gate_decisions
-from ledgerkit.streaming import store
+from ledgerkit.streaming import batches
 
 
 def test_deep_tree_is_whole_and_cycle_raises(spark):
@@ -56,6 +56,10 @@ def test_failure_without_text_is_logged(spark, tmp_path):
 
 def test_increments_are_read_with_their_batch(spark, tmp_path):
     df = spark.createDataFrame([(1,)], "x long")
-    for epoch in (0, 1, 1):
-        store.commit_increment(df, str(tmp_path / "t"), epoch)
-    assert sorted(r["_epoch"] for r in store.read_increments(spark, str(tmp_path / "t"), df.schema).collect()) == [0, 1]
+    root = str(tmp_path / "t")
+    batches.create_table(spark, root, df.schema)
+    assert batches.read_batches(spark, root, df.schema).count() == 0
+    for epoch in (0, 1, 1):  # a replayed batch replaces itself
+        batches.write_batch(df, root, epoch)
+    assert sorted(r["batch_id"] for r in batches.read_batches(spark, root, df.schema).collect()) == [0, 1]
+    assert batches.read_last_batch(spark, root, df.schema).collect() == df.collect()
