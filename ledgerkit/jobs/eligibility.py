@@ -27,6 +27,12 @@ def eligibility_sync(spark: SparkSession, base_dir: str) -> DataFrame:
     return el.sync_grid(*_inputs(spark, base_dir), el.SyncOptions(stamp=STAMP))
 
 
+def eligibility_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who the sync leaves out of each open process and why, to object before it runs."""
+    grid, procs, hist, _ = _inputs(spark, base_dir)
+    return el.exclusions(grid, procs, hist)
+
+
 def merge_action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inserted, updated and deleted rows of both merges of the sync."""
     return el.sync_action_counts(*_inputs(spark, base_dir), el.SyncOptions(stamp=STAMP))
@@ -78,25 +84,25 @@ _ELIGIBLE_SQL = """
 op AS (SELECT * FROM merit_processes WHERE NOT is_archived),
 pc AS (SELECT process_id, scope_id, year, eligibility_cutoff, data_cutoff, unnest(company_codes) AS company_code FROM op),
 m AS (
-  SELECT pc.process_id, h.employee_code, pc.scope_id, pc.year, pc.data_cutoff, h.status,
+  SELECT pc.process_id, h.employee_code, pc.scope_id, pc.year, pc.data_cutoff, h.status, h.job_code,
     ROW_NUMBER() OVER (PARTITION BY pc.process_id, h.employee_code ORDER BY h.start_date DESC, h.history_id DESC) AS rn
   FROM pc JOIN employee_history h ON h.company_code = pc.company_code
    AND h.start_date <= pc.eligibility_cutoff AND pc.eligibility_cutoff <= h.end_date
   WHERE h.status IS NOT NULL AND (h.termination_date IS NULL OR h.termination_date >= pc.eligibility_cutoff)),
 e AS (SELECT * FROM m WHERE rn = 1),
 a AS (
-  SELECT e.process_id, e.employee_code, h.company_code, h.country_code, h.job_code, h.nb_months, h.annual_salary,
-    ROW_NUMBER() OVER (PARTITION BY e.process_id, e.employee_code ORDER BY h.start_date DESC, h.history_id DESC) AS rn
-  FROM e JOIN employee_history h ON h.employee_code = e.employee_code
-   AND h.start_date <= e.data_cutoff AND e.data_cutoff <= h.end_date),
+  SELECT pc.process_id, h.employee_code, h.company_code, h.country_code, h.nb_months, h.annual_salary,
+    ROW_NUMBER() OVER (PARTITION BY pc.process_id, h.employee_code ORDER BY h.start_date DESC, h.history_id DESC) AS rn
+  FROM pc JOIN employee_history h ON h.company_code = pc.company_code
+   AND h.start_date <= pc.data_cutoff AND pc.data_cutoff <= h.end_date),
 r AS (
   SELECT employee_code, year, rating_id,
     ROW_NUMBER() OVER (PARTITION BY employee_code, year ORDER BY rated_at DESC, rating_id DESC NULLS LAST) AS rn
   FROM ratings),
 src AS (
   SELECT e.process_id, e.employee_code, e.scope_id, e.status, a.company_code,
-    CASE WHEN a.rn IS NOT NULL THEN COALESCE(a.country_code, '') END AS country_code, a.job_code, r.rating_id,
-    CASE WHEN a.rn IS NOT NULL THEN COALESCE(a.nb_months, 12) END AS nb_months, a.annual_salary
+    COALESCE(a.country_code, '') AS country_code, e.job_code, r.rating_id,
+    COALESCE(a.nb_months, 12) AS nb_months, a.annual_salary
   FROM e LEFT JOIN a ON a.process_id = e.process_id AND a.employee_code = e.employee_code AND a.rn = 1
   LEFT JOIN r ON r.employee_code = e.employee_code AND r.year = e.year AND r.rn = 1),
 g AS (SELECT g.*, g.process_id IN (SELECT process_id FROM op) AS is_open FROM eligibility_grid g)"""
@@ -166,6 +172,25 @@ SELECT g.process_id, g.employee_code, g.scope_id, g.status, g.hidden_flag, g.hid
 FROM eligibility_grid g LEFT JOIN merit_processes p ON p.process_id = g.process_id
 LEFT JOIN r ON r.employee_code = g.employee_code AND r.year = p.year AND r.rn = 1"""
 
+ELIGIBILITY_EXCLUSIONS_SQL = """
+WITH op AS (SELECT * FROM merit_processes WHERE NOT is_archived),
+h AS (
+  SELECT op.process_id, op.eligibility_cutoff AS cutoff, h.* FROM op
+  JOIN employee_history h ON list_contains(op.company_codes, h.company_code)),
+v AS (SELECT * FROM h WHERE start_date <= cutoff AND cutoff <= end_date),
+g AS (SELECT DISTINCT process_id, employee_code FROM eligibility_grid WHERE process_id IN (SELECT process_id FROM op)),
+c AS (SELECT process_id, employee_code FROM h UNION SELECT process_id, employee_code FROM g)
+SELECT process_id, employee_code,
+  CASE WHEN (process_id, employee_code) NOT IN (SELECT (process_id, employee_code) FROM h) THEN 'NOT_IN_SCOPE'
+       WHEN (process_id, employee_code) NOT IN (SELECT (process_id, employee_code) FROM v) THEN 'NOT_EMPLOYED'
+       WHEN (process_id, employee_code) NOT IN (SELECT (process_id, employee_code) FROM v WHERE status IS NOT NULL)
+         THEN 'NO_STATUS' ELSE 'TERMINATED' END AS reason,
+  (process_id, employee_code) IN (SELECT (process_id, employee_code) FROM g) AS in_grid
+FROM c
+WHERE (process_id, employee_code) NOT IN (
+  SELECT (process_id, employee_code) FROM v
+  WHERE status IS NOT NULL AND (termination_date IS NULL OR termination_date >= cutoff))"""
+
 OPTIONAL_SCOPE_FILTER_SQL = "SELECT * FROM eligibility_grid WHERE scope_id = 3"
 
 SNAPSHOT_TABLE_SQL = "SELECT * FROM eligibility_grid"

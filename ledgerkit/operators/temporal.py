@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerkit.operators.keys import with_ids
 
@@ -72,6 +76,63 @@ def interval_overlaps(df: DataFrame, key: str, id_col: str, start: str, end: str
                     F.greatest("_ida", "_idb").alias(f"{id_col}_b"), days.cast("int").alias("overlap_days"))
 
 
+def runs_until(open_rows: list[tuple[int, dict]], day: int, until: int | None) -> Iterator[tuple[dict, int, int]]:
+    """Runs ``(row, first day, last day)`` from ``day`` up to the day before ``until``, or to the
+    end. ``open_rows`` holds last days and rows, the one that counts first at the end; rows
+    that are over are taken off."""
+    while open_rows and (until is None or day < until):
+        end, row = open_rows[-1]
+        last = end if until is None else min(end, until - 1)
+        if last >= day:
+            yield row, day, last
+            day = last + 1
+        if end < day:
+            open_rows.pop()
+
+
+def without_overlaps(df: DataFrame, key: str, id_col: str, start: str, end: str) -> DataFrame:
+    """Cut validity intervals so that at most one row per ``key`` is valid on any day: of the
+    valid ones the latest to start, then the highest id.
+
+    ``start`` and ``end`` (dates, both inclusive) are replaced by ``valid_from`` and ``valid_to``. A
+    row that is interrupted gives a run on either side, one that never counts gives none;
+    rows with a null bound or an inverted interval are left out.
+
+    One pass over the rows sorted by key, start and id. It holds only rows that can still count
+    after the current one, which all end on different days, so a key with very many rows takes
+    no more memory than a short one."""
+    kept = [c for c in df.columns if c not in (start, end)]
+    schema = T.StructType([*df.select(*kept).schema.fields, T.StructField("valid_from", T.DateType()),
+                           T.StructField("valid_to", T.DateType())])
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, day, open_rows, out_schema = None, 0, [], None
+        for batch in chain(batches, [None]):
+            runs = []
+            if batch is None:
+                runs += runs_until(open_rows, day, None)
+            else:
+                out_schema = pa.schema([*[batch.schema.field(c) for c in kept],
+                                        pa.field("valid_from", pa.date32()), pa.field("valid_to", pa.date32())])
+                for row in batch.to_pylist():
+                    first, last = row[start].toordinal(), row[end].toordinal()
+                    same = row[key] == current
+                    runs += runs_until(open_rows, day, first if same else None)
+                    if not same:
+                        open_rows.clear()
+                    while open_rows and open_rows[-1][0] <= last:
+                        open_rows.pop()
+                    open_rows.append((last, row))
+                    current, day = row[key], first
+            if runs:
+                yield pa.RecordBatch.from_pylist([
+                    {**row, "valid_from": dt.date.fromordinal(a), "valid_to": dt.date.fromordinal(b)}
+                    for row, a, b in runs], schema=out_schema)
+
+    rows = df.filter(F.col(start) <= F.col(end)).repartition(key).sortWithinPartitions(key, start, id_col)
+    return rows.mapInArrow(sweep, schema)
+
+
 def latest(df: DataFrame, order_by: Sequence[str | Column], n: int = 1) -> DataFrame:
     """``TOP(n) ... ORDER BY ... DESC``: the ``n`` latest rows by ``order_by`` (give a
     tie-breaker). Planned as a top-k (each partition keeps n rows), not a full sort."""

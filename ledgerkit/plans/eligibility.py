@@ -14,7 +14,7 @@ from ledgerkit.functions.periods import ntz
 from ledgerkit.functions.text import optional_eq
 from ledgerkit.operators.joins import checked_broadcast
 from ledgerkit.operators.merge import merge_changes, update_from
-from ledgerkit.operators.temporal import latest_per_key, point_in_time
+from ledgerkit.operators.temporal import latest_per_key, point_in_time, valid_at
 
 GRID_KEY = ["process_id", "employee_code"]
 ATTRIBUTES = ["company_code", "country_code", "job_code", "nb_months"]
@@ -54,37 +54,69 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
                           ["employee_code", "year"], ["rated_at", "rating_id"])
 
 
+def history_in_scope(processes: DataFrame, history: DataFrame) -> DataFrame:
+    """History rows of each process's companies, with ``process_id``, ``scope_id``, ``year``
+    and both cutoffs. The exploded process-company list is a size-checked broadcast, so the
+    history is joined map-side even when one company holds most employees."""
+    pc = checked_broadcast(process_companies(processes).select(
+        "process_id", "scope_id", "year", "eligibility_cutoff", "data_cutoff", "company_code"))
+    return history.join(pc, "company_code")
+
+
+def employed_at(cutoff: str) -> F.Column:
+    """The history row is valid on the day of ``cutoff``; false where a bound is null."""
+    return F.coalesce(valid_at(F.col(cutoff), F.col("start_date"), F.col("end_date")), F.lit(False))
+
+
+def not_terminated() -> F.Column:
+    return F.col("termination_date").isNull() | (F.col("termination_date") >= F.col("eligibility_cutoff"))
+
+
 def eligible_rows(processes: DataFrame, history: DataFrame, ratings: DataFrame,
                   opts: SyncOptions) -> DataFrame:
     """Eligible (process, employee) pairs with status, attributes, rating and salary.
 
     Eligible: a history row of a scope company valid at the eligibility cutoff, with a
-    status and not terminated before the cutoff (latest start, then highest id, wins).
-    The exploded process-company list is a size-checked broadcast, so the history is
-    joined map-side even when one company holds most employees."""
-    procs = open_processes(processes, opts)
-    pc = checked_broadcast(process_companies(procs).select(
-        "process_id", "scope_id", "year", "eligibility_cutoff", "data_cutoff", "company_code"))
-    hist = history.filter(F.col("status").isNotNull())
-    m = point_in_time(pc, hist, ["company_code"], "eligibility_cutoff")
-    m = m.filter(F.col("termination_date").isNull() | (F.col("termination_date") >= F.col("eligibility_cutoff")))
-    pick = latest_per_key(
-        m.select(*GRID_KEY, "scope_id", "year", "data_cutoff", "start_date", "history_id", "status"),
-        GRID_KEY, ["start_date", "history_id"]).drop("start_date", "history_id")
-    attrs = history_as_of(pick.select(*GRID_KEY, "data_cutoff"), history, "data_cutoff").select(
-        *GRID_KEY, *[F.col(c).alias(f"_a_{c}") for c in ATTRIBUTES], "annual_salary",
-        F.lit(True).alias("_attr"))
-    rows = pick.join(attrs, GRID_KEY, "left")
+    status and not terminated before the cutoff; it gives status and job. Company, country,
+    months and salary come from a scope company's row valid at the data cutoff, whatever its
+    status. Of several rows the latest start, then the highest id, wins. Both are picked by
+    one aggregate, which combines before its shuffle."""
+    rows = history_in_scope(open_processes(processes, opts), history)
+    order = F.struct("start_date", "history_id")
+    eligible = employed_at("eligibility_cutoff") & F.col("status").isNotNull() & not_terminated()
+    picked = rows.groupBy(*GRID_KEY, "scope_id", "year").agg(
+        F.max_by(F.struct("status", "job_code"), F.when(eligible, order)).alias("_e"),
+        F.max_by(F.struct("company_code", "country_code", "nb_months", "annual_salary"),
+                 F.when(employed_at("data_cutoff"), order)).alias("_a")).filter(F.col("_e").isNotNull())
     rating = latest_ratings(ratings).select("employee_code", "year", "rating_id")
-    rows = rows.join(rating, ["employee_code", "year"], "left")
-    found = F.col("_attr").isNotNull()
-    return rows.select(
-        *GRID_KEY, "scope_id", "status",
-        F.col("_a_company_code").alias("company_code"),
-        F.when(found, F.coalesce("_a_country_code", F.lit(""))).alias("country_code"),
-        F.col("_a_job_code").alias("job_code"), "rating_id",
-        F.when(found, F.coalesce("_a_nb_months", F.lit(12))).alias("nb_months"),
-        "annual_salary")
+    return picked.join(rating, ["employee_code", "year"], "left").select(
+        *GRID_KEY, "scope_id", "_e.status", "_a.company_code",
+        F.coalesce("_a.country_code", F.lit("")).alias("country_code"), "_e.job_code", "rating_id",
+        F.coalesce("_a.nb_months", F.lit(12)).alias("nb_months"), "_a.annual_salary")
+
+
+def exclusions(grid: DataFrame, processes: DataFrame, history: DataFrame,
+               opts: SyncOptions = SyncOptions()) -> DataFrame:
+    """Who is left out of each open process, and the first reason that applies.
+
+    Candidates have a history row in the process's companies or a row in the grid. Reasons:
+    ``NOT_IN_SCOPE`` (no history in these companies), ``NOT_EMPLOYED`` (none valid at the
+    eligibility cutoff), ``NO_STATUS`` (no valid row has a status), ``TERMINATED`` (all of those
+    ended before the cutoff). Rows with ``in_grid`` are those that :func:`sync_grid` deletes."""
+    procs = open_processes(processes, opts)
+    employed = employed_at("eligibility_cutoff")
+    rated = employed & F.col("status").isNotNull()
+    no = F.lit(False)
+    found = history_in_scope(procs, history).select(
+        *GRID_KEY, F.lit(True).alias("in_scope"), employed.alias("employed"), rated.alias("rated"),
+        (rated & not_terminated()).alias("eligible"), no.alias("in_grid"))
+    listed = grid.join(checked_broadcast(procs.select("process_id")), "process_id", "left_semi").select(
+        *GRID_KEY, *[no.alias(c) for c in ("in_scope", "employed", "rated", "eligible")], F.lit(True).alias("in_grid"))
+    flags = found.unionByName(listed).groupBy(*GRID_KEY).agg(
+        *[F.bool_or(c).alias(c) for c in found.columns if c not in GRID_KEY])
+    reason = (F.when(~F.col("in_scope"), "NOT_IN_SCOPE").when(~F.col("employed"), "NOT_EMPLOYED")
+              .when(~F.col("rated"), "NO_STATUS").otherwise("TERMINATED"))
+    return flags.filter(~F.col("eligible")).select(*GRID_KEY, reason.alias("reason"), "in_grid")
 
 
 def hidden_flag(status: str = "status") -> F.Column:
