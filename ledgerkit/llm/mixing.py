@@ -50,18 +50,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), share: fl
     Returns ``doc_id, size`` (words), ``source_size, target`` (of the document's source) and
     ``taken``. Sources in code point order weigh ``weights``, repeating, null last. A source
     whose target exceeds its size is first taken whole, as often as it fits. The rest comes
-    from the documents with the largest sampling keys ``u ** (1 / quality)``, ``u`` a hashed
+    from the documents with the smallest exponential keys ``-log(u) / quality``, ``u`` a hashed
     random number, until their running sum of words reaches the target; the last document is
-    taken in part, so every source meets its target to the word.
+    taken in part, so every source meets its target to the word. The keys are compared by their
+    logarithms, which lie apart whatever the qualities are: no unit of them holds over 37% of the rows.
 
     Null texts and texts without words have size 0 and nothing taken. Rows with equal
     ``doc_id`` and text share one key and are taken one after another; other columns are
     ignored. An empty table gives an empty result.
     """
     weight = readable_share(F.col("text")) if quality is None else quality
+    waiting = F.greatest(-F.log(hashed_unit(seed, "doc_id")), F.lit(2.0 ** -54))
     rows = docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        (1 - F.pow(hashed_unit(seed, "doc_id"), 1 / weight)).alias("key"))
+        (F.log(waiting) - F.log(weight)).alias("key"))
     checkpoint_root(docs.sparkSession)
     rows = rows.checkpoint()
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")),
