@@ -165,7 +165,8 @@ def score_texts(docs: DataFrame, train: Column, vocabulary: bytes, whole_words:
     ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score`` (the sum of
     log10((c + 0.5) / (N + 0.5 (V + 1))) over tokens, c their count in training, N all and V
     distinct training tokens) and ``score``, the log10 probability under the lattice, in which a
-    word's own arc has the share ``whole_words``.
+    word's own arc has the share ``whole_words``. After each word the text ends with the share of
+    ends among training tokens.
 
     Counts of frequent words go to every task; rare ones are joined, so nothing that grows with
     the corpus is held in one place. Null texts are empty, repeated rows are scored apart, other
@@ -189,18 +190,20 @@ def score_texts(docs: DataFrame, train: Column, vocabulary: bytes, whole_words:
     head = words.where(octave >= lowest).collect()  # at most HEAD_WORDS rows
     lattice = Lattice(piece_probabilities(words, vocabulary, {bytes(r["word"]): r["count"] for r in head}))
 
+    end_share = (ends + 0.5) / (total + 1)  # the words share the rest
+
     def word_scores(found: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
-        spelled = np.log10(1 - whole_words) + lattice.log_probabilities(found) / np.log(10)
+        spelled = np.log(1 - whole_words) + lattice.log_probabilities(found)
         with np.errstate(divide="ignore"):
-            whole = np.log10(whole_words * counts / max(total, 1))
-        return base, np.logaddexp(spelled * np.log(10), whole * np.log(10)) / np.log(10)
+            whole = np.log(whole_words * counts / max(total - ends, 1))
+        return base, (np.log1p(-end_share) + np.logaddexp(spelled, whole)) / np.log(10)
 
     head_words = [bytes(r["word"]) for r in head]
     head_counts = np.array([r["count"] for r in head], dtype=np.float64)
     head_base, head_score = word_scores(head_words, head_counts)
     end_base = float(np.log10((ends + 0.5) / (total + 0.5 * (distinct + 1))))
-    end_score = float(np.log10((ends + 0.5) / (total + 1)))
+    end_score = float(np.log10(end_share))
     shared = spark.sparkContext.broadcast((head_words, np.column_stack([head_base, head_score, head_counts > 0])))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
