@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import connected_components
+from ledgerkit.llm.running import join_per_key
 from ledgerkit.session import checkpoint_root
 
 SHARD_ROWS = 1_000
@@ -180,13 +181,19 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
         "embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.where("vec_id is not null and label is not null").where(usable)
             .select(F.col("vec_id").cast("long"), "label", "embedding").distinct()
-            .withColumn("width", F.size("embedding")).checkpoint())
-    by_label = rows.groupBy("label", "width").agg(F.count("*").alias("n"))
-    largest = by_label.agg(F.max("n")).first()[0] or 0
-    widths = [r["width"] for r in rows.groupBy("width").agg(F.count("*").alias("n")).orderBy(F.desc("n")).limit(20).collect()]
+            .withColumns({"width": F.size("embedding"), "_hash": F.xxhash64("label", "embedding"),
+                          "_hash2": F.xxhash64(F.lit(1), "label", "embedding")}).checkpoint())
+    # Equal vectors are sought once; the pair of hashes tells them apart.
+    distinct = rows.groupBy("_hash", "_hash2").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("n"),
+        *[F.first(c).alias(c) for c in ("label", "embedding", "width")]).checkpoint()
+    by_label = distinct.groupBy("label", "width").agg(F.count("*").alias("vectors"))
+    largest, total = by_label.agg(F.max("vectors")).first()[0] or 0, rows.count()
+    widths = [r["width"] for r in distinct.groupBy("width").agg(F.count("*").alias("vectors"))
+              .orderBy(F.desc("vectors")).limit(20).collect()]
     centres, audited = {}, {}
     for width in widths:
-        sample = rows.where(F.col("width") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(_SAMPLE_ROWS)
+        sample = distinct.where(F.col("width") == width).orderBy(F.xxhash64("vec_id"), "vec_id").limit(_SAMPLE_ROWS)
         table = sample.select("embedding", F.xxhash64("label").alias("kind")).toArrow()
         units = unit_rows(table["embedding"])
         centres[width] = distinct_centres(fit_centres(units, min(-(-largest // SHARD_ROWS), _SAMPLE_ROWS // 5)), threshold)
@@ -204,7 +211,7 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
 
     needed = {}
     if audited:
-        compared = rows.select("width", "embedding", F.xxhash64("label").alias("kind")).mapInArrow(audit, "width int, overlap long")
+        compared = distinct.select("width", "embedding", F.xxhash64("label").alias("kind")).mapInArrow(audit, "width int, overlap long")
         needed = {r["width"]: r["n"] for r in compared.groupBy("width").agg(F.max("overlap").alias("n")).collect()}
 
     def deal(batches):
@@ -220,8 +227,9 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
                                           names=[*part.schema.names, "shard", "home"])
 
     kinds = dict(rows.dtypes)
-    shards = rows.mapInArrow(deal, f"vec_id long, label {kinds['label']}, embedding {kinds['embedding']}, width int, "
-                                   "shard long, home boolean")
+    shards = (distinct.select("vec_id", "label", "embedding", "width", "_hash", "n")
+              .mapInArrow(deal, f"vec_id long, label {kinds['label']}, embedding {kinds['embedding']}, width int, "
+                                "_hash long, n long, shard long, home boolean"))
     key = ["label", "width", "shard"]
     blocks = shards.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(F.ceil(F.count("*") / _BLOCK_ROWS).alias("blocks"))
     placed = (shards.join(blocks, [F.col(k) == F.col(f"_{k}") for k in key]).drop(*[f"_{k}" for k in key])
@@ -239,7 +247,7 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     sought = placed.withColumn("block", F.explode(everywhere)).join(graph, F.col("vec_id") == F.col("_id"))
 
     def link(table: pa.Table) -> pa.Table:
-        ids, units = table["vec_id"].to_numpy(), unit_rows(table["embedding"])
+        ids, copies, units = table["vec_id"].to_numpy(), table["n"].to_numpy(), unit_rows(table["embedding"])
         member = np.flatnonzero(table["own"].to_numpy() == table["block"].to_numpy())
         query = np.flatnonzero(table["home"].to_numpy(zero_copy_only=False))
         links, group = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
@@ -248,17 +256,24 @@ def near_groups(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
             for i, near in zip(query[some], linked):
                 others = member[found[near]]
                 others = others[ids[others] != ids[i]]
-                links[i] = len(others)
+                links[i] = copies[others].sum()
                 if (group[others] != group[i]).any():
                     joined = np.unique(np.append(group[others], group[i]))
                     group[np.isin(group, joined)] = joined[0]
         heads = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(heads, group, ids)
-        return pa.table({"_vec": ids, "links": links, "head": heads[group]})
-
-    found = sought.groupBy(*key, "block").applyInArrow(link, "_vec long, links long, head long").checkpoint()
-    counts = found.groupBy("_vec").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.select("_vec", "head"))
+        return pa.table({"_vec": ids, "_key": table["_hash"], "links": links, "head": heads[group]})
+
+    found = sought.groupBy(*key, "block").applyInArrow(link, "_vec long, _key long, links long, head long").checkpoint()
+    # A vector is linked with its copies and with all copies of what its first copy is linked with.
+    others = found.groupBy("_vec", "_key").agg(F.sum("links").alias("links"))
+    per_vector = (distinct.join(others, (F.col("vec_id") == F.col("_vec")) & (F.col("_hash") == F.col("_key")))
+                  .select(F.col("_hash").alias("_a"), F.col("_hash2").alias("_b"), F.col("vec_id").alias("first_id"), "n",
+                          (F.col("links") + F.col("n") - 1).alias("links")).checkpoint())
+    members = join_per_key(rows.select("vec_id", "_hash", "_hash2"), per_vector,
+                           (F.col("_hash") == F.col("_a")) & (F.col("_hash2") == F.col("_b")), "n", total).checkpoint()
+    counts = members.groupBy(F.col("vec_id").alias("_vec")).agg(F.sum("links").alias("links"))
+    groups = connected_components(found.select("_vec", "head").union(members.select("vec_id", "first_id")))
     component = F.coalesce("component", F.col("vec_id").cast("long"))
     return (vectors.select("vec_id").join(counts, F.col("vec_id") == F.col("_vec"), "left")
             .join(groups, F.col("vec_id") == F.col("node"), "left")

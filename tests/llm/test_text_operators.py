@@ -165,6 +165,25 @@ def test_links_between_many_shards(spark, monkeypatch, size):
     assert [found[i] for i in range(1200)] == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
 
 
+def test_links_of_many_equal_vectors(spark):
+    near = [1.0, 0.1]  # linked with the copies of [1, 0]
+    vectors = spark.range(1, 3001).selectExpr("id as vec_id", "1 as label", "array(1d, 0d) as embedding").union(
+        spark.createDataFrame([(0, 1, near), (5000, 1, near), (5001, 1, [0.0, 1.0])], "vec_id long, label int, embedding array<double>"))
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.near_groups(vectors).collect()}
+    assert found == {**{i: (3001, 0) for i in [0, *range(1, 3001), 5000]}, 5001: (0, 5001)}
+
+
+def test_keys_of_poor_texts_lie_apart(spark):
+    docs = spark.range(20_000).selectExpr("id as doc_id", "'1 2' as text", "'a' as source")
+    slices = []
+    running_totals = mixing.running_totals
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(mixing, "running_totals", lambda df, *rest: slices.append(df) or running_totals(df, *rest))
+        mixing.mix_sources(docs)
+    largest = slices[0].groupBy(F.floor(F.col("key") * 32)).count().agg(F.max("count")).first()[0]
+    assert largest < 20_000 / 32 * 0.6
+
+
 def test_mixture_meets_targets(spark, odd, empty):
     docs = spark.createDataFrame([(i, "w " * (i % 7 + 1), "abc"[i % 3] if i % 10 else None) for i in range(300)]
                                  + [(1000, "w " * 20, "small")], "doc_id long, text string, source string")
