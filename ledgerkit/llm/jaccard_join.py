@@ -8,7 +8,9 @@ Which mix of the two is cheapest depends on the size band and on how many sets l
 
 Sets that share an indexed segment are candidates. A parity sketch of each set bounds the
 difference of two sets from below, which rules out those that share no more than a passage. What
-remains hangs together in small clusters, within which the sets themselves are compared.
+remains hangs together in small clusters, within which the sets themselves are compared. Large
+clusters are cut into blocks; a few sets of the cluster are compared with every block, which joins
+most near copies in one part, and only sets outside it are then compared between blocks.
 """
 
 from __future__ import annotations
@@ -22,10 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerkit.llm.components import connected_components
+from ledgerkit.llm.running import join_per_key
 from ledgerkit.llm.words import mix, shingle_sets
 from ledgerkit.session import checkpoint_root
 
 _BLOCK = 1024
+# Sets of each cluster that are compared with all its blocks.
+_HEADS = 8
 _MOST_RUNS = 1_000_000
 # Cost of comparing two sketches, where sorting an index row costs 1.
 _PAIR_COST = 0.02
@@ -114,13 +119,13 @@ def group_possible(sketches: list[bytes], sizes: np.ndarray, percent: int) -> np
     return group
 
 
-def group_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
+def group_sets(sets: list[np.ndarray], percent: int, known: np.ndarray | None = None) -> np.ndarray:
     """The group of each set, joined by chains of pairs that reach the threshold. Sets are taken by
-    size; pairs that can't reach it or are already in one group are skipped."""
+    size; pairs that can't reach it or are already in one group, also one of ``known``, are skipped."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes = np.array([len(sets[i]) for i in order])
     sketches = [parity_sketch(sets[i]) for i in order]
-    group = np.arange(len(order))
+    group = np.arange(len(order)) if known is None else np.unique(known, return_inverse=True)[1][order]
     start, rows = 0, None
     for i in range(1, len(order)):
         low = int(np.searchsorted(sizes[:i], -(-int(sizes[i]) * percent // 100)))
@@ -253,27 +258,54 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     near = shared.repartition("entry").sortWithinPartitions("entry", "key").mapInArrow(link_possible, "a long, b long")
     clusters = connected_components(near)
 
-    # Each cluster holds every link of its sets. Large ones are cut into blocks, compared two by two.
-    sizes = clusters.groupBy(F.col("component").alias("_cluster")).agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    members = (clusters.join(sizes, F.col("component") == F.col("_cluster"))
-               .join(firsts, F.col("node") == F.col("key"))
-               .select("first_id", "key", "component", "blocks", F.pmod("key", "blocks").alias("block"))
-               .join(texts, F.col("first_id") == F.col("doc_id"))
-               .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-               .select("component", F.least("block", "_other").alias("i"), F.greatest("block", "_other").alias("j"),
-                       "first_id", "key", "text"))
+    # Each cluster holds every link of its sets.
+    sizes = (clusters.groupBy(F.col("component").alias("_cluster")).agg(F.count("*").alias("members"))
+             .withColumn("blocks", F.ceil(F.col("members") / _BLOCK)))
+    heads = (clusters.groupBy("component", F.pmod(F.xxhash64("node"), F.lit(_HEADS))).agg(F.min("node").alias("_head"))
+             .select("_head"))
+    total = clusters.count()
+    members = (join_per_key(clusters, sizes, F.col("component") == F.col("_cluster"), "members", total)
+               .join(heads, F.col("node") == F.col("_head"), "left")
+               .join(firsts.select("key", "first_id"), F.col("node") == F.col("key"))
+               .select("first_id", "key", "component", "blocks", F.pmod("key", "blocks").alias("block"),
+                       F.col("_head").isNotNull().alias("head")).checkpoint())
 
     def compare(table: pa.Table) -> pa.Table:
         found = list(shingle_sets(table["text"].to_pylist(), width))
         right = [i for i, key in enumerate(table["key"].to_pylist()) if len(found[i]) and _set_key(found[i]) == key]
-        ids = table["first_id"].to_numpy()[right]
-        groups = group_sets([found[i] for i in right], percent) if right else np.zeros(0, dtype=np.int64)
+        ids, parts = table["first_id"].to_numpy()[right], table["part"].to_numpy()[right]
+        groups = group_sets([found[i] for i in right], percent, parts) if right else np.zeros(0, dtype=np.int64)
         heads = np.full(len(ids), np.iinfo(np.int64).max)
         np.minimum.at(heads, groups, ids)
         linked = heads[groups] != ids
         return pa.table({"a": ids[linked], "b": heads[groups][linked]})
 
-    groups = connected_components(members.groupBy("component", "i", "j").applyInArrow(compare, "a long, b long"))
+    def compared(placed: DataFrame, *place: str) -> DataFrame:
+        whole = placed.join(texts, F.col("first_id") == F.col("doc_id"))
+        return (whole.select("component", "first_id", "key", "part", "text", F.explode("places").alias("_place"))
+                .select("component", "first_id", "key", "part", "text", *[F.col(f"_place.{c}").alias(c) for c in place])
+                .groupBy("component", *place).applyInArrow(compare, "a long, b long"))
+
+    blocks = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    within = F.when(F.col("head"), blocks).otherwise(F.array("block"))
+    links = compared(members.select("*", F.col("first_id").alias("part"),
+                                    F.transform(within, lambda b: F.struct(b.alias("block"))).alias("places")), "block").checkpoint()
+    groups = connected_components(links)
+    if (members.agg(F.max("blocks")).first()[0] or 0) > 1:
+        parts = (members.where("blocks > 1").join(groups.toDF("_node", "_part"), F.col("first_id") == F.col("_node"), "left")
+                 .select("first_id", "key", "component", "blocks", "block", F.coalesce("_part", "first_id").alias("part")))
+        # Sets outside the largest part of their cluster are dealt to blocks of their own.
+        open_clusters = (parts.groupBy("component", "part").agg(F.count("*").alias("n"))
+                         .groupBy(F.col("component").alias("_cluster")).agg(
+                             F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("members"),
+                             F.ceil((F.sum("n") - F.max("n")) / _BLOCK).alias("rests")).where("rests > 0"))
+        left = join_per_key(parts, open_clusters, F.col("component") == F.col("_cluster"), "members", total)
+        rest = F.pmod(F.xxhash64("key"), "rests")
+        pair = lambda r, b: F.struct(r.alias("rest"), b.alias("block"))
+        met = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rests") - 1), lambda r: pair(r, F.col("block")))
+        sent = F.transform(F.filter(blocks, lambda b: b != F.col("block")), lambda b: pair(rest, b))
+        places = F.when(F.col("part") == F.col("main"), met).otherwise(F.concat(met, sent))
+        groups = connected_components(links.union(compared(left.withColumn("places", places), "rest", "block")))
     return (sets.join(firsts.select(F.col("key").alias("_key"), "first_id"), F.col("key") == F.col("_key"), "left")
             .join(groups, F.col("first_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce(

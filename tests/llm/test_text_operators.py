@@ -132,6 +132,26 @@ def test_similarity_join_equals_brute_force(spark, odd, empty):
     assert jaccard_join.distinct_documents(odd).columns == odd.columns
 
 
+def test_similarity_join_of_large_clusters(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_BLOCK", 6)
+    monkeypatch.setattr(jaccard_join, "_HEADS", 2)
+    rng, texts = random.Random(8), {}
+    base = [f"w{rng.randrange(500)}" for _ in range(200)]
+    for i in range(90):  # near copies of one text, and a chain that leads away from it
+        words = list(base)
+        for _ in range(rng.randrange(5)):
+            words[rng.randrange(200)] = f"w{rng.randrange(500)}"
+        texts[i] = words
+        if i % 3 == 0:
+            at = rng.randrange(195)
+            base[at:at + 5] = [f"w{rng.randrange(500)}" for _ in range(5)]
+    sets = {i: {tuple(w[k:k + 4]) for k in range(len(w) - 3)} for i, w in texts.items()}
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    for percent in (85, 93):
+        found = {r["doc_id"]: r["component_id"] for r in jaccard_join.similar_groups(docs, percent=percent).collect()}
+        assert found == brute_groups(sets, percent)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(101, 100), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
