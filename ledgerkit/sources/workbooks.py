@@ -4,9 +4,11 @@ across partitions), never on the driver."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
+from itertools import chain, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from ledgerkit.sources.xlsx import read_sheets
 
 CELL_SCHEMA = ("path string, modification_time timestamp_ntz, sheet string, row_no int, "
                "col int, header string, cell string, error string")
+# Cells that a task gathers before it hands them on.
+CELLS_PER_BATCH = 10_000
 
 
 def file_name(path: Column | str = "path") -> Column:
@@ -49,28 +53,39 @@ def latest_versions(files: DataFrame) -> DataFrame:
                         ["path", "modification_time"], "left_semi", null_safe=False)
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["path", "modification_time", "sheet", "row_no", "col", "header", "cell", "error"]
+def _workbook_cells(path: str, mtime: dt.datetime, content: bytes) -> Iterator[tuple]:
+    """Rows of ``CELL_SCHEMA`` for one workbook."""
+    try:
+        sheets = list(read_sheets(content))
+    except Exception as exc:
+        yield path, mtime, None, None, None, None, None, f"{type(exc).__name__}: {exc}"
+        return
+    for sheet, rows in sheets:
+        if not rows:  # an empty sheet still shows that it is there
+            yield path, mtime, sheet, 0, None, None, None, None
+            continue
+        header = rows[0]
+        for col, text in header.items():
+            yield path, mtime, sheet, 0, col, text, text, None
+        for n, row in enumerate(rows[1:], start=1):
+            for col, text in header.items():
+                cell = row.get(col)
+                yield path, mtime, sheet, n, col, text, None if cell == "NULL" else cell, None
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cells in batches of at most ``CELLS_PER_BATCH``, so that a task holds the cells of a few
+    workbooks, however many files reach it at once."""
     for batch in batches:
-        out = []
-        for path, mtime, content in zip(batch["path"], batch["modification_time"], batch["content"]):
-            try:
-                sheets = list(read_sheets(bytes(content)))
-            except Exception as exc:
-                out.append((path, mtime, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
-                continue
-            for sheet, rows in sheets:
-                if not rows:  # an empty sheet still shows that it is there
-                    out.append((path, mtime, sheet, 0, None, None, None, None))
-                    continue
-                header = rows[0]
-                for col, text in header.items():
-                    out.append((path, mtime, sheet, 0, col, text, text, None))
-                for n, row in enumerate(rows[1:], start=1):
-                    for col, text in header.items():
-                        cell = row.get(col)
-                        out.append((path, mtime, sheet, n, col, text, None if cell == "NULL" else cell, None))
-        yield pd.DataFrame(out, columns=cols).astype({"row_no": "Int32", "col": "Int32"})
+        path, mtime = batch.schema.field("path"), batch.schema.field("modification_time")
+        text = path.type
+        schema = pa.schema([path, mtime, ("sheet", text), ("row_no", pa.int32()), ("col", pa.int32()),
+                            ("header", text), ("cell", text), ("error", text)])
+        files = zip(*[batch.column(c) for c in ("path", "modification_time", "content")])
+        cells = chain.from_iterable(_workbook_cells(*[v.as_py() for v in file]) for file in files)
+        while part := list(islice(cells, CELLS_PER_BATCH)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(zip(*part), schema)], schema=schema)
 
 
 def _ship_by_value() -> None:
@@ -90,7 +105,7 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     and absent cells become NULL, empty text stays empty). A file that cannot be read
     yields one row with its ``error`` set and no cells."""
     _ship_by_value()
-    return files.select("path", "modification_time", "content").mapInPandas(_parse_batches, CELL_SCHEMA)
+    return files.select("path", "modification_time", "content").mapInArrow(_parse_batches, CELL_SCHEMA)
 
 
 def sheet_rows(cells: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ import io
 import re
 import zipfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerkit.jobs import workbooks as jobs
+from ledgerkit.sources import workbooks as wb
 from ledgerkit.sources.tables import read_table
 from tests.oracle import assert_matches
 
@@ -81,7 +83,6 @@ def test_consolidate_and_checks(spark, sf001):
 
 
 def test_unreadable_files_quarantined(spark, sf001):
-    from ledgerkit.sources import workbooks as wb
     files = read_table(spark, sf001, "landed_files")
     cells = wb.parse_workbooks(files)
     errors = {r.path for r in wb.quarantine(cells).collect()}
@@ -106,3 +107,13 @@ def test_quarantine_lists_truncated_workbooks(spark, tmp_path, sf001):
     pq.write_table(pa.Table.from_pylist([good, bad]), str(folder / "landed_files.parquet"))
     got = [(r.path, r.error.split(":")[0]) for r in jobs.workbook_quarantine(spark, str(folder)).collect()]
     assert got == [("landing/x/broken.xlsx", "BadZipFile")]
+
+
+def test_cells_are_handed_on_while_files_are_read(sf001):
+    files = pq.read_table(f"{sf001}/landed_files.parquet", columns=["path", "modification_time", "content"])
+    many = pa.concat_tables([files] * 20).combine_chunks().to_batches()
+    assert len(many) == 1
+    parts = [part.num_rows for part in wb._parse_batches(iter(many))]
+    one = sum(part.num_rows for part in wb._parse_batches(iter(files.combine_chunks().to_batches())))
+    assert sum(parts) == 20 * one
+    assert max(parts) <= 10_000 < sum(parts)
