@@ -1,6 +1,7 @@
 """Workbook jobs checked against a brute-force reading of the same files (regular
 expressions over the sheet XML, written only for these tests)."""
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -117,3 +118,19 @@ def test_cells_are_handed_on_while_files_are_read(sf001):
     one = sum(part.num_rows for part in wb._parse_batches(iter(files.combine_chunks().to_batches())))
     assert sum(parts) == 20 * one
     assert max(parts) <= 10_000 < sum(parts)
+
+
+def test_cells_of_one_large_master_workbook_come_in_parts():
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    # A made-up master sheet: a header and 6,000 records of two columns.
+    row = '<row><c t="inlineStr"><is><t>{}</t></is></c><c t="inlineStr"><is><t>{}</t></is></c></row>'
+    rows = [row.format("Document", "Variant"), *[row.format(f"D{i}", "V1") for i in range(6000)]]
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {main}><sheets><sheet name="Invoices"/></sheets></workbook>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {main}><sheetData>{"".join(rows)}</sheetData></worksheet>')
+    file = pa.RecordBatch.from_pylist([{"path": "a.xlsx", "modification_time": dt.datetime(2025, 1, 1), "content": out.getvalue()}])
+    parts = list(wb._parse_batches(iter([file])))
+    assert [part.num_rows for part in parts] == [10_000, 2002]
+    last = parts[-1].to_pylist()[-2]
+    assert (last["sheet"], last["row_no"], last["header"], last["cell"]) == ("Invoices", 6000, "Document", "D5999")
