@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerkit.operators.joins import checked_broadcast
+from ledgerkit.operators.joins import counted_broadcast
 
 
 def to_date_totals(df: DataFrame, series: Sequence[str], rep_month: int, rep_quarter: int,
@@ -46,9 +46,10 @@ def signed_remap(df: DataFrame, mapping: DataFrame, unit: str, keys: Sequence[st
                  value: str = "value") -> DataFrame:
     """Synthetic units as signed sums of existing ones. ``mapping`` has columns
     ``to_unit, from_unit, multiplier`` (many-to-many); only the new rows are returned,
-    with ``unit`` set to the synthetic unit. The mapping is a size-checked broadcast, so
-    the fact is joined map-side even when one source unit is very large."""
-    m = checked_broadcast(mapping)
+    with ``unit`` set to the synthetic unit. The mapping is counted and broadcast (Catalyst
+    has no size estimate for rows given in the program), so the fact is joined map-side even
+    when one source unit is very large."""
+    m = counted_broadcast(mapping)
     j = df.join(m, df[unit] == m["from_unit"])
     out = j.groupBy(F.col("to_unit").alias(unit), *keys).agg(
         F.sum(F.col("multiplier") * F.col(value)).alias(value))

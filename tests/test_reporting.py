@@ -62,3 +62,8 @@ def test_concat_skip_nulls(spark):
     from ledgerkit.functions.text import concat_skip_nulls
     df = spark.createDataFrame([("a", None, "c")], "x string, y string, z string")
     assert df.select(concat_skip_nulls("x", "y", "z").alias("v")).first().v == "ac"
+
+
+def test_signed_remap_keeps_the_fact_in_place(spark, sf001):
+    plan = jobs.signed_unit_remap(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
