@@ -16,6 +16,8 @@ from ledgerkit.streaming.sources import table_stream
 # Landed files as stored: one row per uploaded file version.
 LANDED_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 DEDUP_CONTENT = [*NATURAL_KEY, "value", "loaded_at"]
+# Of several loads of one key the latest counts, then the highest id.
+LATEST_ORDER = ["loaded_at", "entry_id"]
 KEYED_COLUMNS = ["entry_id", *NATURAL_KEY, "value", "loaded_at"]
 
 
@@ -33,11 +35,11 @@ def file_arrival_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_latest_values(spark: SparkSession, loads: str, root: str) -> DataFrame:
     stream = table_stream(spark, loads, schema=FACT_SCHEMA)
-    latest = sj.latest_values(stream, NATURAL_KEY, ["loaded_at", "entry_id"])
     create_table(spark, f"{root}/changes", stream.schema)
-    q = sj.start_query(latest, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/changes"), mode="update")
+    q = sj.start_query(stream, f"{root}/checkpoint",
+                       foreach=sj.latest_batch(f"{root}/changes", NATURAL_KEY, LATEST_ORDER))
     q.awaitTermination()
-    current = sj.current_from_increments(spark, f"{root}/changes", stream.schema, NATURAL_KEY)
+    current = sj.current_from_increments(spark, f"{root}/changes", stream.schema, NATURAL_KEY, LATEST_ORDER)
     return current.select(*KEYED_COLUMNS)
 
 
@@ -50,8 +52,7 @@ def run_dedup(spark: SparkSession, loads: str, root: str) -> DataFrame:
     stream = table_stream(spark, loads, schema=FACT_SCHEMA)
     firsts = sj.first_arrivals(stream, DEDUP_CONTENT, "entry_id")
     create_table(spark, f"{root}/clean", stream.schema)
-    q = sj.start_query(firsts, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/clean", new_only=True),
-                       mode="update")
+    q = sj.start_query(firsts, f"{root}/checkpoint", foreach=sj.increments_batch(f"{root}/clean"), mode="update")
     q.awaitTermination()
     clean = read_batches(spark, f"{root}/clean", stream.schema).drop(BATCH)
     return clean.select(*KEYED_COLUMNS)

@@ -37,13 +37,11 @@ def start_arrival_log(arrivals: DataFrame, sink: str, checkpoint: str, tz: str =
 
 
 def latest_values(loads: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Streaming current value per key: the row with the greatest ``order`` wins,
-    whatever the arrival order. The state store holds one row per key (partitioned by
-    key, so a hot key is one state entry); in update mode each micro-batch emits only
-    the keys it changed."""
-    payload = F.struct(*[F.col(c) for c in loads.columns])
-    agg = loads.groupBy(*keys).agg(F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_row"))
-    return agg.select("_row.*")
+    """The current value per key: the row with the greatest ``order`` wins, whatever order the
+    rows came in. The aggregate sorts by its keys; a hash in front settles nearly every
+    comparison."""
+    hashed = loads.withColumn("_hash", F.xxhash64(*keys))
+    return latest_per_key(hashed, ["_hash", *keys], order).drop("_hash")
 
 
 def first_arrivals(loads: DataFrame, content: Sequence[str], first: str) -> DataFrame:
@@ -60,21 +58,27 @@ def first_arrivals(loads: DataFrame, content: Sequence[str], first: str) -> Data
     return agg.select("_row.*", "_first_seen", "_last_seen")
 
 
-def increments_batch(root: str, new_only: bool = False):
-    """foreachBatch function: write the rows a micro-batch emitted as one increment
-    (a replayed batch replaces its own). With ``new_only`` only groups first seen in
-    this batch are kept (see :func:`first_arrivals`)."""
+def latest_batch(root: str, keys: Sequence[str], order: Sequence[str]):
+    """foreachBatch function: write the current value of every key that a micro-batch holds (a
+    replayed batch replaces its own). :func:`current_from_increments` decides between batches,
+    so no state is kept per key and a batch costs what its own rows cost."""
+    def apply(batch: DataFrame, epoch: int) -> None:
+        write_batch(latest_values(batch, keys, order), root, epoch)
+    return apply
+
+
+def increments_batch(root: str):
+    """foreachBatch function: write the groups first seen in this micro-batch (see
+    :func:`first_arrivals`); a replayed batch replaces its own."""
     def apply(batch: DataFrame, epoch: int) -> None:
-        rows = batch
-        if new_only:
-            rows = rows.filter(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
+        rows = batch.filter(F.col("_first_seen") == F.col("_last_seen")).drop("_first_seen", "_last_seen")
         write_batch(rows, root, epoch)
     return apply
 
 
-def current_from_increments(spark, root: str, schema, keys: Sequence[str]) -> DataFrame:
-    """The current-value table: per key, the row of the latest increment."""
-    return latest_per_key(read_batches(spark, root, schema), list(keys), [BATCH]).drop(BATCH)
+def current_from_increments(spark, root: str, schema, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The current-value table: the current values among all increments."""
+    return latest_values(read_batches(spark, root, schema).drop(BATCH), keys, order)
 
 
 def counts_batch(root: str):

@@ -55,6 +55,15 @@ def test_latest_values_out_of_order(spark, sf001, tmp_path):
     assert_matches(got, jobs.KPI_LATEST_VALUES_STREAM_SQL, sf001)
 
 
+def test_latest_values_keep_no_state(spark, sf001, tmp_path):
+    # A state store has a fixed number of partitions, which grow with the table.
+    table = pq.read_table(f"{sf001}/kpi_entries.parquet")
+    landing, root = str(tmp_path / "loads"), str(tmp_path / "cur")
+    _land(table, landing, 0, slice(0, 1000))
+    jobs.run_latest_values(spark, landing, root)
+    assert os.path.isdir(f"{root}/checkpoint/commits") and not os.path.exists(f"{root}/checkpoint/state")
+
+
 def test_dedup_across_restarts(spark, sf001, tmp_path):
     table = pq.read_table(f"{sf001}/kpi_entries.parquet")
     landing, root = str(tmp_path / "loads"), str(tmp_path / "dedup")
