@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerkit.functions.text import clean_name
 from ledgerkit.operators.joins import checked_broadcast, join_on_keys
+from ledgerkit.session import bound_batches
 from ledgerkit.sources import xlsx
 from ledgerkit.sources.xlsx import read_sheets
 
@@ -103,8 +104,10 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     """Cells of every sheet of each ``(path, modification_time, content)`` row: header
     cells at ``row_no`` 0, then one row per record and header cell (the text ``NULL``
     and absent cells become NULL, empty text stays empty). A file that cannot be read
-    yields one row with its ``error`` set and no cells."""
+    yields one row with its ``error`` set and no cells. Files reach a task a few megabytes at a
+    time, or one by one when they are larger."""
     _ship_by_value()
+    bound_batches(files.sparkSession)
     return files.select("path", "modification_time", "content").mapInArrow(_parse_batches, CELL_SCHEMA)
 
 

@@ -134,3 +134,18 @@ def test_cells_of_one_large_master_workbook_come_in_parts():
     assert [part.num_rows for part in parts] == [10_000, 2002]
     last = parts[-1].to_pylist()[-2]
     assert (last["sheet"], last["row_no"], last["header"], last["cell"]) == ("Invoices", 6000, "Document", "D5999")
+
+
+def test_files_reach_a_task_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"files": batch.num_rows}])
+
+    # Made-up files of one megabyte each, which no reader could open.
+    files = spark.range(0, 40, 1, 1).selectExpr(
+        "concat(id, '.xlsx') AS path", "timestamp_ntz'2025-01-01' AS modification_time",
+        "cast(repeat('x', 1000000) AS binary) AS content")
+    assert wb.quarantine(wb.parse_workbooks(files)).count() == 40
+    got = [r.files for r in files.mapInArrow(sizes, "files long").collect()]
+    assert sum(got) == 40
+    assert max(got) <= 10
